@@ -7,6 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscope.functions import repair_alias as _repair
+from cohortscope.operators import profiling as _pf
+from cohortscope.operators import quality as _q
+from cohortscope.operators import signals as _sg
 from cohortscope.plans.models import Models
 
 
@@ -90,3 +94,199 @@ def cohort_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lender_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome mix per lender over the standalone report's cohort, with a total row."""
     return _models(spark, data_dir).lender_outcomes
+
+
+# signals analysis
+
+
+def signal_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per mortgage with consumer, first dates, stage flags, outcomes and day counts."""
+    return _models(spark, data_dir).signal_base
+
+
+def universe_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six independent universe counts over the whole book."""
+    m = _models(spark, data_dir)
+    return _sg.universe_waterfall(m.signal_base, m.sources.events)
+
+
+def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage counts, shares, step changes and drop-offs over the email cohort."""
+    return _sg.funnel_conversion(_models(spark, data_dir).signal_base)
+
+
+def funnel_by_lender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage counts and shares per lender over its email cohort."""
+    return _sg.funnel_by_lender(_models(spark, data_dir).signal_base)
+
+
+def open_expiry_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open mortgages split into post-expiry and pre-expiry on the reporting date."""
+    return _sg.open_expiry_status(_models(spark, data_dir).stg_mortgages)
+
+
+def outcome_by_funnel_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome mix by highest funnel stage over all mortgages."""
+    return _sg.outcome_by_funnel_stage(_models(spark, data_dir).signal_base)
+
+
+def intent_switch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch rate with and without an intent signal."""
+    return _sg.intent_switch_rate(_models(spark, data_dir).signal_base)
+
+
+def intent_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of switching, intent against no intent."""
+    return _sg.intent_odds_ratio(_models(spark, data_dir).signal_base)
+
+
+def days_to_intent_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty equal-width bins of days from first email to first intent."""
+    return _sg.days_to_intent_histogram(_models(spark, data_dir).signal_base)
+
+
+def days_to_intent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of days to first intent."""
+    return _sg.days_to_intent_quantiles(_models(spark, data_dir).signal_base)
+
+
+def approx_days_to_intent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of days to first intent."""
+    return _sg.approx_days_to_intent_quantiles(_models(spark, data_dir).signal_base)
+
+
+def cohort_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent, switch and click rates per cohort month of at least ten mortgages."""
+    return _sg.cohort_rate_matrix(_models(spark, data_dir).signal_base)
+
+
+def engagement_timing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month 1-3 engagement (no intent) per cohort mortgage, with intent and switch flags."""
+    return _models(spark, data_dir).engagement_timing_flags
+
+
+def timing_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent and switch rates of engaged versus not engaged mortgages, per month."""
+    return _sg.timing_outcome_rates(_models(spark, data_dir).engagement_timing_flags)
+
+
+# profiling
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    s = _models(spark, data_dir).sources
+    return {"mortgages": s.mortgages, "applicants": s.applicants, "consumer_events": s.events}
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, column and non-null counts of the three raw tables, aliases repaired."""
+    tables = _raw_tables(spark, data_dir)
+    ev = tables["consumer_events"]
+    tables["consumer_events"] = ev.withColumn("event_alias", _repair(ev["event_alias"]))
+    return _pf.table_profile(tables)
+
+
+def portfolio_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each raw state, type and lender value."""
+    return _pf.portfolio_counts(_models(spark, data_dir).sources.mortgages)
+
+
+def expiry_year_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages by expiry year and state, zero-filled."""
+    return _pf.expiry_year_by_state(_models(spark, data_dir).sources.mortgages)
+
+
+def event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per repaired alias, funnel stages first."""
+    return _pf.event_volume(_models(spark, data_dir).sources.events)
+
+
+def monthly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled events by calendar month and repaired alias."""
+    return _pf.monthly_event_volume(_models(spark, data_dir).sources.events)
+
+
+def bridge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages per consumer and consumers per mortgage distributions."""
+    return _pf.bridge_cardinality(_models(spark, data_dir).sources.applicants)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts and percents of source columns holding nulls."""
+    return _pf.null_profile(_raw_tables(spark, data_dir))
+
+
+def null_rate_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events without a mortgage id, per repaired alias."""
+    return _pf.null_rate_by_event_type(_models(spark, data_dir).sources.events)
+
+
+# data quality
+
+
+def dq_open_with_closed_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open mortgages carrying a close date."""
+    return _q.dq_open_with_closed_date(_models(spark, data_dir).sources.mortgages)
+
+
+def dq_engagement_no_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement events without a mortgage id, per alias."""
+    return _q.dq_engagement_no_mortgage(_models(spark, data_dir).sources.events)
+
+
+def dq_mortgages_without_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages no applicant row refers to."""
+    s = _models(spark, data_dir).sources
+    return _q.dq_mortgages_without_consumer(s.mortgages, s.applicants)
+
+
+def dq_closed_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages closed strictly before expiry."""
+    return _q.dq_closed_before_expiry(_models(spark, data_dir).sources.mortgages)
+
+
+def dq_alias_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw hyphenated aliases with counts."""
+    return _q.dq_alias_format(_models(spark, data_dir).sources.events)
+
+
+def dq_multi_mortgage_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumers linked to several mortgages."""
+    return _q.dq_multi_mortgage_consumers(_models(spark, data_dir).sources.applicants)
+
+
+def dq_orphan_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan links and their consumers' unattributable engagement."""
+    s = _models(spark, data_dir).sources
+    return _q.dq_orphan_impact(s.mortgages, s.applicants, s.events)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicated values of the five declared key columns."""
+    return _q.unique_checks(_models(spark, data_dir).model)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null rows of the fourteen declared not-null columns."""
+    return _q.not_null_checks(_models(spark, data_dir).model)
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgage states outside open, switched and redeemed."""
+    return _q.accepted_state_checks(_models(spark, data_dir).model)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge and event mortgage ids missing from the mortgages."""
+    return _q.relationship_checks(_models(spark, data_dir).model)
+
+
+def check_no_engagement_before_first_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement dated before the first email of a mortgage it is attributed to."""
+    m = _models(spark, data_dir)
+    return _q.check_no_engagement_before_first_email(m.stg_events, m.stg_applicants, m.mortgage_cohorts)
+
+
+def check_single_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages in more than one cohort month."""
+    return _q.check_single_cohort(_models(spark, data_dir).mortgage_cohorts)

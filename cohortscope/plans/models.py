@@ -10,12 +10,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortscope import config
 from cohortscope.operators import cohorts as C
 from cohortscope.operators import engagement as E
 from cohortscope.operators import marts as M
+from cohortscope.operators import signals as SG
 from cohortscope.operators import staging as S
 from cohortscope.operators.facts import adhoc_facts, mortgage_facts
 from cohortscope.sources import Sources, read_sources
@@ -133,11 +133,21 @@ class Models:
     def lender_outcomes(self) -> DataFrame:
         return M.lender_outcomes(self.adhoc_cohort)
 
+    # signals analysis (every mortgage, intent at any time)
+    @cached_property
+    def signal_frame(self) -> DataFrame:
+        """signal_base plus the month 1-3 timing flags used by the timing analysis."""
+        return SG.signal_base(self.all_facts, self.primary_consumer)
+
+    @cached_property
+    def signal_base(self) -> DataFrame:
+        return SG.signal_base_view(self.signal_frame)
+
+    @cached_property
+    def engagement_timing_flags(self) -> DataFrame:
+        return SG.engagement_timing_flags(self.signal_frame)
+
     def model(self, name: str) -> DataFrame:
         """A layered model by its published name."""
         return getattr(self, dict(MODEL_ORDER)[name])
 
-
-def cohort_month_of(df: DataFrame) -> DataFrame:
-    """Helper for callers that need the cohort month of a first-email column."""
-    return df.withColumn("cohort_month", F.trunc("first_email_date", "month"))
