@@ -396,3 +396,47 @@ def timing_outcome_rates(timing: DataFrame) -> DataFrame:
         for e in (1, 0)
     ]
     return wide.select(_rows(*rows).alias("r")).select("r.*")
+
+
+def client_headline_figures(
+    waterfall: DataFrame,
+    switch_rates: DataFrame,
+    odds: DataFrame,
+    timing_rates: DataFrame,
+    lenders: DataFrame,
+) -> DataFrame:
+    """Headline figures of the client summary as (metric, value) rows.
+
+    Each figure is read from the table that defines it, as a scalar subquery, so it equals that
+    table exactly and is null when its source row or value is missing. Lender switch rates come
+    from the per-lender outcome rows (the total row excluded).
+    """
+
+    def one(df: DataFrame, value: str, cond: Column | None = None) -> Column:
+        rows = df.filter(cond) if cond is not None else df
+        return rows.select(F.col(value).cast("double")).scalar()
+
+    fixed = [
+        ("total_mortgages", one(waterfall, "mortgage_count", F.col("step") == 1)),
+        ("emailed_mortgages", one(waterfall, "mortgage_count", F.col("step") == 4)),
+        ("emailed_pct", one(waterfall, "pct_of_total", F.col("step") == 4)),
+        ("switch_rate_with_intent", one(switch_rates, "switch_rate", F.col("had_intent") == 1)),
+        ("switch_rate_without_intent", one(switch_rates, "switch_rate", F.col("had_intent") == 0)),
+        ("intent_odds_ratio", one(odds, "odds_ratio")),
+        (
+            "m1_engaged_switch_rate",
+            one(timing_rates, "switch_rate", (F.col("month") == "Month 1") & (F.col("engaged") == "Engaged")),
+        ),
+        (
+            "m1_not_engaged_switch_rate",
+            one(timing_rates, "switch_rate", (F.col("month") == "Month 1") & (F.col("engaged") == "Not engaged")),
+        ),
+    ]
+    spark = waterfall.sparkSession
+    head = spark.range(1).select(
+        _rows(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in fixed]).alias("r")
+    ).select("r.metric", "r.value")
+    per_lender = lenders.filter(~F.col("is_total") & F.col("lender").isNotNull()).select(
+        F.concat(F.lit("switch_rate:"), F.col("lender")).alias("metric"), F.col("switch_rate").cast("double").alias("value")
+    )
+    return head.unionByName(per_lender)

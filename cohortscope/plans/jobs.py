@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortscope.functions import repair_alias as _repair
 from cohortscope.operators import profiling as _pf
 from cohortscope.operators import quality as _q
+from cohortscope.operators import regression as _reg
 from cohortscope.operators import signals as _sg
+from cohortscope.plans import build as _build
 from cohortscope.plans.models import Models
+from cohortscope.session import shared_dir
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -290,3 +293,51 @@ def check_no_engagement_before_first_email(spark: SparkSession, data_dir: str) -
 def check_single_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortgages in more than one cohort month."""
     return _q.check_single_cohort(_models(spark, data_dir).mortgage_cohorts)
+
+
+def switch_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2-penalised logistic regression of switching on intent and funnel flags over the cohort."""
+    return _reg.switch_logistic_regression(_models(spark, data_dir).signal_base)
+
+
+def client_headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the client summary, each read from its defining table."""
+    m = _models(spark, data_dir)
+    base = m.signal_base
+    return _sg.client_headline_figures(
+        _sg.universe_waterfall(base, m.sources.events),
+        _sg.intent_switch_rate(base),
+        _sg.intent_odds_ratio(base),
+        _sg.timing_outcome_rates(m.engagement_timing_flags),
+        m.lender_outcomes,
+    )
+
+
+# jobs that write their results under the shared checkpoint folder
+def _out(spark: SparkSession, name: str) -> str:
+    return shared_dir(spark, "cohortscope", name)
+
+
+def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and publish the three raw sources with declared schemas; rows read per source."""
+    return _build.seed_load(spark, data_dir)
+
+
+def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the nine layered models; rows per published model."""
+    return _build.model_build(spark, data_dir, _out(spark, "models"))
+
+
+def publish_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staged event log partitioned by event month; rows per partition."""
+    return _build.publish_staged_events(spark, data_dir, _out(spark, "stg_events_by_month"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the checked models and evaluate all 25 data checks."""
+    return _build.quality_report(spark, data_dir, _out(spark, "quality_models"))
+
+
+def signal_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole signals analysis, writing every table; rows per table."""
+    return _build.signal_notebook(spark, data_dir, _out(spark, "signal_notebook"))
