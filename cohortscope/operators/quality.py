@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortscope import config
 from cohortscope.functions import pct, repair_alias
+from cohortscope.operators.skew import DEFAULT_MIN_ROWS, skew_safe_join
 
 
 def _count(df: DataFrame) -> Column:
@@ -177,11 +178,14 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
-def check_no_engagement_before_first_email(events: DataFrame, applicants: DataFrame, cohorts: DataFrame) -> DataFrame:
+def check_no_engagement_before_first_email(
+    events: DataFrame, applicants: DataFrame, cohorts: DataFrame, hot_key_rows: int = DEFAULT_MIN_ROWS
+) -> DataFrame:
     """(mortgage, event) pairs where a linked consumer engaged strictly before the first email.
 
-    Repeated events and links collapse to one row per pair. A consumer that holds a large share of
-    all events lands in one join key here; adaptive execution splits that skewed partition.
+    Repeated events and links collapse to one row per pair. The join key is the consumer alone
+    (any earlier date counts), so a consumer with ``hot_key_rows`` or more engagement events is
+    salted across tasks (see :func:`cohortscope.operators.skew.skew_safe_join`).
     """
     engagement = events.filter(
         (F.col("event_category") == config.CATEGORY_ENGAGEMENT)
@@ -195,7 +199,8 @@ def check_no_engagement_before_first_email(events: DataFrame, applicants: DataFr
         .groupBy("consumer_id", "mortgage_id")
         .agg(F.min("first_email_date").alias("first_email_date"))
     )
-    early = engagement.join(cohort_links, "consumer_id").filter(F.col("event_date") < F.col("first_email_date"))
+    joined = skew_safe_join(engagement, cohort_links, ["consumer_id"], ["event_id"], hot_key_rows)
+    early = joined.filter(F.col("event_date") < F.col("first_email_date"))
     return early.groupBy("mortgage_id", "event_id").agg(
         F.min("event_date").alias("event_date"), F.min("first_email_date").alias("first_email_date")
     )

@@ -1,0 +1,79 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of one side.
+
+A single consumer can hold a large share of all events (an adviser acting for many mortgages).
+A plain shuffle join sends all of that consumer's rows to one task. :func:`skew_safe_join` finds
+such hot keys and splits them:
+
+1. Count rows per key on the large side. The partial (map-side) aggregate makes this pass itself
+   skew-free, and only keys with at least ``min_rows`` rows are kept, so at most
+   ``rows / min_rows`` keys survive. The list is checkpointed and counted.
+2. Each hot key gets ``n`` salts, enough for about ``min_rows`` rows per salt (capped at
+   ``max_salts``). Large-side rows of a hot key take a salt from a hash of ``spread_by``; the
+   small side's rows of that key are repeated once per salt. Other keys keep salt 0.
+3. The join runs on (keys, salt). Every output row appears exactly once.
+
+The hot-key list is broadcast only when its measured size is at most ``max_hot_keys`` rows;
+beyond that it is joined by a shuffle, which is still balanced because it has one row per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortscope.session import shared_dir
+
+# Rows per task the salting aims for, and the bounds on hot keys and salts.
+DEFAULT_MIN_ROWS = 2_000_000
+DEFAULT_MAX_HOT_KEYS = 100_000
+DEFAULT_MAX_SALTS = 512
+
+SALT = "_salt"
+NSALT = "_nsalt"
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_salts: int) -> DataFrame:
+    """Keys with at least ``min_rows`` rows in ``df`` and their salt counts, checkpointed."""
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    counts = df.filter(present).groupBy(*keys).count()
+    return (
+        counts.filter(F.col("count") >= min_rows)
+        .select(*keys, F.least(F.ceil(F.col("count") / min_rows), F.lit(max_salts)).cast("int").alias(NSALT))
+        .checkpoint()
+    )
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    min_rows: int = DEFAULT_MIN_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    max_salts: int = DEFAULT_MAX_SALTS,
+) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``keys`` with hot keys of ``big`` salted.
+
+    ``spread_by`` are columns of ``big`` whose hash spreads a hot key's rows over its salts.
+    Returns the same rows as ``big.join(small, keys)``.
+    """
+    keys = list(keys)
+    hot = hot_keys(big, keys, min_rows, max_salts)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return big.join(small, keys)
+    table = F.broadcast(hot) if n_hot <= max_hot_keys else hot
+    salted_big = big.join(table, keys, "left").withColumn(
+        SALT,
+        F.when(F.col(NSALT).isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(NSALT)).cast("int")
+        ),
+    )
+    salted_small = small.join(table, keys, "left").withColumn(
+        SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(NSALT), F.lit(1)) - 1))
+    )
+    return salted_big.drop(NSALT).join(salted_small.drop(NSALT), [*keys, SALT]).drop(SALT)
