@@ -62,7 +62,7 @@ def fit_penalised_logistic(
             fitIntercept=True,
             family="binomial",
             maxIter=1000,
-            tol=1e-12,
+            tol=1e-10,
         ).fit(assembled)
         coefs = model.coefficients.toArray().tolist()
     finally:

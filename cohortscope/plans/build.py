@@ -10,6 +10,7 @@ executor only recomputes from the last written table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ from cohortscope.sources import RAW_SCHEMAS, load_seed_csv, publish_model, read_
 
 COUNT_SCHEMA = "{name} string, row_count bigint"
 
+# Independent tables are written by concurrent Spark jobs submitted from this many threads, so
+# small jobs overlap instead of leaving cores idle between stages.
+DEFAULT_PARALLEL_WRITES = 4
+
+
+def _concurrently(tasks: dict[str, Callable[[], object]], workers: int = DEFAULT_PARALLEL_WRITES) -> dict[str, object]:
+    """Run independent callables (each submitting Spark jobs) on a thread pool; results by name."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
 
 def _counts(spark: SparkSession, name_col: str, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, COUNT_SCHEMA.format(name=name_col))
@@ -75,16 +87,21 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
 
     # cached_property values live in the instance dict; replacing them points later models at
     # the published tables.
-    m.__dict__["stg_mortgages"] = publish("stg_mortgages", m.stg_mortgages)
-    m.__dict__["stg_applicants"] = publish("stg_applicants", m.stg_applicants)
-    m.__dict__["stg_events"] = publish("stg_events", m.stg_events)
+    staging = {"stg_mortgages": m.stg_mortgages, "stg_applicants": m.stg_applicants, "stg_events": m.stg_events}
+    done = _concurrently({name: (lambda n=name, df=df: publish(n, df)) for name, df in staging.items()})
+    for name, df in done.items():
+        m.__dict__[name] = df
     m.__dict__["mortgage_cohorts"] = publish("int_mortgage_cohorts", m.mortgage_cohorts)
     facts = m.cohort_facts.checkpoint()
-    publish("int_engagement_spine", engagement_spine(facts))
-    publish("int_engagement_funnel", engagement_funnel(facts))
-    detail = publish("mart_mortgage_detail", mart_mortgage_detail(facts))
-    publish("mart_cohort_engagement", mart_cohort_engagement(detail))
-    publish("mart_cohort_summary", mart_cohort_summary(detail))
+    per_mortgage = {
+        "int_engagement_spine": engagement_spine(facts),
+        "int_engagement_funnel": engagement_funnel(facts),
+        "mart_mortgage_detail": mart_mortgage_detail(facts),
+    }
+    _concurrently({name: (lambda n=name, df=df: publish(n, df)) for name, df in per_mortgage.items()})
+    detail = published["mart_mortgage_detail"]
+    marts = {"mart_cohort_engagement": mart_cohort_engagement(detail), "mart_cohort_summary": mart_cohort_summary(detail)}
+    _concurrently({name: (lambda n=name, df=df: publish(n, df)) for name, df in marts.items()})
     return published
 
 
@@ -104,7 +121,8 @@ MODEL_NAMES = (
 def model_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build the nine models and report (model_name, row_count) of each published table."""
     published = build_models(spark, data_dir, out_dir)
-    return _counts(spark, "model_name", [(name, published[name].count()) for name in MODEL_NAMES])
+    counts = _concurrently({name: published[name].count for name in MODEL_NAMES})
+    return _counts(spark, "model_name", [(name, counts[name]) for name in MODEL_NAMES])
 
 
 # staged events, partitioned by month
@@ -165,52 +183,59 @@ def signal_notebook(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     m = Models(read_sources(spark, data_dir))
     s = m.sources
     out = out_dir.rstrip("/")
-    written: list[tuple[str, int]] = []
+    written: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         table = publish_model(df, name, f"{out}/{name}")
-        written.append((name, table.count()))
+        written[name] = table.count()
         return table
 
+    def write_all(tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        return _concurrently({name: (lambda n=name, build=build: write(n, build())) for name, build in tables.items()})
+
     raw = {"mortgages": s.mortgages, "applicants": s.applicants, "consumer_events": s.events}
-    profiles: dict[str, Callable[[], DataFrame]] = {
-        "table_profile": lambda: P.table_profile(raw),
-        "portfolio_counts": lambda: P.portfolio_counts(s.mortgages),
-        "expiry_year_by_state": lambda: P.expiry_year_by_state(s.mortgages),
-        "event_volume": lambda: P.event_volume(s.events),
-        "monthly_event_volume": lambda: P.monthly_event_volume(s.events),
-        "bridge_cardinality": lambda: P.bridge_cardinality(s.applicants),
-        "null_profile": lambda: P.null_profile(raw),
-        "null_rate_by_event_type": lambda: P.null_rate_by_event_type(s.events),
-        "dq_open_with_closed_date": lambda: Q.dq_open_with_closed_date(s.mortgages),
-        "dq_engagement_no_mortgage": lambda: Q.dq_engagement_no_mortgage(s.events),
-        "dq_mortgages_without_consumer": lambda: Q.dq_mortgages_without_consumer(s.mortgages, s.applicants),
-        "dq_closed_before_expiry": lambda: Q.dq_closed_before_expiry(s.mortgages),
-        "dq_alias_format": lambda: Q.dq_alias_format(s.events),
-        "dq_multi_mortgage_consumers": lambda: Q.dq_multi_mortgage_consumers(s.applicants),
-        "dq_orphan_impact": lambda: Q.dq_orphan_impact(s.mortgages, s.applicants, s.events),
-    }
-    for name, build in profiles.items():
-        write(name, build())
-
-    frame = write("signal_frame", m.signal_frame)
-    base = SG.signal_base_view(frame)
-    write("signal_base", base)
-    timing = write("engagement_timing_flags", SG.engagement_timing_flags(frame))
-    tables = {
-        "universe_waterfall": SG.universe_waterfall(base, s.events),
-        "funnel_conversion": SG.funnel_conversion(base),
-        "funnel_by_lender": SG.funnel_by_lender(base),
-        "open_expiry_status": SG.open_expiry_status(m.stg_mortgages),
-        "outcome_by_funnel_stage": SG.outcome_by_funnel_stage(base),
-        "intent_switch_rate": SG.intent_switch_rate(base),
-        "intent_odds_ratio": SG.intent_odds_ratio(base),
-        "days_to_intent_histogram": SG.days_to_intent_histogram(base),
-        "days_to_intent_quantiles": SG.days_to_intent_quantiles(base),
-        "cohort_rate_matrix": SG.cohort_rate_matrix(base),
-        "timing_outcome_rates": SG.timing_outcome_rates(timing),
-        "switch_logistic_regression": R.switch_logistic_regression(base),
-    }
-    for name, df in tables.items():
-        write(name, df)
-    return _counts(spark, "table_name", written)
+    first = write_all(
+        {
+            "signal_frame": lambda: m.signal_frame,
+            "table_profile": lambda: P.table_profile(raw),
+            "portfolio_counts": lambda: P.portfolio_counts(s.mortgages),
+            "expiry_year_by_state": lambda: P.expiry_year_by_state(s.mortgages),
+            "event_volume": lambda: P.event_volume(s.events),
+            "monthly_event_volume": lambda: P.monthly_event_volume(s.events),
+            "bridge_cardinality": lambda: P.bridge_cardinality(s.applicants),
+            "null_profile": lambda: P.null_profile(raw),
+            "null_rate_by_event_type": lambda: P.null_rate_by_event_type(s.events),
+            "dq_open_with_closed_date": lambda: Q.dq_open_with_closed_date(s.mortgages),
+            "dq_engagement_no_mortgage": lambda: Q.dq_engagement_no_mortgage(s.events),
+            "dq_mortgages_without_consumer": lambda: Q.dq_mortgages_without_consumer(s.mortgages, s.applicants),
+            "dq_closed_before_expiry": lambda: Q.dq_closed_before_expiry(s.mortgages),
+            "dq_alias_format": lambda: Q.dq_alias_format(s.events),
+            "dq_multi_mortgage_consumers": lambda: Q.dq_multi_mortgage_consumers(s.applicants),
+            "dq_orphan_impact": lambda: Q.dq_orphan_impact(s.mortgages, s.applicants, s.events),
+        }
+    )
+    frame = first["signal_frame"]
+    second = write_all(
+        {
+            "signal_base": lambda: SG.signal_base_view(frame),
+            "engagement_timing_flags": lambda: SG.engagement_timing_flags(frame),
+        }
+    )
+    base, timing = second["signal_base"], second["engagement_timing_flags"]
+    write_all(
+        {
+            "universe_waterfall": lambda: SG.universe_waterfall(base, s.events),
+            "funnel_conversion": lambda: SG.funnel_conversion(base),
+            "funnel_by_lender": lambda: SG.funnel_by_lender(base),
+            "open_expiry_status": lambda: SG.open_expiry_status(m.stg_mortgages),
+            "outcome_by_funnel_stage": lambda: SG.outcome_by_funnel_stage(base),
+            "intent_switch_rate": lambda: SG.intent_switch_rate(base),
+            "intent_odds_ratio": lambda: SG.intent_odds_ratio(base),
+            "days_to_intent_histogram": lambda: SG.days_to_intent_histogram(base),
+            "days_to_intent_quantiles": lambda: SG.days_to_intent_quantiles(base),
+            "cohort_rate_matrix": lambda: SG.cohort_rate_matrix(base),
+            "timing_outcome_rates": lambda: SG.timing_outcome_rates(timing),
+            "switch_logistic_regression": lambda: R.switch_logistic_regression(base),
+        }
+    )
+    return _counts(spark, "table_name", sorted(written.items()))

@@ -69,7 +69,8 @@ def merge_keyed(
     if combine:
         aggs = [getattr(F, how)(c).alias(c) for c, how in combine.items()]
         merged = merged.groupBy(*keys, BUCKET_COL).agg(*aggs).select(*keyed.columns)
-    merged = merged.checkpoint()
+    # One task per bucket, so each rewritten bucket is one file rather than one file per task.
+    merged = merged.repartition(BUCKET_COL).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
