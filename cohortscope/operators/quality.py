@@ -113,8 +113,11 @@ def dq_orphan_impact(mortgages: DataFrame, applicants: DataFrame, events: DataFr
     with_key = applicants.filter(F.col("applicant_mortgage_id").isNotNull())
     orphans = with_key.join(known, "applicant_mortgage_id", "left_anti")
     attached = with_key.join(known, "applicant_mortgage_id", "left_semi").select("applicant_consumer_id")
-    engaged = events.filter(repair_alias(F.col("event_alias")).isin(*config.ENGAGEMENT_ALIASES)).select(
-        F.col("event_consumer_id").alias("applicant_consumer_id")
+    # distinct before the semi join: a consumer with a huge share of events collapses map-side
+    engaged = (
+        events.filter(repair_alias(F.col("event_alias")).isin(*config.ENGAGEMENT_ALIASES))
+        .select(F.col("event_consumer_id").alias("applicant_consumer_id"))
+        .distinct()
     )
     stranded = (
         orphans.select("applicant_consumer_id")

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from cohortscope import config
 from cohortscope.functions import pct, pct_half_up, ratio, stage_label
 from cohortscope.operators.engagement import highest_stage
-
-FEATURE_LABELS = dict(zip(config.STAGES, config.STAGE_DISPLAY_LABELS[1:]))
-
+from cohortscope.session import shared_dir
 
 def signal_base(facts: DataFrame, primary: DataFrame) -> DataFrame:
     """One row per mortgage with primary consumer, first dates, month 1-3 stage flags and outcomes.
@@ -292,18 +290,26 @@ def days_to_intent_histogram(base: DataFrame, bins: int = 40) -> DataFrame:
 
     Bin indexes are exact integer arithmetic: ``min(bins * (x - lo) div (hi - lo), bins - 1)``.
     When all values are equal the range is widened by half a day each way.
+
+    The values are first reduced to a count per distinct day value (bounded by the calendar span,
+    not by the number of mortgages) and that small table is checkpointed, so the range and the
+    bin counts are both read from it and the per-mortgage input is computed once.
     """
-    values = _days_to_intent(base)
-    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo, hi, n = stats.select("lo").scalar(), stats.select("hi").scalar(), stats.select("n").scalar()
+    shared_dir(base.sparkSession)  # makes sure a checkpoint folder is set
+    per_value = _days_to_intent(base).groupBy("x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    stats = per_value.select(
+        F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("c").alias("n")).alias("s")
+    ).scalar()
+    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
     width = hi - lo
+    offset = (F.col("x") - lo) * bins
     idx = F.when(width == 0, F.lit(bins // 2)).otherwise(
-        F.least(((F.col("x") - lo) * bins - F.pmod((F.col("x") - lo) * bins, width)) / width, F.lit(bins - 1))
+        F.least((offset - F.pmod(offset, width)) / width, F.lit(bins - 1))
     )
-    counts = values.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("mortgages"))
+    counts = per_value.groupBy(idx.cast("int").alias("bin")).agg(F.sum("c").alias("mortgages"))
     start = F.when(width == 0, lo - 0.5).otherwise(lo.cast("double"))
     span = F.when(width == 0, F.lit(1.0)).otherwise(width.cast("double"))
-    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).filter(n > 0)
+    grid = base.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).filter(F.coalesce(n, F.lit(0)) > 0)
     return grid.join(counts, "bin", "left").select(
         "bin",
         (start + F.col("bin") * span / bins).alias("bin_start"),

@@ -133,8 +133,13 @@ def publish_staged_events(spark: SparkSession, data_dir: str, out_dir: str) -> D
     jobs read the folder with :func:`read_staged_events`, and filters on ``event_month`` prune
     whole partitions.
     """
-    staged = stg_events(read_table(spark, data_dir, "consumer_events"))
-    publish_model(staged.withColumn("event_month", month_start(F.col("event_date"))), "stg_events_by_month", out_dir, ["event_month"])
+    staged = stg_events(read_table(spark, data_dir, "consumer_events")).withColumn(
+        "event_month", month_start(F.col("event_date"))
+    )
+    # Range-partition on (month, event id) so each task writes one or two months: few, large files
+    # per month, and a busy month is spread over several tasks instead of one.
+    clustered = staged.repartitionByRange("event_month", "event_id")
+    publish_model(clustered, "stg_events_by_month", out_dir, ["event_month"])
     return (
         read_staged_events(spark, out_dir, keep_month=True)
         .groupBy("event_month")

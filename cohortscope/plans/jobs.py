@@ -303,12 +303,15 @@ def switch_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the client summary, each read from its defining table."""
     m = _models(spark, data_dir)
-    base = m.signal_base
+    # Eight figures read five tables derived from the per-mortgage frame; it is computed once.
+    shared_dir(spark)
+    frame = m.signal_frame.checkpoint()
+    base = _sg.signal_base_view(frame)
     return _sg.client_headline_figures(
         _sg.universe_waterfall(base, m.sources.events),
         _sg.intent_switch_rate(base),
         _sg.intent_odds_ratio(base),
-        _sg.timing_outcome_rates(m.engagement_timing_flags),
+        _sg.timing_outcome_rates(_sg.engagement_timing_flags(frame)),
         m.lender_outcomes,
     )
 

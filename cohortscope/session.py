@@ -2,7 +2,9 @@
 
 Large joins and aggregates rely on adaptive query execution: it coalesces small shuffle
 partitions, switches joins to broadcast only when a side's measured size is below the threshold,
-and splits skewed join partitions (one consumer can hold a large share of all events).
+and splits skewed join partitions (one consumer can hold a large share of all events). Stream
+state lives in RocksDB, so keyed state larger than memory spills to local disk and is checkpointed
+incrementally.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

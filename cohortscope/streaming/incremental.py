@@ -79,8 +79,10 @@ def apply_event_batch(
     """Fold one batch of raw events into the state tables and refresh the affected detail rows."""
     spark = batch.sparkSession
     staged = stg_events(batch)
-    batch_first = C.first_email(staged).select("mortgage_id", "first_email_date").checkpoint()
-    batch_activity = C.consumer_month_activity(staged).checkpoint()
+    # The batch's reductions are read twice (state merge, affected mortgages); they are small and
+    # recomputable from the batch's files, so they are cached rather than written.
+    batch_first = C.first_email(staged).select("mortgage_id", "first_email_date").persist()
+    batch_activity = C.consumer_month_activity(staged).persist()
 
     fe_path, act_path = f"{state_dir}/first_email", f"{state_dir}/activity"
     merge_keyed(batch_first, fe_path, ["mortgage_id"], combine={"first_email_date": "min"}, buckets=buckets)
@@ -102,6 +104,8 @@ def apply_event_batch(
     affected_links = applicants.join(affected, "mortgage_id", "left_semi")
     rows = mart_mortgage_detail(mortgage_facts(cohort, affected_links, activity))
     merge_keyed(rows, detail_dir, ["mortgage_id"], buckets=buckets)
+    batch_first.unpersist()
+    batch_activity.unpersist()
 
 
 def incremental_mortgage_detail(
