@@ -8,7 +8,7 @@ their key; one-row totals enter as scalar subqueries, evaluated once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope import config
@@ -329,12 +329,34 @@ def _quantile_rows(values: DataFrame, quantiles: tuple[float, ...], agg_fn) -> D
 
 
 def days_to_intent_quantiles(base: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
-    """Exact quantiles (linear interpolation between order statistics) of days to first intent.
+    """Exact quantiles of days to first intent, linearly interpolated between order statistics.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value; day counts span at most a
-    few thousand values, so its state stays small however many mortgages there are.
+    With the n values sorted as v0 <= ... <= v(n-1) and h = (n - 1) q, the value is
+    ``v[floor h] + (h - floor h) * (v[ceil h] - v[floor h])``. The values are reduced to a count
+    per distinct day value (bounded by the calendar span, not by the number of mortgages); a
+    running count over that small table locates each order statistic.
     """
-    return _quantile_rows(_days_to_intent(base), quantiles, lambda x: F.percentile(x, F.array(*map(F.lit, quantiles))))
+    shared_dir(base.sparkSession)  # makes sure a checkpoint folder is set
+    per_value = _days_to_intent(base).groupBy("x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    running = per_value.withColumn(
+        "cum", F.sum("c").over(Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    n = per_value.select(F.coalesce(F.sum("c"), F.lit(0)).cast("long")).scalar()
+    aggs = []
+    for i, q in enumerate(quantiles):
+        h = (n - 1) * F.lit(float(q))
+        aggs += [
+            F.min(F.when(F.col("cum") > F.floor(h), F.col("x"))).alias(f"lo{i}"),
+            F.min(F.when(F.col("cum") > F.ceil(h), F.col("x"))).alias(f"hi{i}"),
+        ]
+    picked = running.agg(*aggs)
+    rows = []
+    for i, q in enumerate(quantiles):
+        h = (n - 1) * F.lit(float(q))
+        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+        value = F.when(n > 0, lo + (h - F.floor(h)) * (hi - lo)).cast("double")
+        rows.append(F.struct(F.lit(float(q)).alias("quantile"), value.alias("value"), n.alias("n")))
+    return picked.select(_rows(*rows).alias("r")).select("r.*")
 
 
 def approx_days_to_intent_quantiles(
