@@ -45,12 +45,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     directory so that later calls agree.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is stable across sessions (so reruns replace published tables); the
+    # context's checkpoint directory is a per-application subfolder of it.
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="cohortscope-")
-        sc.setCheckpointDir(base)
-    elif not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts])
