@@ -66,6 +66,9 @@ class Rules:
     window: tuple[int, int] = DEFAULT_WINDOW
 
 
+# The layered models (staging to marts).
 MODEL = Rules("model", lowercase_aliases=False, engagement_aliases=ENGAGEMENT_ALIASES, windowed_intent=True)
+# The standalone lender-by-cohort report.
 ADHOC = Rules("adhoc", lowercase_aliases=True, engagement_aliases=None, windowed_intent=True)
+# The behavioural-signals analysis; its engagement set drives the timing flags.
 NOTEBOOK = Rules("notebook", lowercase_aliases=False, engagement_aliases=TIMING_ALIASES, windowed_intent=False)

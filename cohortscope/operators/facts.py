@@ -59,16 +59,18 @@ def mortgage_facts(
     """One row per row of ``cohorts`` (every mortgage) with the flags all rule sets need.
 
     reached_<stage>: some linked consumer produced that exact alias in the window.
-    engaged_month_k: any of the five engagement aliases in month k.
-    timing_m<k>: any engagement alias except intent in month k.
+    engaged_month_k: any engagement alias of the ``MODEL`` rules in month k.
+    timing_m<k>: any engagement alias of the ``NOTEBOOK`` rules (no intent) in month k.
     first_intent_date: earliest intent by a linked consumer, at any time.
     """
     lo, hi = window
     mi = F.col("_mi")
     in_window = mi.between(lo, hi)
     aggs = [_flag(in_window, F.col(f"has_{s}")).alias(f"reached_{s}") for s in config.STAGES]
-    aggs += [_flag(mi == k, _any_of(config.ENGAGEMENT_ALIASES)).alias(f"engaged_month_{k}") for k in (1, 2, 3)]
-    aggs += [_flag(mi == k, _any_of(config.TIMING_ALIASES)).alias(f"timing_m{k}") for k in (1, 2, 3)]
+    model_aliases = config.MODEL.engagement_aliases
+    timing_aliases = config.NOTEBOOK.engagement_aliases
+    aggs += [_flag(mi == k, _any_of(model_aliases)).alias(f"engaged_month_{k}") for k in (1, 2, 3)]
+    aggs += [_flag(mi == k, _any_of(timing_aliases)).alias(f"timing_m{k}") for k in (1, 2, 3)]
     aggs.append(F.min("first_intent_date").alias("first_intent_date"))
     return _linked_activity(cohorts, applicants, activity).groupBy(*COHORT_COLUMNS).agg(*aggs)
 
@@ -77,7 +79,7 @@ def adhoc_facts(
     cohorts: DataFrame,
     applicants: DataFrame,
     activity: DataFrame,
-    window: tuple[int, int] = config.DEFAULT_WINDOW,
+    window: tuple[int, int] = config.ADHOC.window,
 ) -> DataFrame:
     """Month flags under the standalone report's rules, for the rows of ``cohorts``.
 

@@ -121,7 +121,7 @@ class Models:
     # standalone report (case-blind aliases, broad engagement)
     @cached_property
     def adhoc_cohort(self) -> DataFrame:
-        emails = C.first_email(self.stg_events, lowercase=True)
+        emails = C.first_email(self.stg_events, lowercase=config.ADHOC.lowercase_aliases)
         return C.cohort_only(C.mortgage_cohorts(self.stg_mortgages, emails))
 
     @cached_property
