@@ -25,7 +25,7 @@ from cohortscope.operators.facts import mortgage_facts
 from cohortscope.operators.staging import stg_applicants, stg_events, stg_mortgages
 from cohortscope.sources import Sources
 from cohortscope.streaming.events import read_event_stream, run_until_caught_up
-from cohortscope.streaming.tables import merge_keyed, read_keyed
+from cohortscope.streaming.tables import BUCKET_COL, bucket_ids, merge_keyed, read_buckets, read_keyed
 
 DETAIL_COLUMNS = (
     "mortgage_id",
@@ -76,7 +76,11 @@ def apply_event_batch(
     detail_dir: str,
     buckets: int = 64,
 ) -> None:
-    """Fold one batch of raw events into the state tables and refresh the affected detail rows."""
+    """Fold one batch of raw events into the state tables and refresh the affected detail rows.
+
+    First emails are bucketed by mortgage and activity by consumer, so the batch reads back only
+    the state buckets of the mortgages it affects and of those mortgages' consumers.
+    """
     spark = batch.sparkSession
     staged = stg_events(batch)
     # The batch's reductions are read twice (state merge, affected mortgages); they are small and
@@ -86,24 +90,39 @@ def apply_event_batch(
 
     fe_path, act_path = f"{state_dir}/first_email", f"{state_dir}/activity"
     merge_keyed(batch_first, fe_path, ["mortgage_id"], combine={"first_email_date": "min"}, buckets=buckets)
-    merge_keyed(batch_activity, act_path, ["consumer_id", "event_month"], combine=ACTIVITY_COMBINE, buckets=buckets)
+    merge_keyed(
+        batch_activity,
+        act_path,
+        ["consumer_id", "event_month"],
+        combine=ACTIVITY_COMBINE,
+        buckets=buckets,
+        bucket_by=["consumer_id"],
+    )
 
     links = C.links(applicants)
     affected = (
         batch_first.select("mortgage_id")
         .unionByName(links.join(batch_activity.select("consumer_id").distinct(), "consumer_id", "left_semi").select("mortgage_id"))
         .distinct()
-    )
-    first_emails = spark.read.parquet(fe_path).select(
-        "mortgage_id", "first_email_date", F.trunc("first_email_date", "month").alias("cohort_month")
-    )
-    activity = spark.read.parquet(act_path).drop("key_bucket")
-    cohort = C.cohort_only(
-        C.mortgage_cohorts(mortgages.join(affected, "mortgage_id", "left_semi"), first_emails)
+        .checkpoint()
     )
     affected_links = applicants.join(affected, "mortgage_id", "left_semi")
-    rows = mart_mortgage_detail(mortgage_facts(cohort, affected_links, activity))
-    merge_keyed(rows, detail_dir, ["mortgage_id"], buckets=buckets)
+    first_state = read_buckets(spark, fe_path, bucket_ids(affected, ["mortgage_id"], buckets))
+    activity_state = read_buckets(
+        spark, act_path, bucket_ids(C.links(affected_links).select("consumer_id"), ["consumer_id"], buckets)
+    )
+    if activity_state is None:
+        # no event with a consumer yet: every affected cohort mortgage gets zero flags
+        activity_state = spark.createDataFrame([], batch_activity.schema).withColumn(BUCKET_COL, F.lit(0))
+    if first_state is not None:
+        first_emails = first_state.select(
+            "mortgage_id", "first_email_date", F.trunc("first_email_date", "month").alias("cohort_month")
+        )
+        cohort = C.cohort_only(
+            C.mortgage_cohorts(mortgages.join(affected, "mortgage_id", "left_semi"), first_emails)
+        )
+        rows = mart_mortgage_detail(mortgage_facts(cohort, affected_links, activity_state.drop(BUCKET_COL)))
+        merge_keyed(rows, detail_dir, ["mortgage_id"], buckets=buckets)
     batch_first.unpersist()
     batch_activity.unpersist()
 

@@ -1,9 +1,10 @@
 """Keyed tables updated in place by streaming micro-batches.
 
-A keyed table is a Parquet folder partitioned by a hash bucket of its key. Merging a batch rewrites
-only the buckets the batch touches: the touched buckets' current rows, minus the keys being
-replaced (or combined with the new rows), are checkpointed to the shared checkpoint folder and
-then written over those buckets with dynamic partition overwrite. The checkpoint makes the new
+A keyed table is a Parquet folder partitioned by a hash bucket of its key. Merging a batch reads
+and rewrites only the buckets the batch touches (a partition filter prunes the rest): the touched
+buckets' current rows, minus the keys being replaced (or combined with the new rows), are
+checkpointed to the shared checkpoint folder and then written over those buckets with dynamic
+partition overwrite. The checkpoint makes the new
 contents independent of the files being replaced.
 
 Merges are idempotent: replaying a batch after a failure yields the same table, because a
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.session import shared_dir
@@ -40,26 +41,50 @@ def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str]) ->
     return df.select(*columns)
 
 
+def bucket_of(columns: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row: a hash of ``columns`` modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def bucket_ids(df: DataFrame, columns: Sequence[str], buckets: int) -> list[int]:
+    """Distinct buckets of ``df``'s rows. At most ``buckets`` small integers reach the driver."""
+    return sorted(r[0] for r in df.select(bucket_of(columns, buckets).alias("b")).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, ids: Sequence[int]) -> DataFrame | None:
+    """Rows of the given buckets only; the filter on the partition column prunes the others."""
+    current = read_keyed(spark, path)
+    if current is None:
+        return None
+    return current.filter(F.col(BUCKET_COL).isin(list(ids)))
+
+
 def merge_keyed(
     updates: DataFrame,
     path: str,
     keys: Sequence[str],
     combine: dict[str, str] | None = None,
     buckets: int = 64,
+    bucket_by: Sequence[str] | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     Without ``combine``, each key in ``updates`` (one row per key) replaces the stored row. With
     ``combine`` (column -> 'min' or 'max'), stored and new rows of a key are reduced together.
-    ``buckets`` fixes the table's partitioning and must stay the same for a table's lifetime.
+    ``buckets`` and ``bucket_by`` (a subset of the keys; all keys by default) fix the table's
+    partitioning and must stay the same for a table's lifetime. Only the buckets that ``updates``
+    touches are read and rewritten.
     """
     spark = updates.sparkSession
     shared_dir(spark)  # makes sure a checkpoint folder is set
-    keyed = updates.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
-    current = read_keyed(spark, path)
+    by = list(bucket_by or keys)
+    keyed = updates.withColumn(BUCKET_COL, bucket_of(by, buckets))
+    touched = bucket_ids(updates, by, buckets)
+    if not touched:
+        return
+    current = read_buckets(spark, path, touched)
     if current is not None:
-        touched = keyed.select(BUCKET_COL).distinct()
-        in_touched = current.join(touched, BUCKET_COL, "left_semi").select(*keyed.columns)
+        in_touched = current.select(*keyed.columns)
         if combine:
             merged = in_touched.unionByName(keyed)
         else:
@@ -69,7 +94,7 @@ def merge_keyed(
     if combine:
         aggs = [getattr(F, how)(c).alias(c) for c, how in combine.items()]
         merged = merged.groupBy(*keys, BUCKET_COL).agg(*aggs).select(*keyed.columns)
-    # One task per bucket, so each rewritten bucket is one file rather than one file per task.
+    # All rows of a bucket in one task, so each rewritten bucket is one file rather than one per task.
     merged = merged.repartition(BUCKET_COL).checkpoint()
     (
         merged.write.mode("overwrite")

@@ -83,3 +83,12 @@ def test_incremental_detail_equals_batch_mart(spark, tmp_path):
     full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)))
     assert _rows(out) == _rows(full.mart_mortgage_detail.select(*out.columns))
     assert out.groupBy("mortgage_id").count().filter("count > 1").count() == 0
+
+
+def test_incremental_detail_without_consumer_activity(spark, tmp_path):
+    # a made-up email whose consumer is missing: the mortgage joins the cohort with zero flags
+    landing = tmp_path / "landing"
+    _land(spark, landing, [[(1, None, 4, dt.datetime(2025, 1, 15), "email_sent")]])
+    out = incremental_mortgage_detail(spark, edge_sources(spark), str(landing), str(tmp_path / "work"), buckets=4)
+    rows = out.collect()
+    assert [(r["mortgage_id"], r["funnel_stage_reached"], r["engaged_m1_to_m3"]) for r in rows] == [(4, 0, 0)]
