@@ -46,8 +46,12 @@ def _counts(spark: SparkSession, name_col: str, counts: list[tuple[str, int]]) -
 
 
 def _row_count(df: DataFrame) -> int:
-    """Rows of ``df``, reading every column so that malformed values fail the count."""
-    return df.select(F.count(F.struct(*[F.col(c) for c in df.columns]))).first()[0]
+    """Rows of ``df``, decoding every column so that malformed values fail the count.
+
+    A plain count lets the optimizer skip reading columns; aggregating a hash of all columns
+    forces each value to be read and parsed.
+    """
+    return df.agg(F.count(F.lit(1)), F.max(F.xxhash64(*[F.col(c) for c in df.columns]))).first()[0]
 
 
 # seed load

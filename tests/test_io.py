@@ -43,3 +43,15 @@ def test_publish_round_trip(spark, tmp_path):
     assert _rows(out) == _rows(src.events)
     again = publish_model(src.events, "edge_events", str(tmp_path / "events"))
     assert again.count() == src.events.count()
+
+
+def test_parquet_seed_rejects_wrong_types(spark, tmp_path):
+    # made-up sources where the mortgage id was exported as text
+    src = edge_sources(spark)
+    src.mortgages.withColumn("mortgage_id", src.mortgages["mortgage_id"].cast("string")).write.parquet(
+        str(tmp_path / "mortgages.parquet")
+    )
+    src.applicants.write.parquet(str(tmp_path / "applicants.parquet"))
+    src.events.write.parquet(str(tmp_path / "consumer_events.parquet"))
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        seed_load(spark, str(tmp_path)).collect()
