@@ -39,7 +39,11 @@ def _any_of(aliases: tuple[str, ...]) -> Column:
 
 
 def _linked_activity(cohorts: DataFrame, applicants: DataFrame, activity: DataFrame) -> DataFrame:
-    linked = links(applicants).join(activity, "consumer_id").drop("consumer_id")
+    # Keep only links of the wanted mortgages before fanning out to each consumer's active months:
+    # orphan links (and, for the cohort marts, links of mortgages never emailed) would otherwise
+    # multiply through the largest join and be dropped only afterwards.
+    wanted = links(applicants).join(cohorts.select("mortgage_id"), "mortgage_id", "left_semi")
+    linked = wanted.join(activity, "consumer_id").drop("consumer_id")
     joined = cohorts.select(*COHORT_COLUMNS).join(linked, "mortgage_id", "left")
     return joined.withColumn("_mi", month_index(F.col("event_month"), F.col("cohort_month")))
 
