@@ -44,7 +44,9 @@ def fit_penalised_logistic(
     for the intercept).
     """
     spark = rows.sparkSession
-    cells = weighted_cells(rows, features, label).cache()
+    # at most 2^k cells for k binary features (64 here): one partition keeps each optimizer
+    # iteration to a single task
+    cells = weighted_cells(rows, features, label).coalesce(1).cache()
     try:
         summary = cells.agg(F.sum("weight").alias("n"), F.count_distinct(label).alias("labels")).first()
         if summary is None or not summary["n"] or summary["labels"] < 2:
