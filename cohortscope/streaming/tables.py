@@ -78,8 +78,10 @@ def merge_keyed(
     spark = updates.sparkSession
     shared_dir(spark)  # makes sure a checkpoint folder is set
     by = list(bucket_by or keys)
-    keyed = updates.withColumn(BUCKET_COL, bucket_of(by, buckets))
-    touched = bucket_ids(updates, by, buckets)
+    # Materialise the updates once: they are read for the touched buckets and again for the
+    # merge, and for a stateful stream's batch a second evaluation would redo the state update.
+    keyed = updates.withColumn(BUCKET_COL, bucket_of(by, buckets)).checkpoint()
+    touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
     if not touched:
         return
     current = read_buckets(spark, path, touched)
@@ -91,11 +93,13 @@ def merge_keyed(
             merged = in_touched.join(keyed.select(*keys), list(keys), "left_anti").unionByName(keyed)
     else:
         merged = keyed
+    # All rows of a bucket in one task, so each rewritten bucket is one file rather than one per
+    # task; the combining aggregate reuses that partitioning (the bucket is one of its keys).
+    merged = merged.repartition(BUCKET_COL)
     if combine:
         aggs = [getattr(F, how)(c).alias(c) for c, how in combine.items()]
         merged = merged.groupBy(*keys, BUCKET_COL).agg(*aggs).select(*keyed.columns)
-    # All rows of a bucket in one task, so each rewritten bucket is one file rather than one per task.
-    merged = merged.repartition(BUCKET_COL).checkpoint()
+    merged = merged.checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
