@@ -5,7 +5,7 @@ events of the mortgage's linked consumers, so duplicate events and duplicate lin
 it. That lets one pass replace the separate spine, funnel and intent joins:
 
 1. events are reduced to one row per consumer and month (:func:`consumer_month_activity`);
-2. links are joined to that on consumer_id;
+2. links of the wanted mortgages (orphans dropped) are joined to that on consumer_id;
 3. the cohort table is left-joined on mortgage_id and grouped once by mortgage.
 
 The month window sits inside the flag conditions rather than in a filter, so the first intent
