@@ -92,3 +92,27 @@ def test_incremental_detail_without_consumer_activity(spark, tmp_path):
     out = incremental_mortgage_detail(spark, edge_sources(spark), str(landing), str(tmp_path / "work"), buckets=4)
     rows = out.collect()
     assert [(r["mortgage_id"], r["funnel_stage_reached"], r["engaged_m1_to_m3"]) for r in rows] == [(4, 0, 0)]
+
+
+def test_stateful_streams_resume_without_double_counting(spark, tmp_path):
+    landing = tmp_path / "landing"
+    batches = _batches()
+    _land(spark, landing, batches[:2])
+    table, cp = str(tmp_path / "t"), str(tmp_path / "cp")
+    streams.stream_monthly_event_volume(spark, str(landing), table, cp, buckets=4)
+    _land(spark, landing, batches[2:])
+    out = streams.stream_monthly_event_volume(spark, str(landing), table, cp, buckets=4)
+    batch = monthly_event_volume(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)).filter("event_count > 0")
+    assert _rows(out) == _rows(batch)
+
+
+def test_incremental_detail_resumes(spark, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    batches = _batches()
+    base = edge_sources(spark)
+    _land(spark, landing, batches[:1])
+    incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
+    _land(spark, landing, batches[1:])
+    out = incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
+    full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)))
+    assert _rows(out) == _rows(full.mart_mortgage_detail.select(*out.columns))
