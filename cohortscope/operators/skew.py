@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from cohortscope.session import shared_dir
 
-# Rows per task the salting aims for, and the bounds on hot keys and salts.
+# Rows per task the salting aims for, and the bounds on hot keys and salts. A key holding a third
+# of 10^12 rows gets 8192 salts (about 4 * 10^7 rows each); its small-side rows are repeated once
+# per salt, which stays small because a hot key's small side is a few links.
 DEFAULT_MIN_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
-DEFAULT_MAX_SALTS = 512
+DEFAULT_MAX_SALTS = 8192
 
 SALT = "_salt"
 NSALT = "_nsalt"
