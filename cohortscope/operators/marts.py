@@ -81,29 +81,36 @@ def cohort_outcome_report(adhoc: DataFrame) -> DataFrame:
 
 
 def lender_outcomes(cohort: DataFrame) -> DataFrame:
-    """Outcome mix per lender over a cohort, with a grand-total row (``is_total`` true, lender null)."""
+    """Outcome mix per lender over a cohort, plus a grand-total row (``is_total`` true, lender null).
+
+    The total is a global aggregate, so it is present (with zero counts) even for an empty cohort;
+    a null lender forms its own non-total group.
+    """
     n = F.count(F.lit(1))
-    return (
-        cohort.rollup("lender")
-        .agg(
-            (F.grouping("lender") == 1).alias("is_total"),
-            n.alias("total_mortgages"),
-            _count_state("open").alias("total_open"),
-            _count_state("switched").alias("total_switched"),
-            _count_state("redeemed").alias("total_redeemed"),
-            pct_half_up(_count_state("open"), n).alias("open_rate"),
-            pct_half_up(_count_state("switched"), n).alias("switch_rate"),
-            pct_half_up(_count_state("redeemed"), n).alias("redemption_rate"),
-        )
-        .select(
-            "lender",
-            "is_total",
-            "total_mortgages",
-            "total_open",
-            "total_switched",
-            "total_redeemed",
-            "open_rate",
-            "switch_rate",
-            "redemption_rate",
-        )
+    measures = [
+        n.alias("total_mortgages"),
+        _count_state("open").alias("total_open"),
+        _count_state("switched").alias("total_switched"),
+        _count_state("redeemed").alias("total_redeemed"),
+        pct_half_up(_count_state("open"), n).alias("open_rate"),
+        pct_half_up(_count_state("switched"), n).alias("switch_rate"),
+        pct_half_up(_count_state("redeemed"), n).alias("redemption_rate"),
+    ]
+    per_lender = cohort.groupBy("lender").agg(*measures).withColumn("is_total", F.lit(False))
+    total = (
+        cohort.agg(*measures)
+        .withColumn("lender", F.lit(None).cast("string"))
+        .withColumn("is_total", F.lit(True))
     )
+    columns = [
+        "lender",
+        "is_total",
+        "total_mortgages",
+        "total_open",
+        "total_switched",
+        "total_redeemed",
+        "open_rate",
+        "switch_rate",
+        "redemption_rate",
+    ]
+    return per_lender.select(*columns).unionByName(total.select(*columns))

@@ -92,3 +92,11 @@ def test_profiles_on_edge_book(spark):
     assert volume["intent"] == (3, 6)
     assert volume["Email_Sent"][1] == 7 and volume["unsubscribed"][1] == 8
     assert None not in volume
+
+
+def test_lender_outcomes_total_row_on_empty_cohort(spark):
+    from cohortscope.operators.marts import lender_outcomes
+
+    empty = spark.createDataFrame([], "mortgage_id long, lender string, mortgage_state string")
+    rows = lender_outcomes(empty).collect()
+    assert [(r["lender"], r["is_total"], r["total_mortgages"], r["switch_rate"]) for r in rows] == [(None, True, 0, None)]
