@@ -1,31 +1,31 @@
 -- uses: stg_mortgages, stg_applicants, stg_events, mart_cohort_engagement, mart_cohort_summary, mart_mortgage_detail
 SELECT * FROM (
-SELECT 'stg_mortgages' AS model, 'mortgage_id' AS column_name, CAST(count_if(mortgage_id IS NULL) AS BIGINT) AS null_rows FROM stg_mortgages
+SELECT 'stg_mortgages' AS model, 'mortgage_id' AS column_name, CAST(count(CASE WHEN mortgage_id IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM stg_mortgages
 UNION ALL
-SELECT 'stg_applicants' AS model, 'applicant_id' AS column_name, CAST(count_if(applicant_id IS NULL) AS BIGINT) AS null_rows FROM stg_applicants
+SELECT 'stg_applicants' AS model, 'applicant_id' AS column_name, CAST(count(CASE WHEN applicant_id IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM stg_applicants
 UNION ALL
-SELECT 'stg_applicants' AS model, 'mortgage_id' AS column_name, CAST(count_if(mortgage_id IS NULL) AS BIGINT) AS null_rows FROM stg_applicants
+SELECT 'stg_applicants' AS model, 'mortgage_id' AS column_name, CAST(count(CASE WHEN mortgage_id IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM stg_applicants
 UNION ALL
-SELECT 'stg_applicants' AS model, 'consumer_id' AS column_name, CAST(count_if(consumer_id IS NULL) AS BIGINT) AS null_rows FROM stg_applicants
+SELECT 'stg_applicants' AS model, 'consumer_id' AS column_name, CAST(count(CASE WHEN consumer_id IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM stg_applicants
 UNION ALL
-SELECT 'stg_events' AS model, 'event_id' AS column_name, CAST(count_if(event_id IS NULL) AS BIGINT) AS null_rows FROM stg_events
+SELECT 'stg_events' AS model, 'event_id' AS column_name, CAST(count(CASE WHEN event_id IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM stg_events
 UNION ALL
-SELECT 'stg_events' AS model, 'event_alias' AS column_name, CAST(count_if(event_alias IS NULL) AS BIGINT) AS null_rows FROM stg_events
+SELECT 'stg_events' AS model, 'event_alias' AS column_name, CAST(count(CASE WHEN event_alias IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM stg_events
 UNION ALL
-SELECT 'mart_cohort_engagement' AS model, 'lender' AS column_name, CAST(count_if(lender IS NULL) AS BIGINT) AS null_rows FROM mart_cohort_engagement
+SELECT 'mart_cohort_engagement' AS model, 'lender' AS column_name, CAST(count(CASE WHEN lender IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_cohort_engagement
 UNION ALL
-SELECT 'mart_cohort_engagement' AS model, 'cohort_month' AS column_name, CAST(count_if(cohort_month IS NULL) AS BIGINT) AS null_rows FROM mart_cohort_engagement
+SELECT 'mart_cohort_engagement' AS model, 'cohort_month' AS column_name, CAST(count(CASE WHEN cohort_month IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_cohort_engagement
 UNION ALL
-SELECT 'mart_cohort_engagement' AS model, 'total_mortgages' AS column_name, CAST(count_if(total_mortgages IS NULL) AS BIGINT) AS null_rows FROM mart_cohort_engagement
+SELECT 'mart_cohort_engagement' AS model, 'total_mortgages' AS column_name, CAST(count(CASE WHEN total_mortgages IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_cohort_engagement
 UNION ALL
-SELECT 'mart_cohort_summary' AS model, 'cohort_month' AS column_name, CAST(count_if(cohort_month IS NULL) AS BIGINT) AS null_rows FROM mart_cohort_summary
+SELECT 'mart_cohort_summary' AS model, 'cohort_month' AS column_name, CAST(count(CASE WHEN cohort_month IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_cohort_summary
 UNION ALL
-SELECT 'mart_cohort_summary' AS model, 'total_mortgages' AS column_name, CAST(count_if(total_mortgages IS NULL) AS BIGINT) AS null_rows FROM mart_cohort_summary
+SELECT 'mart_cohort_summary' AS model, 'total_mortgages' AS column_name, CAST(count(CASE WHEN total_mortgages IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_cohort_summary
 UNION ALL
-SELECT 'mart_mortgage_detail' AS model, 'mortgage_id' AS column_name, CAST(count_if(mortgage_id IS NULL) AS BIGINT) AS null_rows FROM mart_mortgage_detail
+SELECT 'mart_mortgage_detail' AS model, 'mortgage_id' AS column_name, CAST(count(CASE WHEN mortgage_id IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_mortgage_detail
 UNION ALL
-SELECT 'mart_mortgage_detail' AS model, 'lender' AS column_name, CAST(count_if(lender IS NULL) AS BIGINT) AS null_rows FROM mart_mortgage_detail
+SELECT 'mart_mortgage_detail' AS model, 'lender' AS column_name, CAST(count(CASE WHEN lender IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_mortgage_detail
 UNION ALL
-SELECT 'mart_mortgage_detail' AS model, 'cohort_month' AS column_name, CAST(count_if(cohort_month IS NULL) AS BIGINT) AS null_rows FROM mart_mortgage_detail
+SELECT 'mart_mortgage_detail' AS model, 'cohort_month' AS column_name, CAST(count(CASE WHEN cohort_month IS NULL THEN 1 END) AS BIGINT) AS null_rows FROM mart_mortgage_detail
 )
 WHERE null_rows > 0

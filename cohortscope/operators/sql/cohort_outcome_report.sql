@@ -36,10 +36,10 @@ SELECT lender, cohort_month,
        CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(engaged_month_3)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS engagement_rate_m3,
        CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(engaged_m1_to_m3)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS engagement_rate_m1_to_m3,
        CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(had_intent)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS intent_rate,
-       CAST(count_if(mortgage_state = 'open') AS BIGINT) AS total_open,
-       CAST(count_if(mortgage_state = 'switched') AS BIGINT) AS total_switched,
-       CAST(count_if(mortgage_state = 'redeemed') AS BIGINT) AS total_redeemed,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count_if(mortgage_state = 'switched') AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS switch_rate,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count_if(mortgage_state = 'redeemed') AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS redemption_rate
+       CAST(count(CASE WHEN mortgage_state = 'open' THEN 1 END) AS BIGINT) AS total_open,
+       CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT) AS total_switched,
+       CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT) AS total_redeemed,
+       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS switch_rate,
+       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS redemption_rate
 FROM mortgage_level
 GROUP BY lender, cohort_month

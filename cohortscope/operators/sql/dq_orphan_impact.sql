@@ -20,5 +20,5 @@ stranded AS (
       AND o.applicant_consumer_id IN (SELECT event_consumer_id FROM engaged)
 )
 SELECT (SELECT count(*) FROM orphans) AS orphan_applicants,
-       CAST(100 * (SELECT count(*) FROM orphans) AS DOUBLE) / (SELECT count(*) FROM applicants) AS orphan_pct,
+       CAST(100 * (SELECT count(*) FROM orphans) AS DOUBLE) / NULLIF((SELECT count(*) FROM applicants), 0) AS orphan_pct,
        (SELECT count(*) FROM stranded) AS orphan_consumers_with_engagement

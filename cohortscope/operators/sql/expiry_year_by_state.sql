@@ -1,8 +1,8 @@
 SELECT CAST(year(mortgage_expiry_date) AS INTEGER) AS expiry_year,
-       CAST(count_if(mortgage_state = 'open') AS BIGINT) AS open,
-       CAST(count_if(mortgage_state = 'switched') AS BIGINT) AS switched,
-       CAST(count_if(mortgage_state = 'redeemed') AS BIGINT) AS redeemed,
-       CAST(count_if(mortgage_state NOT IN ('open', 'switched', 'redeemed')) AS BIGINT) AS other_states
+       CAST(count(CASE WHEN mortgage_state = 'open' THEN 1 END) AS BIGINT) AS open,
+       CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT) AS switched,
+       CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT) AS redeemed,
+       CAST(count(CASE WHEN mortgage_state NOT IN ('open', 'switched', 'redeemed') THEN 1 END) AS BIGINT) AS other_states
 FROM mortgages
 WHERE mortgage_expiry_date IS NOT NULL AND mortgage_state IS NOT NULL
 GROUP BY year(mortgage_expiry_date)

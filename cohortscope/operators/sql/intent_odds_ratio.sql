@@ -1,7 +1,7 @@
 -- uses: signal_base
 WITH a AS (
-    SELECT count_if(had_intent = 1) AS n1, count_if(had_intent = 1 AND is_switched = 1) AS s1,
-           count_if(had_intent = 0) AS n0, count_if(had_intent = 0 AND is_switched = 1) AS s0
+    SELECT count(CASE WHEN had_intent = 1 THEN 1 END) AS n1, count(CASE WHEN had_intent = 1 AND is_switched = 1 THEN 1 END) AS s1,
+           count(CASE WHEN had_intent = 0 THEN 1 END) AS n0, count(CASE WHEN had_intent = 0 AND is_switched = 1 THEN 1 END) AS s0
     FROM signal_base
 ),
 r AS (

@@ -11,10 +11,10 @@ SELECT lender, cohort_month,
        CAST(coalesce(sum(reached_start_review), 0) AS BIGINT) AS mortgages_start_review,
        CAST(coalesce(sum(reached_intent), 0) AS BIGINT) AS mortgages_intent,
        CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(had_intent)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS intent_rate,
-       CAST(count_if(mortgage_state = 'switched') AS BIGINT) AS total_switched,
-       CAST(count_if(mortgage_state = 'redeemed') AS BIGINT) AS total_redeemed,
-       CAST(count_if(mortgage_state = 'open') AS BIGINT) AS total_open,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count_if(mortgage_state = 'switched') AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS switch_rate,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count_if(mortgage_state = 'redeemed') AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS redemption_rate
+       CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT) AS total_switched,
+       CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT) AS total_redeemed,
+       CAST(count(CASE WHEN mortgage_state = 'open' THEN 1 END) AS BIGINT) AS total_open,
+       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS switch_rate,
+       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS redemption_rate
 FROM mart_mortgage_detail
 GROUP BY lender, cohort_month

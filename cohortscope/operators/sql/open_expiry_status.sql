@@ -1,8 +1,8 @@
 -- uses: stg_mortgages
 WITH o AS (
     SELECT count(*) AS n,
-           count_if(expiry_date <= DATE '2026-06-12') AS post,
-           count_if(expiry_date > DATE '2026-06-12') AS pre
+           count(CASE WHEN expiry_date <= DATE '2026-06-12' THEN 1 END) AS post,
+           count(CASE WHEN expiry_date > DATE '2026-06-12' THEN 1 END) AS pre
     FROM stg_mortgages
     WHERE mortgage_state = 'open'
 )

@@ -11,33 +11,33 @@ SELECT 'mart_cohort_summary' AS model, 'cohort_month' AS column_name, 'unique' A
 UNION ALL
 SELECT 'mart_mortgage_detail' AS model, 'mortgage_id' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM (SELECT mortgage_id FROM mart_mortgage_detail WHERE mortgage_id IS NOT NULL GROUP BY mortgage_id HAVING count(*) > 1)) AS failures
 UNION ALL
-SELECT 'stg_mortgages', 'mortgage_id', 'not_null', (SELECT count_if(mortgage_id IS NULL) FROM stg_mortgages)
+SELECT 'stg_mortgages', 'mortgage_id', 'not_null', (SELECT count(CASE WHEN mortgage_id IS NULL THEN 1 END) FROM stg_mortgages)
 UNION ALL
-SELECT 'stg_applicants', 'applicant_id', 'not_null', (SELECT count_if(applicant_id IS NULL) FROM stg_applicants)
+SELECT 'stg_applicants', 'applicant_id', 'not_null', (SELECT count(CASE WHEN applicant_id IS NULL THEN 1 END) FROM stg_applicants)
 UNION ALL
-SELECT 'stg_applicants', 'mortgage_id', 'not_null', (SELECT count_if(mortgage_id IS NULL) FROM stg_applicants)
+SELECT 'stg_applicants', 'mortgage_id', 'not_null', (SELECT count(CASE WHEN mortgage_id IS NULL THEN 1 END) FROM stg_applicants)
 UNION ALL
-SELECT 'stg_applicants', 'consumer_id', 'not_null', (SELECT count_if(consumer_id IS NULL) FROM stg_applicants)
+SELECT 'stg_applicants', 'consumer_id', 'not_null', (SELECT count(CASE WHEN consumer_id IS NULL THEN 1 END) FROM stg_applicants)
 UNION ALL
-SELECT 'stg_events', 'event_id', 'not_null', (SELECT count_if(event_id IS NULL) FROM stg_events)
+SELECT 'stg_events', 'event_id', 'not_null', (SELECT count(CASE WHEN event_id IS NULL THEN 1 END) FROM stg_events)
 UNION ALL
-SELECT 'stg_events', 'event_alias', 'not_null', (SELECT count_if(event_alias IS NULL) FROM stg_events)
+SELECT 'stg_events', 'event_alias', 'not_null', (SELECT count(CASE WHEN event_alias IS NULL THEN 1 END) FROM stg_events)
 UNION ALL
-SELECT 'mart_cohort_engagement', 'lender', 'not_null', (SELECT count_if(lender IS NULL) FROM mart_cohort_engagement)
+SELECT 'mart_cohort_engagement', 'lender', 'not_null', (SELECT count(CASE WHEN lender IS NULL THEN 1 END) FROM mart_cohort_engagement)
 UNION ALL
-SELECT 'mart_cohort_engagement', 'cohort_month', 'not_null', (SELECT count_if(cohort_month IS NULL) FROM mart_cohort_engagement)
+SELECT 'mart_cohort_engagement', 'cohort_month', 'not_null', (SELECT count(CASE WHEN cohort_month IS NULL THEN 1 END) FROM mart_cohort_engagement)
 UNION ALL
-SELECT 'mart_cohort_engagement', 'total_mortgages', 'not_null', (SELECT count_if(total_mortgages IS NULL) FROM mart_cohort_engagement)
+SELECT 'mart_cohort_engagement', 'total_mortgages', 'not_null', (SELECT count(CASE WHEN total_mortgages IS NULL THEN 1 END) FROM mart_cohort_engagement)
 UNION ALL
-SELECT 'mart_cohort_summary', 'cohort_month', 'not_null', (SELECT count_if(cohort_month IS NULL) FROM mart_cohort_summary)
+SELECT 'mart_cohort_summary', 'cohort_month', 'not_null', (SELECT count(CASE WHEN cohort_month IS NULL THEN 1 END) FROM mart_cohort_summary)
 UNION ALL
-SELECT 'mart_cohort_summary', 'total_mortgages', 'not_null', (SELECT count_if(total_mortgages IS NULL) FROM mart_cohort_summary)
+SELECT 'mart_cohort_summary', 'total_mortgages', 'not_null', (SELECT count(CASE WHEN total_mortgages IS NULL THEN 1 END) FROM mart_cohort_summary)
 UNION ALL
-SELECT 'mart_mortgage_detail', 'mortgage_id', 'not_null', (SELECT count_if(mortgage_id IS NULL) FROM mart_mortgage_detail)
+SELECT 'mart_mortgage_detail', 'mortgage_id', 'not_null', (SELECT count(CASE WHEN mortgage_id IS NULL THEN 1 END) FROM mart_mortgage_detail)
 UNION ALL
-SELECT 'mart_mortgage_detail', 'lender', 'not_null', (SELECT count_if(lender IS NULL) FROM mart_mortgage_detail)
+SELECT 'mart_mortgage_detail', 'lender', 'not_null', (SELECT count(CASE WHEN lender IS NULL THEN 1 END) FROM mart_mortgage_detail)
 UNION ALL
-SELECT 'mart_mortgage_detail', 'cohort_month', 'not_null', (SELECT count_if(cohort_month IS NULL) FROM mart_mortgage_detail)
+SELECT 'mart_mortgage_detail', 'cohort_month', 'not_null', (SELECT count(CASE WHEN cohort_month IS NULL THEN 1 END) FROM mart_mortgage_detail)
 UNION ALL
 SELECT 'stg_mortgages', 'mortgage_state', 'accepted_values', (SELECT count(DISTINCT mortgage_state) FROM stg_mortgages WHERE mortgage_state IS NOT NULL AND mortgage_state NOT IN ('open', 'switched', 'redeemed'))
 UNION ALL

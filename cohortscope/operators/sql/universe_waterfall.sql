@@ -6,9 +6,9 @@ c AS (
     SELECT CAST(count(*) AS BIGINT) AS c1,
            CAST(count(b.consumer_id) AS BIGINT) AS c2,
            CAST(count(a.event_consumer_id) AS BIGINT) AS c3,
-           CAST(count_if(b.in_cohort = 1) AS BIGINT) AS c4,
-           CAST(count_if(b.had_intent = 1) AS BIGINT) AS c5,
-           CAST(count_if(b.is_switched = 1) AS BIGINT) AS c6
+           CAST(count(CASE WHEN b.in_cohort = 1 THEN 1 END) AS BIGINT) AS c4,
+           CAST(count(CASE WHEN b.had_intent = 1 THEN 1 END) AS BIGINT) AS c5,
+           CAST(count(CASE WHEN b.is_switched = 1 THEN 1 END) AS BIGINT) AS c6
     FROM signal_base b
     LEFT JOIN active a ON a.event_consumer_id = b.consumer_id
 ),

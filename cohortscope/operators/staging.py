@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscope import config
 from cohortscope.functions import repair_alias
 
 
+# Columns and types of staged events, for reading staged tables back.
+STAGED_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("consumer_id", T.LongType()),
+        T.StructField("mortgage_id", T.LongType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("event_alias", T.StringType()),
+        T.StructField("event_category", T.StringType()),
+        T.StructField("dq_engagement_no_mortgage", T.BooleanType()),
+    ]
+)
+
+
 def stg_mortgages(raw: DataFrame) -> DataFrame:
     """Rename the lender column and flag open mortgages that carry a close date.
 

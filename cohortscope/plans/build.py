@@ -23,7 +23,7 @@ from cohortscope.operators import regression as R
 from cohortscope.operators import signals as SG
 from cohortscope.operators.engagement import engagement_funnel, engagement_spine, mart_mortgage_detail
 from cohortscope.operators.marts import mart_cohort_engagement, mart_cohort_summary
-from cohortscope.operators.staging import stg_events
+from cohortscope.operators.staging import STAGED_EVENTS_SCHEMA, stg_events
 from cohortscope.plans.models import Models
 from cohortscope.sources import RAW_SCHEMAS, load_seed_csv, publish_model, read_sources, read_table
 
@@ -164,7 +164,8 @@ STAGED_EVENT_COLUMNS = (
 
 def read_staged_events(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame:
     """Read a folder written by :func:`publish_staged_events` back as staged events."""
-    df = spark.read.parquet(path).withColumn("event_month", F.col("event_month").cast(T.DateType()))
+    schema = T.StructType([*STAGED_EVENTS_SCHEMA.fields, T.StructField("event_month", T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
     cols = [*STAGED_EVENT_COLUMNS, "event_month"] if keep_month else list(STAGED_EVENT_COLUMNS)
     return df.select(*cols)
 

@@ -20,7 +20,8 @@ def publish_model(df: DataFrame, name: str, path: str | None = None, partition_b
         writer = writer.partitionBy(*partition_by)
     # Replace the whole folder, whatever the session's partition overwrite mode.
     writer.option("partitionOverwriteMode", "static").parquet(path)
-    published = df.sparkSession.read.parquet(path)
+    # Read back with the written schema: an empty result leaves no data files to infer it from.
+    published = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
     published.createOrReplaceTempView(name)
     return published
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortscope.functions import month_start, repair_alias
 from cohortscope.operators.cohorts import first_email
-from cohortscope.operators.staging import stg_events
+from cohortscope.operators.staging import STAGED_EVENTS_SCHEMA, stg_events
 from cohortscope.sources import EVENTS_SCHEMA
 from cohortscope.streaming.tables import merge_keyed, read_keyed_table
 
@@ -69,7 +69,7 @@ def stream_stg_events(
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(target_dir).select(*STAGED_COLUMNS)
+    return spark.read.schema(STAGED_EVENTS_SCHEMA).parquet(target_dir).select(*STAGED_COLUMNS)
 
 
 def quarantine_reason() -> F.Column:
