@@ -12,8 +12,9 @@ such hot keys and splits them:
    small side's rows of that key are repeated once per salt. Other keys keep salt 0.
 3. The join runs on (keys, salt). Every output row appears exactly once.
 
-The hot-key list is broadcast only when its measured size is at most ``max_hot_keys`` rows;
-beyond that it is joined by a shuffle, which is still balanced because it has one row per key.
+The hot-key list is broadcast only when its measured size is at most ``max_hot_keys`` rows.
+Beyond that, every key is salted the same number of ways (the small side repeated per salt),
+which needs no per-key lookup and keeps every key's rows spread.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from cohortscope.session import shared_dir
 DEFAULT_MIN_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 DEFAULT_MAX_SALTS = 8192
+# Salts per key when there are too many hot keys to list: every key is split this many ways.
+UNIFORM_SALTS = 64
 
 SALT = "_salt"
 NSALT = "_nsalt"
@@ -68,7 +71,11 @@ def skew_safe_join(
     n_hot = hot.count()
     if n_hot == 0:
         return big.join(small, keys)
-    table = F.broadcast(hot) if n_hot <= max_hot_keys else hot
+    if n_hot > max_hot_keys:
+        # Too many hot keys to broadcast, and joining the list by a shuffle would itself send a
+        # hot key's rows to one task: salt every key uniformly instead.
+        return _uniformly_salted_join(big, small, keys, spread_by, UNIFORM_SALTS)
+    table = F.broadcast(hot)
     salted_big = big.join(table, keys, "left").withColumn(
         SALT,
         F.when(F.col(NSALT).isNull(), F.lit(0)).otherwise(
@@ -79,3 +86,12 @@ def skew_safe_join(
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(NSALT), F.lit(1)) - 1))
     )
     return salted_big.drop(NSALT).join(salted_small.drop(NSALT), [*keys, SALT]).drop(SALT)
+
+
+def _uniformly_salted_join(
+    big: DataFrame, small: DataFrame, keys: list[str], spread_by: Sequence[str], salts: int
+) -> DataFrame:
+    salted_big = big.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)).cast("int"))
+    salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, [*keys, SALT]).drop(SALT)
+

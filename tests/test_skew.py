@@ -35,3 +35,11 @@ def test_hot_consumer_paths_match(spark, sf001):
         m.stg_events, m.stg_applicants, m.mortgage_cohorts, hot_key_rows=200
     )
     assert _rows(early_plain) == _rows(early_salted)
+
+
+def test_uniform_salting_when_hot_keys_are_too_many(spark):
+    # made-up rows: many keys cross the threshold, more than may be broadcast
+    big = spark.range(0, 3000).select((F.col("id") % 5).alias("k"), F.col("id").alias("row_id"))
+    small = spark.createDataFrame([(k, f"t{k}") for k in range(4)] + [(1, "again")], "k long, tag string")
+    salted = skew_safe_join(big, small, ["k"], ["row_id"], min_rows=10, max_hot_keys=2)
+    assert _rows(salted.select("k", "row_id", "tag")) == _rows(big.join(small, ["k"]).select("k", "row_id", "tag"))
