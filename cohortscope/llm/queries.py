@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm import mixing, packing, simhash, token_counts, token_files, tokens, toxicity, vector_dedup
+from cohortscope.llm import lattice, mixing, nearest, packing, simhash, token_counts, token_files, tokens, toxicity, vector_dedup
 from cohortscope.session import shared_dir
 
 #: Target weights of the mix. Sources not named share their language's budget evenly.
@@ -73,3 +73,15 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 512."""
     return token_counts.token_counts(table(spark, data_dir, "documents"), tokens.tokenizer_path("byte_bpe_50k.json"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a subword lattice learned from six sevenths of them."""
+    docs, held_out = table(spark, data_dir, "documents"), _remainder(7) == 2
+    scores = lattice.score_texts(docs, ~held_out, tokens.tokenizer_path("piece_bpe_32k.model"))
+    return scores.withColumn("held_out", held_out)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth one."""
+    return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
