@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm import lattice, mixing, nearest, packing, simhash, token_counts, token_files, tokens, toxicity, vector_dedup
+from cohortscope.llm import lattice, mixing, nearest, packing, repeats, simhash, token_counts, token_files, tokens, toxicity, vector_dedup
 from cohortscope.session import shared_dir
 
 #: Target weights of the mix. Sources not named share their language's budget evenly.
@@ -85,3 +85,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings by inner product for every twentieth one."""
     return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that earlier documents have."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
