@@ -43,16 +43,15 @@ def divide_budget(children: DataFrame, parent: list[str]) -> DataFrame:
     return full.withColumn("part", share).drop("budget", "full").withColumnRenamed("part", "budget")
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float | None, max_epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], size: float, max_epochs: int) -> DataFrame:
     """``leaves`` (the level columns, ``supply`` in tokens) with ``budget``, the tokens to take from each.
 
-    Without ``budget``, the mix is as large as the supply. Nodes of weight 0 or less get nothing.
+    The mix has ``size`` times the tokens of the supply. Nodes of weight 0 or less get nothing.
     """
     allowed = leaves.withColumn("capacity", F.col("supply") * F.lit(float(max_epochs)))
     for level in levels:
         allowed = allowed.where(_weight(level, weights.get(level, {})) > 0)
-    whole = F.lit(float(budget)) if budget is not None else F.coalesce(F.sum("supply").over(Window.partitionBy("root")), F.lit(0.0))
-    top = leaves.withColumn("root", F.lit(1)).select("root", whole.alias("budget")).distinct()
+    top = leaves.groupBy(F.lit(1).alias("root")).agg((F.sum("supply") * size).alias("budget"))
     given, parent = top, ["root"]
     for level in levels:
         path = [*parent, level]
@@ -67,13 +66,13 @@ def mix(
     docs: DataFrame,
     levels: dict[str, Column],
     weights: dict[str, dict[str, float]],
-    budget: float | None = None,
+    size: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
     """How often each document enters a mix with the target ``weights``.
 
-    ``levels`` names the tree's levels from the top and gives each one's value as an expression over
+    The mix has ``size`` times the tokens of ``docs``. ``levels`` names the tree's levels from the top and gives each one's value as an expression over
     ``docs``. A leaf whose budget exceeds its supply repeats whole epochs; the last one is the
     start of its documents in a seeded random order, as many as fit into the remaining tokens.
     Returns the level columns, ``doc_id``, ``n_tokens`` (words and one end token) and ``epochs``.
@@ -86,7 +85,7 @@ def mix(
     columns = [F.coalesce(c.cast("string"), F.lit("(none)")).alias(n) for n, c in levels.items()]
     rows = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *columns, tokens.cast("long").alias("n_tokens")))
     leaves = kept(rows.groupBy(*names).agg(F.sum("n_tokens").cast("double").alias("supply"), F.count("*").alias("n_docs")))
-    plan = leaf_budgets(leaves, names, weights, budget, max_epochs)
+    plan = leaf_budgets(leaves, names, weights, size, max_epochs)
     whole = F.floor(F.col("budget") / F.col("supply") + 1e-9)
     plan = kept(plan.select(*names, "n_docs", whole.alias("whole"), (F.col("budget") - whole * F.col("supply")).alias("rest")))
 
