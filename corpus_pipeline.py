@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm import mixing, packing, queries, repeats, simhash, tokens, toxicity
 from cohortscope.session import shared_dir
 
+#: Tokens of the final mix as a share of those that reach it; the rest comes off the sources above their weight.
+MIX_SIZE = 0.9
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below the rejection threshold; texts stay as they are."""
@@ -40,14 +43,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return cut.select(docs.columns)
 
 
-def _readable(data):
+def _readable(data: Column) -> Column:
     """Bytes as text, without those that form no character."""
     return F.regexp_replace(F.make_valid_utf8(data.cast("string")), "�", "")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the target mix, each at most once, so only sources above their weight lose some."""
-    chosen = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, max_epochs=1)
+    chosen = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, size=MIX_SIZE, max_epochs=1)
     left_out = chosen.where("epochs = 0").select("doc_id").distinct()
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
 
