@@ -1,10 +1,10 @@
 """Remove passages that an earlier document already has, found with run-length compressed text indexes.
 
 Comparing every byte string of a corpus with all others would need one index over everything. Instead,
-each document marks anchors: short strings whose hash is the smallest within a window. Two equal
-passages of at least the minimum length always hold the same anchor at the same place. Anchors that
-occur in a single document rule out most of the corpus. The surroundings of the others meet by anchor,
-and an index over them tells which passages an earlier document has.
+each document is cut into short overlapping sections named by an anchor: the smallest hash of the short
+strings within a passage. Equal passages have equal anchors, wherever they are. Anchors that occur in a
+single document rule out most of the corpus. The other sections meet by anchor, and an index over them
+tells which passages an earlier document has.
 """
 
 from __future__ import annotations
@@ -21,24 +21,28 @@ from cohortscope.llm.components import kept
 #: A passage of this many bytes that an earlier document has is removed.
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 16
-#: Bytes of text that one index covers; only a single anchor with more distinct surroundings exceeds it.
-INDEX_BYTES = 4_000_000
+#: Bytes of text that one index covers; only a single anchor with more distinct sections exceeds it.
+INDEX_BYTES = 400_000
 NO_SOURCE = np.iinfo(np.int64).max
 
 
-def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The smallest or largest of each ``width`` neighbours."""
+def _lowest(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
     span = 1
     while span < width:
         step = min(span, width - span)
-        x, span = pick(x[: len(x) - step], x[step:]), span + step
+        x, span = np.minimum(x[: len(x) - step], x[step:]), span + step
     return x
 
 
-def anchors(text: bytes, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Places and 48-bit hashes of a text's anchors; none if it is shorter than a passage."""
+def sections(text: bytes, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut a text into sections, each with its anchor: (first byte, byte after the last, 48-bit hash).
+
+    All passages that start in a section and have the minimum length lie within it, and its anchor is
+    the smallest hash in each of them. Neighbours overlap. A text shorter than a passage has none.
+    """
     if len(text) < passage:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     eight = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint8), 8)
     words = np.ascontiguousarray(eight).view("<u8").ravel()
     hashes = words[: len(text) - ANCHOR_BYTES + 1] * np.uint64(0x9E3779B97F4A7C15)
@@ -46,12 +50,15 @@ def anchors(text: bytes, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, np.n
     hashes += words[8 : 8 + len(hashes)]
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes >>= np.uint64(16)
-    width = passage - ANCHOR_BYTES + 1
-    low = _slide(hashes, width, np.minimum)
-    # a place is an anchor if it holds the smallest hash of any window over it, so of the one with the largest minimum
-    edge = np.zeros(width - 1, dtype=np.uint64)
-    at = np.flatnonzero(_slide(np.concatenate([edge, low, edge]), width, np.maximum) == hashes)
-    return at, hashes[at].astype(np.int64)
+    low = _lowest(hashes, passage - ANCHOR_BYTES + 1)
+    first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+    last = np.append(first[1:], len(low))
+    if (last - first).max() > passage:  # a pattern that repeats itself can keep one anchor for long
+        pieces = -(-(last - first) // passage)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first, last = np.repeat(first, pieces) + nth * passage, np.repeat(last, pieces)
+        last = np.minimum(last, first + passage)
+    return first, last + passage - 1, low[first].astype(np.int64)
 
 
 class RunLengthIndex:
@@ -139,7 +146,7 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _earlier(batches: Iterator[pd.DataFrame], passage: int) -> Iterator[pd.DataFrame]:
-    """Marks ``doc_id``, ``first``, ``last`` from surroundings sorted by anchor, content and document."""
+    """Marks ``doc_id``, ``first``, ``last`` from sections sorted by anchor, content and document."""
     texts: list[bytes] = []
     where: list[tuple[int, int]] = []
     size, fresh, last = 0, 0, None  # fresh: where the current anchor's texts begin
@@ -158,12 +165,12 @@ def _earlier(batches: Iterator[pd.DataFrame], passage: int) -> Iterator[pd.DataF
 
     for b in batches:
         whole = []
-        for anchor, text, doc, start in zip(b["anchor"], b["around"], b["doc_id"], b["start"], strict=True):
+        for anchor, text, doc, start in zip(b["anchor"], b["section"], b["doc_id"], b["start"], strict=True):
             if last is not None and anchor == last[0] and text == last[1] and doc > last[2]:
                 whole.append((doc, start, start + len(text)))
                 continue
             if last is None or anchor != last[0]:
-                if len(texts) == fresh + 1:  # only one kind of surroundings: nothing else to compare
+                if len(texts) == fresh + 1:  # all sections of this anchor are equal: nothing else to compare
                     size -= len(texts.pop())
                     where.pop()
                 if size >= INDEX_BYTES:
@@ -202,32 +209,36 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     gives an empty result. Very long texts are handled whole.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    reach = passage - ANCHOR_BYTES
+
+    # exact copies of a whole text need no index: all but the first are covered
+    named = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
+    firsts = kept(named.groupBy("digest").agg(F.min("doc_id").alias("original")))
+    copies = kept(named.where(F.col("n_bytes") >= passage).join(firsts, "digest").where("doc_id > original").select("doc_id", "n_bytes"))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [np.unique(anchors(t, passage)[1]) for t in b["text"]]
+            found = [np.unique(sections(t, passage)[2]) for t in b["text"]]
             if found:
                 yield pd.DataFrame({"anchor": np.concatenate(found), "doc_id": np.repeat(b["doc_id"].to_numpy(), [len(f) for f in found])})
 
     marked = texts.mapInPandas(mark, "anchor long, doc_id long")
     shared = marked.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_shared, "anchor long, doc_id long")
-    by_doc = kept(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    by_doc = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "doc_id", "left_anti")
 
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for doc, text, own in zip(b["doc_id"], b["text"], b["anchors"], strict=True):
-                at, keys = anchors(text, passage)
+                first, last, keys = sections(text, passage)
                 chosen = np.isin(keys, own)
-                at = at[chosen]
-                start = np.maximum(at - reach, 0)
-                around = [text[a:z] for a, z in zip(start.tolist(), (at + passage).tolist(), strict=True)]
-                yield pd.DataFrame({"anchor": keys[chosen], "around": around, "doc_id": doc, "start": start})
+                around = [text[a:z] for a, z in zip(first[chosen].tolist(), last[chosen].tolist(), strict=True)]
+                yield pd.DataFrame({"anchor": keys[chosen], "section": around, "doc_id": doc, "start": first[chosen]})
 
-    near = texts.join(by_doc, "doc_id").mapInPandas(surroundings, "anchor long, around binary, doc_id long, start long")
-    met = near.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id")
+    # both joins with the texts are part of one plan, so the texts are shuffled once
+    near = texts.join(by_doc, "doc_id").mapInPandas(meet, "anchor long, section binary, doc_id long, start long")
+    met = near.repartition("anchor").sortWithinPartitions("anchor", "section", "doc_id")
     marks = met.mapInPandas(lambda b: _earlier(b, passage), "doc_id long, first long, last long")
-    spans = kept(marks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")))
+    marks = marks.union(copies.select("doc_id", F.lit(0).cast("long"), "n_bytes"))
+    spans = marks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
