@@ -228,13 +228,15 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for doc, text, own in zip(b["doc_id"], b["text"], b["anchors"], strict=True):
+                if own is None:
+                    continue
                 first, last, keys = sections(text, passage)
                 chosen = np.isin(keys, own)
                 around = [text[a:z] for a, z in zip(first[chosen].tolist(), last[chosen].tolist(), strict=True)]
                 yield pd.DataFrame({"anchor": keys[chosen], "section": around, "doc_id": doc, "start": first[chosen]})
 
-    # both joins with the texts are part of one plan, so the texts are shuffled once
-    near = texts.join(by_doc, "doc_id").mapInPandas(meet, "anchor long, section binary, doc_id long, start long")
+    # both joins with the texts are left joins of one plan, so Spark shuffles the texts once and reuses them
+    near = texts.join(by_doc, "doc_id", "left").mapInPandas(meet, "anchor long, section binary, doc_id long, start long")
     met = near.repartition("anchor").sortWithinPartitions("anchor", "section", "doc_id")
     marks = met.mapInPandas(lambda b: _earlier(b, passage), "doc_id long, first long, last long")
     marks = marks.union(copies.select("doc_id", F.lit(0).cast("long"), "n_bytes"))

@@ -26,6 +26,8 @@ LABELLED_ROWS = 20_000
 REJECT_FROM = 0.7
 #: A word is a feature if it occurs in this many labelled documents and its share of toxic ones is this many standard errors off.
 MIN_DOCS, MIN_ERRORS, MAX_WORDS = 5, 5.0, 4096
+#: Log-odds of a sentence before anything is learned.
+START_BIAS = -6.0
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def _fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.
             else:
                 plain[d] += 1
     rows, cols, owner = (np.array(x, dtype=np.int64) for x in (rows, cols, owner))
-    theta = np.append(np.zeros(len(words)), -6.0)
+    theta = np.append(np.zeros(len(words)), START_BIAS)
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         odds = theta[-1] + np.bincount(rows, theta[cols], len(owner))
@@ -116,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> Sent
 
     fitted = chosen.repartition(1).mapInPandas(run, "word string, weight double").toPandas()
     weights = {w: x for w, x in zip(fitted["word"], fitted["weight"], strict=True) if w is not None}
-    return SentenceModel(weights, float(fitted.loc[fitted["word"].isna(), "weight"].iloc[0]))
+    return SentenceModel(weights, float(fitted.loc[fitted["word"].isna(), "weight"].sum()) if len(fitted) else START_BIAS)
 
 
 def toxicity_score(model: SentenceModel, text: Column) -> Column:
