@@ -227,13 +227,15 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            out: list[tuple] = []
             for doc, text, own in zip(b["doc_id"], b["text"], b["anchors"], strict=True):
                 if own is None:
                     continue
                 first, last, keys = sections(text, passage)
                 chosen = np.isin(keys, own)
-                around = [text[a:z] for a, z in zip(first[chosen].tolist(), last[chosen].tolist(), strict=True)]
-                yield pd.DataFrame({"anchor": keys[chosen], "section": around, "doc_id": doc, "start": first[chosen]})
+                first, last = first[chosen].tolist(), last[chosen].tolist()
+                out += [(k, text[a:z], doc, a) for k, a, z in zip(keys[chosen].tolist(), first, last, strict=True)]
+            yield pd.DataFrame(out, columns=["anchor", "section", "doc_id", "start"])
 
     # both joins with the texts are left joins of one plan, so Spark shuffles the texts once and reuses them
     near = texts.join(by_doc, "doc_id", "left").mapInPandas(meet, "anchor long, section binary, doc_id long, start long")
