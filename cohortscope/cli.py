@@ -10,12 +10,20 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from cohortscope.plans import build, jobs
 from cohortscope.session import build_session
 
 
+def query_jobs() -> dict[str, Callable]:
+    """The named queries: the public functions that the jobs module itself defines."""
+    own = inspect.getmembers(jobs, inspect.isfunction)
+    return {name: f for name, f in own if f.__module__ == jobs.__name__ and not name.startswith("_")}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cohortscope", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--master", help="Spark master; omit on a cluster")
@@ -33,16 +41,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command == "query" and args.name not in query_jobs():
+        print(f"unknown query: {args.name}", file=sys.stderr)
+        return 2
     spark = build_session("cohortscope", master=args.master)
     if args.command == "query":
-        if not hasattr(jobs, args.name):
-            print(f"unknown query: {args.name}", file=sys.stderr)
-            return 2
-        df = getattr(jobs, args.name)(spark, args.data)
+        df = query_jobs()[args.name](spark, args.data)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            print(*df.columns, sep="\t")
+            for row in df.toLocalIterator():  # a partition at a time
+                print(*row, sep="\t")
         return 0
     if args.command == "build-models":
         build.model_build(spark, args.data, args.out).show(truncate=False)

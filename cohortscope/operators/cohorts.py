@@ -6,7 +6,7 @@ events. Operators that only need per-mortgage flags or first dates therefore red
 row per consumer and calendar month *before* the join (see :func:`consumer_month_activity`); the
 map-side partial aggregate collapses a hot consumer to a few hundred rows before any shuffle.
 Operators that must return event rows join on (consumer, event month), which spreads a hot
-consumer over every month it was active, and salt any key that is still hot.
+consumer over every month it was active; adaptive execution splits a key that is still hot.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cohortscope import config
 from cohortscope.functions import month_start
-from cohortscope.operators.skew import DEFAULT_MIN_ROWS, skew_safe_join
 
 
 def links(applicants: DataFrame) -> DataFrame:
@@ -72,7 +71,6 @@ def attributed_events(
     applicants: DataFrame,
     cohorts: DataFrame,
     window: tuple[int, int] = config.DEFAULT_WINDOW,
-    hot_key_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """Credit each engagement event in full to every cohort mortgage of its consumer.
 
@@ -81,9 +79,8 @@ def attributed_events(
 
     The month window becomes part of the equi-join key: each cohort link is expanded to the
     calendar months it covers, so the join runs on (consumer_id, event_month) with no residual
-    range filter and a busy consumer's events spread over one key per month. A (consumer, month)
-    key that still holds ``hot_key_rows`` or more events is salted (see
-    :func:`cohortscope.operators.skew.skew_safe_join`).
+    range filter and a busy consumer's events spread over one key per month. Both sides are plain
+    shuffles, so adaptive execution can deal a hot key's events to several tasks.
     """
     engagement = events.filter(
         (F.col("event_category") == config.CATEGORY_ENGAGEMENT)
@@ -96,7 +93,7 @@ def attributed_events(
         cohort_only(cohorts).select("mortgage_id", "first_email_date", "cohort_month"), "mortgage_id"
     )
     expanded = _window_months(cohort_links, window)
-    joined = skew_safe_join(engagement, expanded, ["consumer_id", "event_month"], ["event_id"], hot_key_rows)
+    joined = engagement.join(expanded, ["consumer_id", "event_month"])
     return joined.select(
         "mortgage_id",
         "consumer_id",

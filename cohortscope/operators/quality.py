@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortscope import config
 from cohortscope.functions import pct, repair_alias
-from cohortscope.operators.skew import DEFAULT_MIN_ROWS, skew_safe_join
 
 
 def _count(df: DataFrame) -> Column:
@@ -181,14 +180,11 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
-def check_no_engagement_before_first_email(
-    events: DataFrame, applicants: DataFrame, cohorts: DataFrame, hot_key_rows: int = DEFAULT_MIN_ROWS
-) -> DataFrame:
+def check_no_engagement_before_first_email(events: DataFrame, applicants: DataFrame, cohorts: DataFrame) -> DataFrame:
     """(mortgage, event) pairs where a linked consumer engaged strictly before the first email.
 
     Repeated events and links collapse to one row per pair. The join key is the consumer alone
-    (any earlier date counts), so a consumer with ``hot_key_rows`` or more engagement events is
-    salted across tasks (see :func:`cohortscope.operators.skew.skew_safe_join`).
+    (any earlier date counts); adaptive execution deals a busy consumer's events to several tasks.
     """
     engagement = events.filter(
         (F.col("event_category") == config.CATEGORY_ENGAGEMENT)
@@ -202,7 +198,7 @@ def check_no_engagement_before_first_email(
         .groupBy("consumer_id", "mortgage_id")
         .agg(F.min("first_email_date").alias("first_email_date"))
     )
-    joined = skew_safe_join(engagement, cohort_links, ["consumer_id"], ["event_id"], hot_key_rows)
+    joined = engagement.join(cohort_links, "consumer_id")
     early = joined.filter(F.col("event_date") < F.col("first_email_date"))
     return early.groupBy("mortgage_id", "event_id").agg(
         F.min("event_date").alias("event_date"), F.min("first_email_date").alias("first_email_date")

@@ -102,15 +102,18 @@ def universe_waterfall(base: DataFrame, events: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_has_event", F.lit(True))
     )
-    flagged = base.join(active, "consumer_id", "left")
-    counts = flagged.agg(
+    # One row per consumer before the join: the many mortgages without one become a single row.
+    per_consumer = base.groupBy("consumer_id").agg(
         F.count(F.lit(1)).alias("c1"),
-        F.count_if(F.col("consumer_id").isNotNull()).alias("c2"),
-        F.count_if(F.col("_has_event")).alias("c3"),
         F.count_if(F.col("in_cohort") == 1).alias("c4"),
         F.count_if(F.col("had_intent") == 1).alias("c5"),
         F.count_if(F.col("is_switched") == 1).alias("c6"),
     )
+    known, seen = F.col("consumer_id").isNotNull(), F.col("_has_event")
+    sums = {"c1": F.col("c1"), "c2": F.when(known, F.col("c1")), "c3": F.when(seen, F.col("c1"))}
+    sums |= {c: F.col(c) for c in ("c4", "c5", "c6")}
+    flagged = per_consumer.join(active, "consumer_id", "left")
+    counts = flagged.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(c) for c, v in sums.items()])
     labels = [
         "All mortgages",
         "Has a consumer (in applicants)",
@@ -426,6 +429,28 @@ def timing_outcome_rates(timing: DataFrame) -> DataFrame:
     return wide.select(_rows(*rows).alias("r")).select("r.*")
 
 
+def first_engagement_month_outcomes(base: DataFrame) -> DataFrame:
+    """Intent and outcomes of cohort mortgages by the first month (1-3) in which they engaged, 0 for never.
+
+    Intent alone is no engagement. Every mortgage counts once; all four rows are always there.
+    """
+    month = F.lit(0)
+    for k in (3, 2, 1):
+        month = F.when(F.col(f"timing_m{k}") == 1, k).otherwise(month)
+    grouped = _cohort(base).select(month.alias("g"), "had_intent", "mortgage_state")
+    conditions = {
+        "total_mortgages": F.lit(True),
+        "total_intent": F.col("had_intent") == 1,
+        **{f"total_{s}": F.col("mortgage_state") == s for s in ("switched", "redeemed", "open")},
+    }
+    wide = grouped.agg(*[F.count_if((F.col("g") == k) & cond).alias(f"{c}_{k}") for k in range(4) for c, cond in conditions.items()])
+    rows = [F.struct(F.lit(k).alias("first_engaged_month"), *[F.col(f"{c}_{k}").alias(c) for c in conditions]) for k in range(4)]
+    rates = {"intent_rate": "total_intent", "switch_rate": "total_switched", "redemption_rate": "total_redeemed"}
+    return wide.select(_rows(*rows).alias("r")).select("r.*").withColumns(
+        {rate: pct(F.col(count), F.col("total_mortgages")) for rate, count in rates.items()}
+    )
+
+
 def client_headline_figures(
     waterfall: DataFrame,
     switch_rates: DataFrame,

@@ -1,45 +1,32 @@
 -- uses: adhoc_cohort
-WITH eng AS (
-    SELECT c.mortgage_id,
-           (year(e.event_created_date) - year(c.first_email_date)) * 12
-             + month(e.event_created_date) - month(c.first_email_date) + 1 AS mi,
-           replace(lower(e.event_alias), '-', '_') AS alias
-    FROM adhoc_cohort c
-    JOIN applicants a ON a.applicant_mortgage_id = c.mortgage_id
-    JOIN consumer_events e ON e.event_consumer_id = a.applicant_consumer_id
-    WHERE e.event_alias IS NOT NULL AND replace(lower(e.event_alias), '-', '_') <> 'email_sent'
-      AND e.event_created_date IS NOT NULL
+WITH reactions AS (
+    SELECT applicant_mortgage_id AS mortgage_id,
+           list(DISTINCT date_trunc('month', event_created_date)::DATE) AS active,
+           list(DISTINCT date_trunc('month', event_created_date)::DATE) FILTER (lower(event_alias) = 'intent') AS wanting
+    FROM consumer_events JOIN applicants ON applicant_consumer_id = event_consumer_id
+    WHERE lower(event_alias) NOT IN ('email_sent', 'email-sent')
+    GROUP BY ALL
 ),
-flags AS (
-    SELECT mortgage_id,
-           max(CASE WHEN mi = 1 THEN 1 ELSE 0 END) AS m1,
-           max(CASE WHEN mi = 2 THEN 1 ELSE 0 END) AS m2,
-           max(CASE WHEN mi = 3 THEN 1 ELSE 0 END) AS m3,
-           max(CASE WHEN alias = 'intent' THEN 1 ELSE 0 END) AS intent
-    FROM eng
-    WHERE mi BETWEEN 1 AND 3
-    GROUP BY mortgage_id
+per_group AS (
+    SELECT lender, cohort_month, count(*) AS n,
+           [count(*) FILTER (list_contains(active, cohort_month)),
+            count(*) FILTER (list_contains(active, (cohort_month + INTERVAL 1 MONTH)::DATE)),
+            count(*) FILTER (list_contains(active, (cohort_month + INTERVAL 2 MONTH)::DATE)),
+            count(*) FILTER (list_has_any(active, span)),
+            count(*) FILTER (list_has_any(wanting, span)),
+            count(*) FILTER (mortgage_state = 'open'),
+            count(*) FILTER (mortgage_state = 'switched'),
+            count(*) FILTER (mortgage_state = 'redeemed')] AS k
+    FROM (SELECT *, [(cohort_month + to_months(i))::DATE FOR i IN [0, 1, 2]] AS span
+          FROM adhoc_cohort LEFT JOIN reactions USING (mortgage_id))
+    GROUP BY lender, cohort_month
 ),
-mortgage_level AS (
-    SELECT c.mortgage_id, c.lender, c.cohort_month, c.mortgage_state,
-           coalesce(f.m1, 0) AS engaged_month_1, coalesce(f.m2, 0) AS engaged_month_2,
-           coalesce(f.m3, 0) AS engaged_month_3,
-           CASE WHEN f.mortgage_id IS NOT NULL THEN 1 ELSE 0 END AS engaged_m1_to_m3,
-           coalesce(f.intent, 0) AS had_intent
-    FROM adhoc_cohort c
-    LEFT JOIN flags f ON f.mortgage_id = c.mortgage_id
+rated AS (
+    SELECT *, [((2000 * x + n) // (2 * n))::DOUBLE / 10.0 FOR x IN k] AS pct FROM per_group
 )
-SELECT lender, cohort_month,
-       count(DISTINCT mortgage_id) AS total_mortgages,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(engaged_month_1)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS engagement_rate_m1,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(engaged_month_2)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS engagement_rate_m2,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(engaged_month_3)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS engagement_rate_m3,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(engaged_m1_to_m3)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS engagement_rate_m1_to_m3,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (sum(had_intent)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS intent_rate,
-       CAST(count(CASE WHEN mortgage_state = 'open' THEN 1 END) AS BIGINT) AS total_open,
-       CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT) AS total_switched,
-       CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT) AS total_redeemed,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count(CASE WHEN mortgage_state = 'switched' THEN 1 END) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS switch_rate,
-       CASE WHEN count(*) > 0 THEN CAST((2000 * (CAST(count(CASE WHEN mortgage_state = 'redeemed' THEN 1 END) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END AS redemption_rate
-FROM mortgage_level
-GROUP BY lender, cohort_month
+SELECT lender, cohort_month, n AS total_mortgages,
+       pct[1] AS engagement_rate_m1, pct[2] AS engagement_rate_m2, pct[3] AS engagement_rate_m3,
+       pct[4] AS engagement_rate_m1_to_m3, pct[5] AS intent_rate,
+       k[6] AS total_open, k[7] AS total_switched, k[8] AS total_redeemed,
+       pct[7] AS switch_rate, pct[8] AS redemption_rate
+FROM rated

@@ -25,7 +25,7 @@ from cohortscope.operators.engagement import engagement_funnel, engagement_spine
 from cohortscope.operators.marts import mart_cohort_engagement, mart_cohort_summary
 from cohortscope.operators.staging import STAGED_EVENTS_SCHEMA, stg_events
 from cohortscope.plans.models import Models
-from cohortscope.sources import RAW_SCHEMAS, load_seed_csv, publish_model, read_sources, read_table
+from cohortscope.sources import RAW_SCHEMAS, check_columns, load_seed_csv, publish_model, read_sources, read_table
 
 COUNT_SCHEMA = "{name} string, row_count bigint"
 
@@ -60,7 +60,7 @@ def seed_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataF
 
     ``fmt`` is 'parquet' (``<dir>/<name>.parquet``) or 'csv' (headered ``<dir>/<name>.csv``).
     Nothing is dropped or repaired. A value that does not fit its declared type fails the load:
-    Parquet columns of another physical type are rejected by the reader, and CSV is parsed in
+    Parquet columns that are missing or of another physical type are rejected, and CSV is parsed in
     FAILFAST mode while every column is read for the count.
     """
     counts = []
@@ -69,6 +69,7 @@ def seed_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataF
             df = load_seed_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
         else:
             df = read_table(spark, data_dir, name)
+            check_columns(spark, data_dir, name)
         publish_model(df, name)
         counts.append((name, _row_count(df)))
     return _counts(spark, "table_name", counts)

@@ -173,6 +173,11 @@ def timing_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sg.timing_outcome_rates(_models(spark, data_dir).engagement_timing_flags)
 
 
+def first_engagement_month_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent and outcomes by the first month in which a mortgage engaged, or never, without overlap."""
+    return _sg.first_engagement_month_outcomes(_models(spark, data_dir).signal_frame)
+
+
 # profiling
 
 

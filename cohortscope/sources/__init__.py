@@ -6,6 +6,7 @@ from cohortscope.sources.raw import (
     MORTGAGES_SCHEMA,
     RAW_SCHEMAS,
     Sources,
+    check_columns,
     load_seed_csv,
     read_sources,
     read_table,
@@ -18,6 +19,7 @@ __all__ = [
     "MORTGAGES_SCHEMA",
     "RAW_SCHEMAS",
     "Sources",
+    "check_columns",
     "load_seed_csv",
     "publish_model",
     "read_published",

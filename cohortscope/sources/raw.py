@@ -68,6 +68,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 
+def check_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail if the files of a Parquet source lack a declared column, which would read as nulls."""
+    found = spark.read.parquet(_table_path(data_dir, name)).columns
+    if missing := [c for c in RAW_SCHEMAS[name].names if c not in found]:
+        raise ValueError(f"{name} lacks the columns {missing}; it has {found}")
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """Read the three raw sources of a data folder. Nothing is evaluated yet."""
     return Sources(

@@ -146,7 +146,7 @@ def stream_first_email(
         .start()
     )
     run_until_caught_up(query)
-    return read_keyed_table(spark, table_dir, ["mortgage_id", "first_email_date", "cohort_month"])
+    return read_keyed_table(spark, table_dir, "mortgage_id long, first_email_date date, cohort_month date")
 
 
 def stream_monthly_event_volume(
@@ -184,4 +184,4 @@ def stream_monthly_event_volume(
         .start()
     )
     run_until_caught_up(query)
-    return read_keyed_table(spark, table_dir, ["event_month", "event_alias", "event_count"])
+    return read_keyed_table(spark, table_dir, "event_month date, event_alias string, event_count long")

@@ -11,6 +11,9 @@ For each micro-batch the job merges the batch's reductions into the state, finds
 whose detail row can have changed (those emailed in the batch, and those linked to a consumer
 active in the batch), recomputes just their rows from the state, and merges them into the detail
 table by mortgage id. Every merge is idempotent, so a replayed batch changes nothing further.
+
+Each start of the job first refreshes the mortgages whose own row or applicant links differ from those
+used last time, so a new link or a changed state shows even if no event follows.
 """
 
 from __future__ import annotations
@@ -23,34 +26,9 @@ from cohortscope.operators import cohorts as C
 from cohortscope.operators.engagement import mart_mortgage_detail
 from cohortscope.operators.facts import mortgage_facts
 from cohortscope.operators.staging import stg_applicants, stg_events, stg_mortgages
-from cohortscope.sources import Sources
+from cohortscope.sources import RAW_SCHEMAS, Sources
 from cohortscope.streaming.events import read_event_stream, run_until_caught_up
-from cohortscope.streaming.tables import BUCKET_COL, bucket_ids, merge_keyed, read_buckets, read_keyed
-
-DETAIL_COLUMNS = (
-    "mortgage_id",
-    "lender",
-    "cohort_month",
-    "mortgage_state",
-    "expiry_date",
-    "closed_date",
-    "first_email_date",
-    "engaged_month_1",
-    "engaged_month_2",
-    "engaged_month_3",
-    "engaged_m1_to_m3",
-    "had_intent",
-    "reached_email_clicked",
-    "reached_logged_in",
-    "reached_subtopic_read",
-    "reached_start_review",
-    "reached_intent",
-    "funnel_stage_label",
-    "funnel_stage_reached",
-    "days_to_intent",
-    "days_to_close",
-    "intent_before_close",
-)
+from cohortscope.streaming.tables import BUCKET_COL, bucket_ids, merge_keyed, read_keyed, read_keyed_table
 
 DETAIL_SCHEMA = (
     "mortgage_id bigint, lender string, cohort_month date, mortgage_state string, expiry_date date, "
@@ -68,6 +46,45 @@ ACTIVITY_COMBINE = {
 }
 
 
+def refresh_details(
+    affected: DataFrame, mortgages: DataFrame, applicants: DataFrame, state_dir: str, detail_dir: str, buckets: int
+) -> None:
+    """Recompute the detail rows of the mortgages in ``affected`` from the state tables."""
+    spark = affected.sparkSession
+    affected_links = applicants.join(affected, "mortgage_id", "left_semi")
+    first_state = read_keyed(spark, f"{state_dir}/first_email", bucket_ids(affected, ["mortgage_id"], buckets))
+    activity_state = read_keyed(
+        spark, f"{state_dir}/activity", bucket_ids(C.links(affected_links).select("consumer_id"), ["consumer_id"], buckets)
+    )
+    if activity_state is None:
+        # no event of their consumers yet: every affected cohort mortgage gets zero flags
+        no_events = stg_events(spark.createDataFrame([], RAW_SCHEMAS["consumer_events"]))
+        activity_state = C.consumer_month_activity(no_events).withColumn(BUCKET_COL, F.lit(0))
+    if first_state is not None:
+        first_emails = first_state.select(
+            "mortgage_id", "first_email_date", F.trunc("first_email_date", "month").alias("cohort_month")
+        )
+        cohort = C.cohort_only(
+            C.mortgage_cohorts(mortgages.join(affected, "mortgage_id", "left_semi"), first_emails)
+        )
+        rows = mart_mortgage_detail(mortgage_facts(cohort, affected_links, activity_state.drop(BUCKET_COL)))
+        merge_keyed(rows, detail_dir, ["mortgage_id"], buckets=buckets)
+
+
+def refresh_changed_sources(
+    mortgages: DataFrame, applicants: DataFrame, state_dir: str, detail_dir: str, buckets: int
+) -> None:
+    """Refresh mortgages whose row or links changed since the last call, and remember the present ones."""
+    linked = C.links(applicants).groupBy("mortgage_id").agg(F.sum(F.xxhash64("consumer_id").cast("decimal(38,0)")).alias("links"))
+    known = mortgages.join(linked, "mortgage_id", "left").select(
+        "mortgage_id", F.xxhash64("links", *[c for c in mortgages.columns if c != "mortgage_id"]).alias("seen")
+    )
+    before = read_keyed_table(mortgages.sparkSession, f"{state_dir}/sources", "mortgage_id long, seen long")
+    changed = known.join(before, ["mortgage_id", "seen"], "left_anti").checkpoint()
+    refresh_details(changed.select("mortgage_id"), mortgages, applicants, state_dir, detail_dir, buckets)
+    merge_keyed(changed, f"{state_dir}/sources", ["mortgage_id"], buckets=buckets)
+
+
 def apply_event_batch(
     batch: DataFrame,
     mortgages: DataFrame,
@@ -106,23 +123,7 @@ def apply_event_batch(
         .distinct()
         .checkpoint()
     )
-    affected_links = applicants.join(affected, "mortgage_id", "left_semi")
-    first_state = read_buckets(spark, fe_path, bucket_ids(affected, ["mortgage_id"], buckets))
-    activity_state = read_buckets(
-        spark, act_path, bucket_ids(C.links(affected_links).select("consumer_id"), ["consumer_id"], buckets)
-    )
-    if activity_state is None:
-        # no event with a consumer yet: every affected cohort mortgage gets zero flags
-        activity_state = spark.createDataFrame([], batch_activity.schema).withColumn(BUCKET_COL, F.lit(0))
-    if first_state is not None:
-        first_emails = first_state.select(
-            "mortgage_id", "first_email_date", F.trunc("first_email_date", "month").alias("cohort_month")
-        )
-        cohort = C.cohort_only(
-            C.mortgage_cohorts(mortgages.join(affected, "mortgage_id", "left_semi"), first_emails)
-        )
-        rows = mart_mortgage_detail(mortgage_facts(cohort, affected_links, activity_state.drop(BUCKET_COL)))
-        merge_keyed(rows, detail_dir, ["mortgage_id"], buckets=buckets)
+    refresh_details(affected, mortgages, applicants, state_dir, detail_dir, buckets)
     batch_first.unpersist()
     batch_activity.unpersist()
 
@@ -144,6 +145,8 @@ def incremental_mortgage_detail(
     applicants = stg_applicants(sources.applicants)
     state_dir, detail_dir = f"{work_dir}/state", f"{work_dir}/detail"
 
+    refresh_changed_sources(mortgages, applicants, state_dir, detail_dir, buckets)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_event_batch(batch, mortgages, applicants, state_dir, detail_dir, buckets)
 
@@ -155,7 +158,4 @@ def incremental_mortgage_detail(
         .start()
     )
     run_until_caught_up(query)
-    detail = read_keyed(spark, detail_dir)
-    if detail is None:
-        return spark.createDataFrame([], DETAIL_SCHEMA)
-    return detail.select(*DETAIL_COLUMNS)
+    return read_keyed_table(spark, detail_dir, DETAIL_SCHEMA)

@@ -1,11 +1,10 @@
 """Keyed tables updated in place by streaming micro-batches.
 
-A keyed table is a Parquet folder partitioned by a hash bucket of its key. Merging a batch reads
-and rewrites only the buckets the batch touches (a partition filter prunes the rest): the touched
-buckets' current rows, minus the keys being replaced (or combined with the new rows), are
-checkpointed to the shared checkpoint folder and then written over those buckets with dynamic
-partition overwrite. The checkpoint makes the new
-contents independent of the files being replaced.
+A keyed table is split by a hash bucket of its key. Merging a batch reads only the buckets it
+touches, writes their new rows to a folder of their own (``data/version=N``), and then appends one small
+file to ``buckets`` that makes version N the current one of these buckets. Files in use are never
+overwritten: a job that stops before that last step leaves the table as it was, and readers see
+either the old or the new buckets. Replaced versions stay until the table's owner removes them.
 
 Merges are idempotent: replaying a batch after a failure yields the same table, because a
 replaced key takes the same new row and a combined key (min or max) absorbs the same values
@@ -25,20 +24,27 @@ from cohortscope.session import shared_dir
 BUCKET_COL = "key_bucket"
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a keyed table, or None before its first write."""
+def current_versions(spark: SparkSession, path: str) -> dict[int, int]:
+    """The current version of each bucket that has rows; at most one entry per bucket."""
     try:
-        return spark.read.parquet(path)
+        merges = spark.read.schema(f"{BUCKET_COL} int, version long").parquet(f"{path}/buckets")
     except AnalysisException:
-        return None
+        return {}
+    return {r[0]: r[1] for r in merges.groupBy(BUCKET_COL).agg(F.max("version")).collect()}
 
 
-def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a keyed table's columns (without the bucket column)."""
+def read_keyed(spark: SparkSession, path: str, ids: Sequence[int] | None = None) -> DataFrame | None:
+    """The current rows of a keyed table or of its buckets ``ids``; None if there are none."""
+    versions = current_versions(spark, path)
+    folders = [f"{path}/data/version={v}/{BUCKET_COL}={b}" for b, v in sorted(versions.items()) if ids is None or b in ids]
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("version") if folders else None
+
+
+def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a keyed table's columns (without the bucket column); empty before its first row."""
     df = read_keyed(spark, path)
-    if df is None:
-        raise FileNotFoundError(path)
-    return df.select(*columns)
+    empty = spark.createDataFrame([], schema)
+    return empty if df is None else df.select(*empty.columns)
 
 
 def bucket_of(columns: Sequence[str], buckets: int) -> Column:
@@ -51,14 +57,6 @@ def bucket_ids(df: DataFrame, columns: Sequence[str], buckets: int) -> list[int]
     return sorted(r[0] for r in df.select(bucket_of(columns, buckets).alias("b")).distinct().collect())
 
 
-def read_buckets(spark: SparkSession, path: str, ids: Sequence[int]) -> DataFrame | None:
-    """Rows of the given buckets only; the filter on the partition column prunes the others."""
-    current = read_keyed(spark, path)
-    if current is None:
-        return None
-    return current.filter(F.col(BUCKET_COL).isin(list(ids)))
-
-
 def merge_keyed(
     updates: DataFrame,
     path: str,
@@ -84,7 +82,7 @@ def merge_keyed(
     touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
     if not touched:
         return
-    current = read_buckets(spark, path, touched)
+    current = read_keyed(spark, path, touched)
     if current is not None:
         in_touched = current.select(*keyed.columns)
         if combine:
@@ -99,10 +97,9 @@ def merge_keyed(
     if combine:
         aggs = [getattr(F, how)(c).alias(c) for c, how in combine.items()]
         merged = merged.groupBy(*keys, BUCKET_COL).agg(*aggs).select(*keyed.columns)
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
+    version = max(current_versions(spark, path).values(), default=0) + 1
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET_COL).parquet(
+        f"{path}/data/version={version}"
     )
+    switched = spark.createDataFrame([(b, version) for b in touched], f"{BUCKET_COL} int, version long")
+    switched.coalesce(1).write.mode("append").parquet(f"{path}/buckets")

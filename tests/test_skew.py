@@ -1,45 +1,28 @@
-"""Salting hot keys returns exactly the rows of a plain join."""
+"""A busy consumer's events are dealt to several tasks by adaptive execution."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from cohortscope.operators import quality as Q
-from cohortscope.operators.cohorts import attributed_events
-from cohortscope.operators.skew import skew_safe_join
+from cohortscope.operators.quality import check_no_engagement_before_first_email
 from cohortscope.plans.models import Models
 
 
-def _rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
-
-
-def test_salted_join_equals_plain_join(spark):
-    # one key holds most rows; keys include nulls and repeats (made-up rows)
-    big = spark.range(0, 5000).select(
-        F.when(F.col("id") % 10 < 8, F.lit(7)).when(F.col("id") % 10 == 8, F.lit(None)).otherwise(F.col("id") % 13).alias("k"),
-        F.col("id").alias("row_id"),
-    )
-    small = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "d"), (12, "e")], "k long, tag string")
-    salted = skew_safe_join(big, small, ["k"], ["row_id"], min_rows=100, max_salts=16)
-    assert _rows(salted.select("k", "row_id", "tag")) == _rows(big.join(small, ["k"]).select("k", "row_id", "tag"))
-
-
-def test_hot_consumer_paths_match(spark, sf001):
-    m = Models.from_dir(spark, sf001)
-    plain = attributed_events(m.stg_events, m.stg_applicants, m.mortgage_cohorts)
-    salted = attributed_events(m.stg_events, m.stg_applicants, m.mortgage_cohorts, hot_key_rows=50)
-    assert _rows(plain) == _rows(salted)
-    early_plain = Q.check_no_engagement_before_first_email(m.stg_events, m.stg_applicants, m.mortgage_cohorts)
-    early_salted = Q.check_no_engagement_before_first_email(
-        m.stg_events, m.stg_applicants, m.mortgage_cohorts, hot_key_rows=200
-    )
-    assert _rows(early_plain) == _rows(early_salted)
-
-
-def test_uniform_salting_when_hot_keys_are_too_many(spark):
-    # made-up rows: many keys cross the threshold, more than may be broadcast
-    big = spark.range(0, 3000).select((F.col("id") % 5).alias("k"), F.col("id").alias("row_id"))
-    small = spark.createDataFrame([(k, f"t{k}") for k in range(4)] + [(1, "again")], "k long, tag string")
-    salted = skew_safe_join(big, small, ["k"], ["row_id"], min_rows=10, max_hot_keys=2)
-    assert _rows(salted.select("k", "row_id", "tag")) == _rows(big.join(small, ["k"]).select("k", "row_id", "tag"))
+def test_hot_consumer_partition_is_split(spark, sf001):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    models = Models.from_dir(spark, sf001)
+    events = models.stg_events.repartition(8)  # a partition is split between the tasks that wrote it
+    expected = check_no_engagement_before_first_email(events, models.stg_applicants, models.mortgage_cohorts).count()
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = check_no_engagement_before_first_email(events, models.stg_applicants, models.mortgage_cohorts)
+        assert len(joined.collect()) == expected
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

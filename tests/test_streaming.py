@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cohortscope.operators.cohorts import first_email
 from cohortscope.operators.profiling import monthly_event_volume
 from cohortscope.operators.staging import stg_events
@@ -14,6 +16,7 @@ from cohortscope.plans.models import Models
 from cohortscope.sources import EVENTS_SCHEMA, Sources
 from cohortscope.streaming import events as streams
 from cohortscope.streaming.incremental import incremental_mortgage_detail
+from cohortscope.streaming.tables import merge_keyed, read_keyed_table
 from tests.fixtures import EVENTS, edge_sources
 
 # an email for mortgage 1 dated before its current first email, arriving last
@@ -116,3 +119,31 @@ def test_incremental_detail_resumes(spark, tmp_path):
     out = incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
     full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)))
     assert _rows(out) == _rows(full.mart_mortgage_detail.select(*out.columns))
+
+
+def test_incremental_detail_follows_new_links_and_states(spark, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    base, events = edge_sources(spark), spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)
+    _land(spark, landing, _batches())
+    incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
+    # made up for the test: every mortgage closes and every consumer joins mortgage 1, without a new event
+    closed = base.mortgages.withColumn("mortgage_state", F.lit("redeemed"))
+    joint = base.applicants.withColumns({"applicant_id": F.col("applicant_id") + 1000, "applicant_mortgage_id": F.lit(1).cast("long")})
+    later = Sources(closed, base.applicants.union(joint), events)
+    out = incremental_mortgage_detail(spark, later, str(landing), work, buckets=4)
+    assert _rows(out) == _rows(Models(later).mart_mortgage_detail.select(*out.columns))
+
+
+def test_interrupted_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    merge_keyed(spark.createDataFrame([(1, 10), (2, 20)], "k long, v long"), path, ["k"], buckets=2)
+    # made up for the test: a stop after some new rows were written and before they became current
+    half = spark.createDataFrame([(1, 99, b) for b in (0, 1)], "k long, v long, key_bucket int")
+    half.write.partitionBy("key_bucket").parquet(f"{path}/data/version=2")
+    assert sorted(map(tuple, read_keyed_table(spark, path, "k long, v long").collect())) == [(1, 10), (2, 20)]
+    merge_keyed(spark.createDataFrame([(1, 11)], "k long, v long"), path, ["k"], buckets=2)
+    assert sorted(map(tuple, read_keyed_table(spark, path, "k long, v long").collect())) == [(1, 11), (2, 20)]
+
+
+def test_keyed_table_without_rows_is_empty(spark, tmp_path):
+    assert read_keyed_table(spark, str(tmp_path / "none"), "k long").collect() == []
