@@ -16,6 +16,8 @@ MAX_EPOCHS = 4
 SEED = 17
 #: Documents in one slice of a leaf's shuffled order; only the slice where the budget ends is sorted.
 SLICE_DOCS = 4096
+#: Ways to deal the documents of one leaf when they meet the leaf's budget, as one leaf can hold a third of them.
+LANES = 64
 
 
 def _weight(column: str, weights: dict[str, float]) -> Column:
@@ -91,14 +93,16 @@ def mix(
 
     # place in the seeded order, from 0 to 1, and the slice of the leaf that it falls into
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "doc_id"), 11) / F.lit(float(2**53))
-    placed = rows.join(plan, names).withColumn("place", place)
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int"))
+    placed = dealt.join(plan.withColumn("lane", lanes), [*names, "lane"]).withColumn("place", place)
     placed = placed.withColumn("slice", F.floor(F.col("place") * F.ceil(F.col("n_docs") / SLICE_DOCS)))
     order = Window.partitionBy(*names).orderBy("slice")
     slices = placed.groupBy(*names, "slice", "rest").agg(F.sum("n_tokens").alias("n"))
     slices = slices.withColumn("before", F.sum("n").over(order) - F.col("n"))
     edge = kept(slices.where("before <= rest AND before + n > rest").select(*names, F.col("slice").alias("edge"), "before"))
 
-    cut = placed.join(edge, names, "left")
+    cut = placed.join(edge.withColumn("lane", lanes), [*names, "lane"], "left")
     outside = cut.where("edge IS NULL OR slice <> edge").withColumn("last", F.expr("edge IS NULL AND rest > 0 OR slice < edge"))
     within = Window.partitionBy(*names).orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     inside = cut.where("slice = edge").withColumn("last", F.col("before") + F.sum("n_tokens").over(within) <= F.col("rest"))
