@@ -78,7 +78,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a subword lattice learned from six sevenths of them."""
     docs, held_out = table(spark, data_dir, "documents"), _remainder(7) == 2
-    scores = lattice.score_texts(docs, ~held_out, tokens.tokenizer_path("piece_bpe_32k.model"))
+    scores = lattice.score_texts(docs, ~held_out, tokens.tokenizer_path("piece_bpe_32k.model"), group=F.col("lang"))
     return scores.withColumn("held_out", held_out)
 
 

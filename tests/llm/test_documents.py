@@ -164,6 +164,21 @@ def test_scores_follow_word_counts(docs, texts):
         assert np.isclose(found[i].base_score, base) and -np.inf < found[i].score < 0
 
 
+def test_own_word_shares_of_a_group_help_texts_like_it(spark):
+    # made up for the test: two languages without a common word, and held-out texts that do not tell theirs
+    rng = random.Random(7)
+    words = {"a": [f"ka{i}" for i in range(50)], "b": [f"lo{i}" for i in range(50)]}
+    rows = [(i, " ".join(rng.choices(words["ab"[i % 2]], k=20)), "ab"[i % 2] if i >= 20 else None) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def held_out(**group):
+        found = lattice.score_texts(docs, F.col("doc_id") >= 20, tokens.tokenizer_path("piece_bpe_32k.model"), **group)
+        return {r.doc_id: r.score for r in found.where("doc_id < 20").collect()}
+
+    alike, apart = held_out(), held_out(group=F.col("lang"))
+    assert all(apart[i] > alike[i] + 3 for i in range(20))
+
+
 def test_toxicity_finds_documents_and_their_sentences(spark):
     # made up for the test: "grubbel" stands for an insult
     rng = random.Random(3)
