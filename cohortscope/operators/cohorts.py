@@ -58,7 +58,7 @@ def cohort_only(cohorts: DataFrame) -> DataFrame:
     return cohorts.filter(F.col("first_email_date").isNotNull())
 
 
-def _window_months(cohort_links: DataFrame, window: tuple[int, int]) -> DataFrame:
+def window_months(cohort_links: DataFrame, window: tuple[int, int]) -> DataFrame:
     """One row per link and month index in the window, with that calendar month's first day."""
     lo, hi = window
     return cohort_links.withColumn("months_since_start", F.explode(F.sequence(F.lit(lo), F.lit(hi)))).withColumn(
@@ -92,7 +92,7 @@ def attributed_events(
     cohort_links = links(applicants).join(
         cohort_only(cohorts).select("mortgage_id", "first_email_date", "cohort_month"), "mortgage_id"
     )
-    expanded = _window_months(cohort_links, window)
+    expanded = window_months(cohort_links, window)
     joined = engagement.join(expanded, ["consumer_id", "event_month"])
     return joined.select(
         "mortgage_id",

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.functions import repair_alias as _repair
+from cohortscope.operators import attribution as _at
+from cohortscope.operators import outreach as _or
 from cohortscope.operators import profiling as _pf
 from cohortscope.operators import quality as _q
 from cohortscope.operators import regression as _reg
@@ -15,6 +17,7 @@ from cohortscope.operators import signals as _sg
 from cohortscope.plans import build as _build
 from cohortscope.plans.models import Models
 from cohortscope.session import shared_dir
+from cohortscope.sources import read_state_changes as _read_state_changes
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -178,6 +181,37 @@ def first_engagement_month_outcomes(spark: SparkSession, data_dir: str) -> DataF
     return _sg.first_engagement_month_outcomes(_models(spark, data_dir).signal_frame)
 
 
+# outreach
+
+
+def email_reach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parts of the book the emails miss, by lender, product type and applicant on file."""
+    m = _models(spark, data_dir)
+    return _or.email_reach_profile(m.mortgage_cohorts, m.stg_applicants)
+
+
+def expiry_timing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent and outcomes by months from the first email to the end of the deal."""
+    return _or.expiry_timing_outcomes(_models(spark, data_dir).signal_base)
+
+
+def lender_cohort_switch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome shares of each lender's cohorts at every month end."""
+    return _or.lender_cohort_switch_trend(_models(spark, data_dir).mortgage_cohorts, _read_state_changes(spark, data_dir))
+
+
+def last_email_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each engagement event with the one mortgage its consumer was last emailed about."""
+    m = _models(spark, data_dir)
+    return _at.last_email_attribution(m.sources.events, m.stg_applicants, m.stg_mortgages)
+
+
+def skewed_consumer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, linked mortgages and attributed rows of each consumer."""
+    m = _models(spark, data_dir)
+    return _at.skewed_consumer_report(m.stg_events, m.stg_applicants, m.mortgage_cohorts)
+
+
 # profiling
 
 

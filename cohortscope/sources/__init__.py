@@ -5,10 +5,12 @@ from cohortscope.sources.raw import (
     EVENTS_SCHEMA,
     MORTGAGES_SCHEMA,
     RAW_SCHEMAS,
+    STATE_CHANGES_SCHEMA,
     Sources,
     check_columns,
     load_seed_csv,
     read_sources,
+    read_state_changes,
     read_table,
 )
 from cohortscope.sources.publish import publish_model, read_published
@@ -18,11 +20,13 @@ __all__ = [
     "EVENTS_SCHEMA",
     "MORTGAGES_SCHEMA",
     "RAW_SCHEMAS",
+    "STATE_CHANGES_SCHEMA",
     "Sources",
     "check_columns",
     "load_seed_csv",
     "publish_model",
     "read_published",
     "read_sources",
+    "read_state_changes",
     "read_table",
 ]

@@ -50,6 +50,17 @@ RAW_SCHEMAS = {
 }
 
 
+# The log of mortgages' changes of state is optional: only the outcome trend reads it.
+STATE_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), True),
+        T.StructField("changed_mortgage_id", T.LongType(), True),
+        T.StructField("new_state", T.StringType(), True),
+        T.StructField("changed_date", T.DateType(), True),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The three raw tables, as read."""
@@ -68,6 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 
+def read_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the log of mortgages' changes of state from ``<data_dir>/mortgage_state_changes.parquet``."""
+    return spark.read.schema(STATE_CHANGES_SCHEMA).parquet(_table_path(data_dir, "mortgage_state_changes"))
+
+
 def check_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the files of a Parquet source lack a declared column, which would read as nulls."""
     found = spark.read.parquet(_table_path(data_dir, name)).columns

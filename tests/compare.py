@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("mortgages", "applicants", "consumer_events")
+RAW_TABLES = ("mortgages", "applicants", "consumer_events", "mortgage_state_changes")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
