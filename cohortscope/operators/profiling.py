@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortscope import config
 from cohortscope.functions import month_start, pct, repair_alias
 from cohortscope.operators.ranking import global_rank
+from cohortscope.session import shared_dir
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -71,38 +72,45 @@ def expiry_year_by_state(mortgages: DataFrame) -> DataFrame:
     )
 
 
-def _repaired(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_alias", repair_alias(F.col("event_alias")))
+def alias_counts(events: DataFrame) -> DataFrame:
+    """Events by raw alias, month and whether they lack a mortgage id: ``event_alias``, ``event_month``, ``no_mortgage``, ``n``.
 
+    All profiles of the event log by alias follow from this small table. It is written once, so any
+    number of them reads the log a single time.
+    """
+    shared_dir(events.sparkSession)  # makes sure a checkpoint folder is set
+    month, no_mortgage = month_start(F.col("event_created_date")), F.col("event_mortgage_id").isNull()
+    grouped = events.groupBy("event_alias", month.alias("event_month"), no_mortgage.alias("no_mortgage"))
+    return grouped.agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
-def event_volume(events: DataFrame) -> DataFrame:
-    """Rows per repaired alias; funnel stages get sort order 1-6, other aliases 7, 8, ... by code point."""
-    counts = (
-        _repaired(events)
-        .filter(F.col("event_alias").isNotNull())
-        .groupBy("event_alias")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-    )
+
+def _repaired(counts: DataFrame) -> DataFrame:
+    """Counts of events that have an alias, hyphens repaired."""
+    return counts.filter(F.col("event_alias").isNotNull()).withColumn("event_alias", repair_alias(F.col("event_alias")))
+
+
+def event_volume(counts: DataFrame) -> DataFrame:
+    """Events per repaired alias from :func:`alias_counts`; funnel stages get sort order 1-6, others 7, 8, ... by code point."""
+    volume = _repaired(counts).groupBy("event_alias").agg(F.sum("n").alias("event_count"))
     stage_pos = F.array_position(F.array(*[F.lit(s) for s in config.STAGES]), F.col("event_alias"))
-    funnel = counts.filter(stage_pos > 0).select("event_alias", "event_count", stage_pos.cast("int").alias("sort_order"))
-    others = global_rank(counts.filter(stage_pos == 0), "event_alias", "_rank").select(
+    funnel = volume.filter(stage_pos > 0).select("event_alias", "event_count", stage_pos.cast("int").alias("sort_order"))
+    others = global_rank(volume.filter(stage_pos == 0), "event_alias", "_rank").select(
         "event_alias", "event_count", (F.col("_rank") + len(config.STAGES)).cast("int").alias("sort_order")
     )
     return funnel.unionByName(others)
 
 
-def monthly_event_volume(events: DataFrame) -> DataFrame:
-    """Zero-filled counts for every observed (month, repaired alias) pair; empty months are not added.
+def monthly_event_volume(counts: DataFrame) -> DataFrame:
+    """Zero-filled :func:`alias_counts` for every observed (month, repaired alias) pair; empty months are not added.
 
     The month list is a scalar subquery (bounded by the calendar span of the log); each alias is
     expanded over it and left-joined to the observed counts on (alias, month).
     """
-    rows = _repaired(events).filter(F.col("event_created_date").isNotNull() & F.col("event_alias").isNotNull())
-    rows = rows.select(month_start(F.col("event_created_date")).alias("event_month"), "event_alias")
-    counts = rows.groupBy("event_month", "event_alias").agg(F.count(F.lit(1)).alias("event_count"))
-    months = counts.select(F.array_sort(F.collect_set("event_month"))).scalar()
-    grid = counts.select("event_alias").distinct().select("event_alias", F.explode(months).alias("event_month"))
-    return grid.join(counts, ["event_month", "event_alias"], "left").select(
+    dated = _repaired(counts).filter(F.col("event_month").isNotNull())
+    volume = dated.groupBy("event_month", "event_alias").agg(F.sum("n").alias("event_count"))
+    months = volume.select(F.array_sort(F.collect_set("event_month"))).scalar()
+    grid = volume.select("event_alias").distinct().select("event_alias", F.explode(months).alias("event_month"))
+    return grid.join(volume, ["event_month", "event_alias"], "left").select(
         "event_month", "event_alias", F.coalesce(F.col("event_count"), F.lit(0)).cast("long").alias("event_count")
     )
 
@@ -149,16 +157,11 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out.filter(F.col("null_count") > 0)
 
 
-def null_rate_by_event_type(events: DataFrame) -> DataFrame:
-    """Per repaired alias: events without a mortgage id, total and percent."""
+def null_rate_by_event_type(counts: DataFrame) -> DataFrame:
+    """Per repaired alias of :func:`alias_counts`: events without a mortgage id, total and percent."""
     return (
-        _repaired(events)
-        .filter(F.col("event_alias").isNotNull())
+        _repaired(counts)
         .groupBy("event_alias")
-        .agg(
-            F.count_if(F.col("event_mortgage_id").isNull()).alias("null_count"),
-            F.count(F.lit(1)).alias("total"),
-        )
+        .agg(F.sum(F.when(F.col("no_mortgage"), F.col("n")).otherwise(0)).alias("null_count"), F.sum("n").alias("total"))
         .withColumn("pct_null", pct(F.col("null_count"), F.col("total")))
     )
-

@@ -47,19 +47,27 @@ def dq_open_with_closed_date(mortgages: DataFrame) -> DataFrame:
     )
 
 
-def dq_engagement_no_mortgage(events: DataFrame) -> DataFrame:
-    """Events of the five engagement aliases (hyphen-repaired, exact case) that carry no mortgage id."""
+def _events(counts: DataFrame) -> Column:
+    """All events behind rows of alias counts, as a scalar subquery."""
+    return counts.select(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
+
+
+def dq_engagement_no_mortgage(counts: DataFrame) -> DataFrame:
+    """Events of the five engagement aliases (hyphen-repaired, exact case) that carry no mortgage id.
+
+    ``counts`` comes from :func:`cohortscope.operators.profiling.alias_counts`.
+    """
     alias = repair_alias(F.col("event_alias"))
-    hits = events.filter(alias.isin(*config.ENGAGEMENT_ALIASES) & F.col("event_mortgage_id").isNull())
-    total = _count(hits)
+    hits = counts.filter(alias.isin(*config.ENGAGEMENT_ALIASES) & F.col("no_mortgage"))
+    total = _events(hits)
     return (
         hits.groupBy(alias.alias("event_alias"))
-        .agg(F.count(F.lit(1)).alias("alias_count"))
+        .agg(F.sum("n").alias("alias_count"))
         .select(
             "event_alias",
             "alias_count",
             total.alias("total_count"),
-            pct(total, _count(events)).alias("pct_of_events"),
+            pct(total, _events(counts)).alias("pct_of_events"),
         )
     )
 
@@ -84,14 +92,16 @@ def dq_closed_before_expiry(mortgages: DataFrame) -> DataFrame:
     )
 
 
-def dq_alias_format(events: DataFrame) -> DataFrame:
-    """Raw aliases containing an ASCII hyphen, with their counts and total (case-sensitive)."""
-    hits = events.filter(F.col("event_alias").contains("-"))
-    total = _count(hits)
+def dq_alias_format(counts: DataFrame) -> DataFrame:
+    """Raw aliases containing an ASCII hyphen, with their counts and total (case-sensitive).
+
+    ``counts`` comes from :func:`cohortscope.operators.profiling.alias_counts`.
+    """
+    hits = counts.filter(F.col("event_alias").contains("-"))
     return (
         hits.groupBy("event_alias")
-        .agg(F.count(F.lit(1)).alias("alias_count"))
-        .select("event_alias", "alias_count", total.alias("total_hyphenated"))
+        .agg(F.sum("n").alias("alias_count"))
+        .select("event_alias", "alias_count", _events(hits).alias("total_hyphenated"))
     )
 
 

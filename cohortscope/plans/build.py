@@ -98,13 +98,9 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
         m.__dict__[name] = df
     m.__dict__["mortgage_cohorts"] = publish("int_mortgage_cohorts", m.mortgage_cohorts)
     facts = m.cohort_facts.checkpoint()
-    per_mortgage = {
-        "int_engagement_spine": engagement_spine(facts),
-        "int_engagement_funnel": engagement_funnel(facts),
-        "mart_mortgage_detail": mart_mortgage_detail(facts),
-    }
+    per_mortgage = {"int_engagement_spine": engagement_spine(facts), "int_engagement_funnel": engagement_funnel(facts)}
     _concurrently({name: (lambda n=name, df=df: publish(n, df)) for name, df in per_mortgage.items()})
-    detail = published["mart_mortgage_detail"]
+    detail = publish("mart_mortgage_detail", mart_mortgage_detail(facts))
     marts = {"mart_cohort_engagement": mart_cohort_engagement(detail), "mart_cohort_summary": mart_cohort_summary(detail)}
     _concurrently({name: (lambda n=name, df=df: publish(n, df)) for name, df in marts.items()})
     return published
@@ -205,22 +201,23 @@ def signal_notebook(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         return _concurrently({name: (lambda n=name, build=build: write(n, build())) for name, build in tables.items()})
 
     raw = {"mortgages": s.mortgages, "applicants": s.applicants, "consumer_events": s.events}
+    by_alias = P.alias_counts(s.events)
     first = write_all(
         {
             "signal_frame": lambda: m.signal_frame,
             "table_profile": lambda: P.table_profile(raw),
             "portfolio_counts": lambda: P.portfolio_counts(s.mortgages),
             "expiry_year_by_state": lambda: P.expiry_year_by_state(s.mortgages),
-            "event_volume": lambda: P.event_volume(s.events),
-            "monthly_event_volume": lambda: P.monthly_event_volume(s.events),
+            "event_volume": lambda: P.event_volume(by_alias),
+            "monthly_event_volume": lambda: P.monthly_event_volume(by_alias),
             "bridge_cardinality": lambda: P.bridge_cardinality(s.applicants),
             "null_profile": lambda: P.null_profile(raw),
-            "null_rate_by_event_type": lambda: P.null_rate_by_event_type(s.events),
+            "null_rate_by_event_type": lambda: P.null_rate_by_event_type(by_alias),
             "dq_open_with_closed_date": lambda: Q.dq_open_with_closed_date(s.mortgages),
-            "dq_engagement_no_mortgage": lambda: Q.dq_engagement_no_mortgage(s.events),
+            "dq_engagement_no_mortgage": lambda: Q.dq_engagement_no_mortgage(by_alias),
             "dq_mortgages_without_consumer": lambda: Q.dq_mortgages_without_consumer(s.mortgages, s.applicants),
             "dq_closed_before_expiry": lambda: Q.dq_closed_before_expiry(s.mortgages),
-            "dq_alias_format": lambda: Q.dq_alias_format(s.events),
+            "dq_alias_format": lambda: Q.dq_alias_format(by_alias),
             "dq_multi_mortgage_consumers": lambda: Q.dq_multi_mortgage_consumers(s.applicants),
             "dq_orphan_impact": lambda: Q.dq_orphan_impact(s.mortgages, s.applicants, s.events),
         }

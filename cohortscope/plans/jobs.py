@@ -1,6 +1,6 @@
 """Named jobs: each takes a session and a folder holding the raw Parquet tables
 (``mortgages.parquet``, ``applicants.parquet``, ``consumer_events.parquet``) and returns the
-result DataFrame without running it.
+result DataFrame. Some write a small table first that several parts of the result are read from.
 """
 
 from __future__ import annotations
@@ -220,6 +220,10 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"mortgages": s.mortgages, "applicants": s.applicants, "consumer_events": s.events}
 
 
+def _alias_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pf.alias_counts(_models(spark, data_dir).sources.events)
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, column and non-null counts of the three raw tables, aliases repaired."""
     tables = _raw_tables(spark, data_dir)
@@ -240,12 +244,12 @@ def expiry_year_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per repaired alias, funnel stages first."""
-    return _pf.event_volume(_models(spark, data_dir).sources.events)
+    return _pf.event_volume(_alias_counts(spark, data_dir))
 
 
 def monthly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled events by calendar month and repaired alias."""
-    return _pf.monthly_event_volume(_models(spark, data_dir).sources.events)
+    return _pf.monthly_event_volume(_alias_counts(spark, data_dir))
 
 
 def bridge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +264,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_rate_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events without a mortgage id, per repaired alias."""
-    return _pf.null_rate_by_event_type(_models(spark, data_dir).sources.events)
+    return _pf.null_rate_by_event_type(_alias_counts(spark, data_dir))
 
 
 # data quality
@@ -273,7 +277,7 @@ def dq_open_with_closed_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_engagement_no_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement events without a mortgage id, per alias."""
-    return _q.dq_engagement_no_mortgage(_models(spark, data_dir).sources.events)
+    return _q.dq_engagement_no_mortgage(_alias_counts(spark, data_dir))
 
 
 def dq_mortgages_without_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +293,7 @@ def dq_closed_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_alias_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw hyphenated aliases with counts."""
-    return _q.dq_alias_format(_models(spark, data_dir).sources.events)
+    return _q.dq_alias_format(_alias_counts(spark, data_dir))
 
 
 def dq_multi_mortgage_consumers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from cohortscope.operators import profiling as P
 from cohortscope.operators import quality as Q
 from cohortscope.operators import signals as SG
+from cohortscope.operators.attribution import last_email_attribution, skewed_consumer_report
+from cohortscope.operators.outreach import lender_cohort_switch_trend
 from cohortscope.plans.models import Models
+from cohortscope.sources import STATE_CHANGES_SCHEMA
 from tests.fixtures import edge_sources
 
 
@@ -69,11 +72,11 @@ def test_quality_counts(spark):
     s = edge_sources(spark)
     m = Models(s)
     assert Q.dq_open_with_closed_date(s.mortgages).count() == 1
-    assert Q.dq_engagement_no_mortgage(s.events).agg(F.sum("alias_count")).first()[0] == 6
+    assert Q.dq_engagement_no_mortgage(P.alias_counts(s.events)).agg(F.sum("alias_count")).first()[0] == 6
     assert m.stg_events.filter("dq_engagement_no_mortgage").count() == 7
     assert Q.dq_mortgages_without_consumer(s.mortgages, s.applicants).first()[0] == 2
     assert Q.dq_closed_before_expiry(s.mortgages).first()[0] == 3
-    assert Q.dq_alias_format(s.events).first()["total_hyphenated"] == 3
+    assert Q.dq_alias_format(P.alias_counts(s.events)).first()["total_hyphenated"] == 3
     assert Q.dq_multi_mortgage_consumers(s.applicants).first()[0] == 1
     orphan = Q.dq_orphan_impact(s.mortgages, s.applicants, s.events).first()
     assert (orphan["orphan_applicants"], orphan["orphan_consumers_with_engagement"]) == (1, 1)
@@ -87,7 +90,7 @@ def test_quality_counts(spark):
 
 def test_profiles_on_edge_book(spark):
     s = edge_sources(spark)
-    volume = {r["event_alias"]: (r["event_count"], r["sort_order"]) for r in P.event_volume(s.events).collect()}
+    volume = {r["event_alias"]: (r["event_count"], r["sort_order"]) for r in P.event_volume(P.alias_counts(s.events)).collect()}
     assert volume["email_sent"] == (5, 1)
     assert volume["intent"] == (3, 6)
     assert volume["Email_Sent"][1] == 7 and volume["unsubscribed"][1] == 8
@@ -100,3 +103,49 @@ def test_lender_outcomes_total_row_on_empty_cohort(spark):
     empty = spark.createDataFrame([], "mortgage_id long, lender string, mortgage_state string")
     rows = lender_outcomes(empty).collect()
     assert [(r["lender"], r["is_total"], r["total_mortgages"], r["switch_rate"]) for r in rows] == [(None, True, 0, None)]
+
+
+def test_last_email_attribution(spark):
+    s, m = edge_sources(spark), Models(edge_sources(spark))
+    got = {r["event_id"]: (r["mortgage_id"], r["days_since_email"]) for r in last_email_attribution(s.events, m.stg_applicants, m.stg_mortgages).collect()}
+    assert got == {
+        3: (1, 1),  # emailed about 2 in December and 1 the day before
+        4: (None, None),  # the joint applicant acted before any email
+        5: (1, 18),  # emails went to the other applicant
+        10: (4, 76),
+        11: (None, None),  # linked to a missing mortgage only
+        13: (None, None),  # 'Email-Sent' is no email under exact case
+    }
+
+
+def test_shared_consumers(spark):
+    m = Models(edge_sources(spark))
+    report = skewed_consumer_report(m.stg_events, m.stg_applicants, m.mortgage_cohorts)
+    got = {r["consumer_id"]: tuple(r)[1:] for r in report.collect()}
+    # the repeated link credits the click of consumer 10 to mortgage 1 twice, and once to mortgage 2
+    assert got == {
+        10: (4, 2, 3, True), 11: (2, 1, 2, False), 12: (4, 1, 0, False), 13: (1, 1, 0, False), 14: (2, 1, 0, False), 20: (1, 0, 0, False),
+    }
+
+
+def test_cohort_outcomes_mature(spark):
+    day = dt.date
+    changes = [
+        (1, 1, "switched", day(2025, 2, 28)),  # counts from that month end on
+        (2, 1, "open", day(2025, 3, 5)),
+        (3, 1, "redeemed", day(2025, 3, 5)),  # entered later on the same day
+        (4, 3, None, day(2026, 6, 1)),  # no known state
+        (5, 4, "switched", day(2026, 6, 13)),  # after the last date
+        (6, None, "switched", day(2025, 1, 1)),
+        (7, 3, "switched", None),
+    ]
+    log = spark.createDataFrame(changes, STATE_CHANGES_SCHEMA)
+    trend = lender_cohort_switch_trend(Models(edge_sources(spark)).mortgage_cohorts, log)
+    rows = {(r["lender"], r["cohort_month"], r["as_of_date"]): tuple(r)[3:9] for r in trend.collect()}
+    january = day(2025, 1, 1)
+    assert rows["A", january, day(2025, 1, 31)] == (1, 1, 0, 0, 1, 1)
+    assert rows["A", january, day(2025, 2, 28)] == (2, 1, 1, 0, 0, 0)
+    assert rows["A", january, day(2025, 3, 31)] == (3, 1, 0, 1, 0, 0)
+    assert rows["B", january, day(2026, 5, 31)] == (17, 2, 0, 0, 2, 1)
+    assert rows["B", january, day(2026, 6, 12)] == (18, 2, 0, 0, 1, 1)
+    assert len(rows) == 2 * 18 + 19

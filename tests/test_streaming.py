@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cohorts import first_email
-from cohortscope.operators.profiling import monthly_event_volume
+from cohortscope.operators.profiling import alias_counts, monthly_event_volume
 from cohortscope.operators.staging import stg_events
 from cohortscope.plans.models import Models
 from cohortscope.sources import EVENTS_SCHEMA, Sources
@@ -62,7 +62,7 @@ def test_stream_monthly_volume_equals_nonzero_batch_counts(spark, tmp_path):
     landing = tmp_path / "landing"
     _land(spark, landing, _batches())
     out = streams.stream_monthly_event_volume(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "cp"), buckets=4)
-    batch = monthly_event_volume(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)).filter("event_count > 0")
+    batch = monthly_event_volume(alias_counts(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA))).filter("event_count > 0")
     assert _rows(out) == _rows(batch)
 
 
@@ -105,7 +105,7 @@ def test_stateful_streams_resume_without_double_counting(spark, tmp_path):
     streams.stream_monthly_event_volume(spark, str(landing), table, cp, buckets=4)
     _land(spark, landing, batches[2:])
     out = streams.stream_monthly_event_volume(spark, str(landing), table, cp, buckets=4)
-    batch = monthly_event_volume(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)).filter("event_count > 0")
+    batch = monthly_event_volume(alias_counts(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA))).filter("event_count > 0")
     assert _rows(out) == _rows(batch)
 
 
