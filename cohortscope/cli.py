@@ -1,9 +1,11 @@
 """Command line: run a named query, build the models, or gate a run on the quality checks.
 
+    python -m cohortscope load-seeds --data /data/csv --out /data/book
     python -m cohortscope query mart_cohort_engagement --data /data/book [--out /tables/report]
     python -m cohortscope build-models --data /data/book --out /tables/models
     python -m cohortscope quality-report --data /data/book --out /tables/quality
 
+``load-seeds`` turns headered CSV files into the Parquet tables that the other commands read.
 ``quality-report`` prints every check and exits with status 1 when any check fails.
 """
 
@@ -32,6 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("name")
     q.add_argument("--data", required=True, help="folder with the raw Parquet tables")
     q.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    s = sub.add_parser("load-seeds", help="turn CSV seeds into the raw Parquet tables")
+    s.add_argument("--data", required=True, help="folder with the headered CSV files")
+    s.add_argument("--out", required=True, help="folder for the raw Parquet tables")
     for name in ("build-models", "quality-report"):
         c = sub.add_parser(name)
         c.add_argument("--data", required=True, help="folder with the raw Parquet tables")
@@ -54,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
             for row in df.toLocalIterator():  # a partition at a time
                 print(*row, sep="\t")
         return 0
+    if args.command == "load-seeds":
+        build.load_csv_seeds(spark, args.data, args.out)
+        return 0
     if args.command == "build-models":
         build.model_build(spark, args.data, args.out).show(truncate=False)
         return 0

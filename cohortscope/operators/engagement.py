@@ -12,6 +12,18 @@ from cohortscope import config
 from cohortscope.functions import stage_label
 
 FUNNEL_LABELS = (config.NO_ENGAGEMENT, *config.STAGES)
+SPINE_COLUMNS = (
+    "mortgage_id",
+    "lender",
+    "cohort_month",
+    "mortgage_state",
+    "first_email_date",
+    "engaged_month_1",
+    "engaged_month_2",
+    "engaged_month_3",
+    "had_intent",
+    "engaged_m1_to_m3",
+)
 
 
 def highest_stage(prefix: str = "reached_") -> Column:
@@ -21,17 +33,8 @@ def highest_stage(prefix: str = "reached_") -> Column:
 
 def engagement_spine(facts: DataFrame) -> DataFrame:
     """Per cohort mortgage: engaged in months 1, 2, 3, any of them, and intent within them."""
-    months = [F.col(f"engaged_month_{k}") for k in (1, 2, 3)]
-    return facts.select(
-        "mortgage_id",
-        "lender",
-        "cohort_month",
-        "mortgage_state",
-        "first_email_date",
-        *months,
-        F.col("reached_intent").alias("had_intent"),
-        F.greatest(*months).alias("engaged_m1_to_m3"),
-    )
+    any_month = F.greatest(*[F.col(f"engaged_month_{k}") for k in (1, 2, 3)])
+    return facts.withColumns({"had_intent": F.col("reached_intent"), "engaged_m1_to_m3": any_month}).select(*SPINE_COLUMNS)
 
 
 def engagement_funnel(facts: DataFrame) -> DataFrame:

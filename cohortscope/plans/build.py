@@ -25,7 +25,7 @@ from cohortscope.operators.engagement import engagement_funnel, engagement_spine
 from cohortscope.operators.marts import mart_cohort_engagement, mart_cohort_summary
 from cohortscope.operators.staging import STAGED_EVENTS_SCHEMA, stg_events
 from cohortscope.plans.models import Models
-from cohortscope.sources import RAW_SCHEMAS, check_columns, load_seed_csv, publish_model, read_sources, read_table
+from cohortscope.sources import RAW_SCHEMAS, check_columns, load_seed_csv, publish_model, read_published, read_sources, read_table
 
 COUNT_SCHEMA = "{name} string, row_count bigint"
 
@@ -75,6 +75,15 @@ def seed_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataF
     return _counts(spark, "table_name", counts)
 
 
+def load_csv_seeds(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Turn headered ``<csv_dir>/<name>.csv`` seeds into ``<out_dir>/<name>.parquet``, which every job can read.
+
+    Empty fields become null. A missing column or a value that does not fit its type stops the load.
+    """
+    seeds = {name: load_seed_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema) for name, schema in RAW_SCHEMAS.items()}
+    return {name: publish_model(df, name, f"{out_dir.rstrip('/')}/{name}.parquet") for name, df in seeds.items()}
+
+
 # model build
 def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Build and publish the nine layered models under ``out_dir/<model>``, in dependency order.
@@ -180,6 +189,30 @@ def failed_checks(report: DataFrame) -> list[tuple[str, str, str, int]]:
     return [tuple(r) for r in rows]
 
 
+# whole warehouse
+def warehouse_refresh(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load CSV seeds, build the nine models from them and run all checks; a row per relation.
+
+    Everything is replaced under ``out_dir``, where :func:`open_warehouse` finds it in later sessions.
+    Failing checks are counted and leave the models published.
+    """
+    relations = [("seed", load_csv_seeds(spark, csv_dir, out_dir))]
+    models = build_models(spark, out_dir, out_dir)
+    relations.append(("model", models))
+    counts = [(name, kind, df.count()) for kind, tables in relations for name, df in tables.items()]
+    checks = Q.quality_report(models.__getitem__, spark).groupBy(F.col("model").alias("relation_name"))
+    checks = checks.agg(F.count("*").alias("checks_run"), F.count_if(~F.col("passed")).alias("checks_failed"))
+    found = spark.createDataFrame(counts, "relation_name string, relation_type string, row_count long")
+    return found.join(checks, "relation_name", "left").fillna(0, ["checks_run", "checks_failed"])
+
+
+def open_warehouse(spark: SparkSession, out_dir: str) -> None:
+    """Make the seeds and models that :func:`warehouse_refresh` left in ``out_dir`` readable by name."""
+    for name in (*RAW_SCHEMAS, *MODEL_NAMES):
+        suffix = ".parquet" if name in RAW_SCHEMAS else ""
+        read_published(spark, f"{out_dir.rstrip('/')}/{name}{suffix}").createOrReplaceTempView(name)
+
+
 # behavioural-signals run
 def signal_notebook(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the whole signals analysis and write every table under ``out_dir/<table>``.

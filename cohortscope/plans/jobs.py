@@ -13,6 +13,7 @@ from cohortscope.operators import outreach as _or
 from cohortscope.operators import profiling as _pf
 from cohortscope.operators import quality as _q
 from cohortscope.operators import regression as _reg
+from cohortscope.operators import rule_sets as _rs
 from cohortscope.operators import signals as _sg
 from cohortscope.plans import build as _build
 from cohortscope.plans.models import Models
@@ -343,6 +344,12 @@ def switch_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reg.switch_logistic_regression(_models(spark, data_dir).signal_base)
 
 
+def rule_set_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortgages whose cohort, engagement or intent depends on which of the three rule sets is used."""
+    m = _models(spark, data_dir)
+    return _rs.rule_set_differences(m.stg_mortgages, m.stg_applicants, m.stg_events, m.activity)
+
+
 def client_headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the client summary, each read from its defining table."""
     m = _models(spark, data_dir)

@@ -103,7 +103,9 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
 def load_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV seed with a declared schema; empty fields become null.
 
-    Dates are ``yyyy-MM-dd`` and timestamps ISO-8601. A malformed value fails the read.
+    Dates are ``yyyy-MM-dd`` and timestamps ISO-8601. A malformed value or a missing column fails the
+    read. Quoted values may hold line breaks and doubled quotes, so each file is read by one task: store
+    a large seed as a folder of many files.
     """
     return (
         spark.read.schema(schema)
@@ -112,5 +114,7 @@ def load_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]][['T']HH:mm:ss[.SSSSSS]]")
         .option("enforceSchema", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .csv(path)
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortscope import config
 from cohortscope.operators import cohorts as C
-from cohortscope.operators.engagement import mart_mortgage_detail
+from cohortscope.operators.engagement import SPINE_COLUMNS, mart_mortgage_detail
 from cohortscope.operators.facts import mortgage_facts
 from cohortscope.operators.staging import stg_applicants, stg_events, stg_mortgages
 from cohortscope.sources import RAW_SCHEMAS, Sources
@@ -159,3 +159,20 @@ def incremental_mortgage_detail(
     )
     run_until_caught_up(query)
     return read_keyed_table(spark, detail_dir, DETAIL_SCHEMA)
+
+
+def stream_engagement_spine(
+    spark: SparkSession,
+    sources: Sources,
+    landing_dir: str,
+    work_dir: str,
+    files_per_batch: int | None = 1,
+    buckets: int = 64,
+) -> DataFrame:
+    """Keep the month 1-3 engagement flags of every cohort mortgage current as event files land; return them.
+
+    The flags are columns of the incrementally kept detail mart, so late emails and events, repeated
+    rows and new links have the same effect on both.
+    """
+    detail = incremental_mortgage_detail(spark, sources, landing_dir, work_dir, files_per_batch, buckets)
+    return detail.select(*SPINE_COLUMNS)

@@ -15,7 +15,8 @@ from cohortscope.operators.staging import stg_events
 from cohortscope.plans.models import Models
 from cohortscope.sources import EVENTS_SCHEMA, Sources
 from cohortscope.streaming import events as streams
-from cohortscope.streaming.incremental import incremental_mortgage_detail
+from cohortscope.streaming.alerts import stream_intent_alerts
+from cohortscope.streaming.incremental import incremental_mortgage_detail, stream_engagement_spine
 from cohortscope.streaming.tables import merge_keyed, read_keyed_table
 from tests.fixtures import EVENTS, edge_sources
 
@@ -147,3 +148,27 @@ def test_interrupted_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_keyed_table_without_rows_is_empty(spark, tmp_path):
     assert read_keyed_table(spark, str(tmp_path / "none"), "k long").collect() == []
+
+
+def test_engagement_spine_follows_late_email_and_resumes(spark, tmp_path):
+    landing, work, base = tmp_path / "landing", str(tmp_path / "work"), edge_sources(spark)
+    seen = []
+    for batch in (ALL_EVENTS[:9], ALL_EVENTS[9:]):
+        _land(spark, landing, [batch])
+        seen += batch
+        out = stream_engagement_spine(spark, base, str(landing), work, buckets=4)
+        full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(seen, EVENTS_SCHEMA)))
+        assert _rows(out) == _rows(full.engagement_spine.select(*out.columns))
+
+
+def test_intent_alerts_once_per_event_and_open_mortgage(spark, tmp_path):
+    landing, base = tmp_path / "landing", edge_sources(spark)
+    # made up for the test: consumer 10 shows intent, and a copy of the event arrives in a later run
+    intent = (20, 10, None, dt.datetime(2025, 5, 5), "intent")
+    for batches in (_batches(), [[intent]], [[intent]]):
+        _land(spark, landing, batches)
+        out = stream_intent_alerts(spark, base, str(landing), str(tmp_path / "t"), str(tmp_path / "cp"))
+    assert _rows(out) == [
+        (10, 4, 12, dt.date(2025, 4, 1), "B", dt.date(2027, 1, 1)),
+        (20, 2, 10, dt.date(2025, 5, 5), "A", dt.date(2026, 6, 12)),
+    ]
