@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     can split the rows of a node with very many neighbours. Returns ``node`` and ``component``.
     """
     nodes = edges.where("u IS NOT NULL AND v IS NOT NULL")
-    loops = nodes.where("u = v").select("u", "v")
-    edges = kept(nodes.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    nodes = kept(nodes.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    loops, edges = nodes.where("u = v"), nodes.where("u <> v")
     before = None
     while (now := _size(edges)) != before:
         before = now
