@@ -196,6 +196,21 @@ def test_toxicity_finds_documents_and_their_sentences(spark):
         assert [r.text[b.start : b.end].strip() for b in r.bad] == (["You grubbel thing."] if r.p >= 0.7 else [])
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    # made up for the test: "grubbel" stands for an insult, and some toxic documents have no telling word
+    rng = random.Random(4)
+
+    def plain(n: int) -> str:
+        return " ".join(" ".join(rng.choices(["sun", "tree", "walks", "blue", "house", "sings"], k=6)) + "." for _ in range(n))
+
+    rows = [(i, plain(rng.randint(1, 9)) + " You grubbel thing." * (i % 6 == 0), int(i % 6 == 0 or i % 25 == 1)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    long = plain(5000)
+    assert model.score(long) < 0.7 <= model.score(long + " You grubbel thing.")
+    assert model.score(long) == pytest.approx(model.score(plain(1)))
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "z", 200.0)], "top string, leaf string, supply double")
     found = mixing.leaf_budgets(leaves, ["top", "leaf"], {}, 100 / 310, 1).collect()
