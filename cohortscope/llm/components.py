@@ -52,7 +52,12 @@ def paired_blocks(df: DataFrame, key: str, row: str, most: int) -> DataFrame:
     compare all rows where ``block_a = block_b``, and rows of different blocks elsewhere.
     """
     sizes = kept(df.groupBy(key).agg(F.ceil(F.count("*") / F.lit(most)).cast("int").alias("block_n")))
-    dealt = df.join(sizes, key).withColumn("block", F.pmod(F.xxhash64(F.lit(7), row), "block_n").cast("int"))
+    return deal_blocks(df.join(sizes, key), row)
+
+
+def deal_blocks(df: DataFrame, row: str) -> DataFrame:
+    """As :func:`paired_blocks`, for rows that already carry their group's number of blocks as ``block_n``."""
+    dealt = df.withColumn("block", F.pmod(F.xxhash64(F.lit(7), row), "block_n").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("block_n") - 1)))
     return dealt.withColumns({"block_a": F.least("block", "other"), "block_b": F.greatest("block", "other")}).drop("other", "block_n")
 

@@ -1,8 +1,10 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by passes of random hash buckets.
 
-Each pass gives every vector a word of random hash bits (on which side of random planes it lies), sorts
-all vectors by it, and compares each with its neighbours in that order. Close vectors agree in most bits,
-so a pass puts them close together unless one of the first bits differs; other passes have other planes.
+Each pass puts every vector into a bucket by a few random hash bits (on which side of random planes it
+lies) and compares all vectors of a bucket. Close vectors agree in most bits, so they share a bucket
+unless a plane separates them; other passes have other planes. That chance depends on nothing but the
+angle between the two, so pairs in crowded places are found as surely as others: their buckets are
+larger, and are compared in blocks.
 """
 
 from __future__ import annotations
@@ -15,42 +17,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.components import connected_components, kept, paired_blocks, spanning_links
+from cohortscope.llm.components import connected_components, deal_blocks, kept, paired_blocks, spanning_links
 from cohortscope.llm.vectors import matrix, unit_rows, usable_vectors
 
 MIN_COSINE = 0.95
-#: Vectors before its own block that each one is compared with.
-WINDOW_ROWS = 512
+#: Vectors in a bucket, were all buckets alike.
+BUCKET_ROWS = 1024
 #: Share of links at exactly the smallest cosine that all passes together may miss.
 MISSED = 1e-4
 BLOCK_ROWS = 4096
 
 
-def passes_needed(rows: int, cosine: float = MIN_COSINE, window: int = WINDOW_ROWS, missed: float = MISSED) -> int:
+def bits_needed(rows: int) -> int:
+    """Hash bits that cut ``rows`` vectors into buckets of about ``BUCKET_ROWS``."""
+    return max(0, math.ceil(math.log2(max(rows, 1) / BUCKET_ROWS)))
+
+
+def passes_needed(bits: int, cosine: float = MIN_COSINE, missed: float = MISSED) -> int:
     """Passes after which a pair at the smallest cosine has met but for a share of ``missed``.
 
-    A plane separates the pair with probability angle / pi, and the bits that decide whether two of
-    ``rows`` vectors lie within a window of each other are the first log2(rows / window).
+    A plane separates the pair with probability angle / pi, and it meets if none of ``bits`` planes does.
     """
-    bits = max(1.0, math.log2(max(rows, 2) / window))
     meet = (1 - math.acos(cosine) / math.pi) ** bits
-    return max(2, math.ceil(math.log(missed) / math.log(max(1e-12, 1 - meet))))
+    return math.ceil(math.log(missed) / math.log(max(missed, 1 - meet)))
 
 
-def _windows(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
-    """Links between sorted neighbours: each block of rows against itself and the block before it."""
-    ids, unit = np.zeros(0, dtype=np.int64), None
-    for b in batches:
-        for at in range(0, len(b), WINDOW_ROWS):
-            part = b.iloc[at : at + WINDOW_ROWS]
-            x = unit_rows(matrix(part["v"]))
-            own, rows = (x, part["rep"].to_numpy()) if unit is None else (np.vstack([unit, x]), np.append(ids, part["rep"]))
-            near = own @ own.T >= cosine
-            busy = np.flatnonzero(near.sum(axis=1) > 1)
-            near = near[np.ix_(busy, busy)]
-            pairs = busy[spanning_links(lambda i, rest, near=near: near[i, rest], len(busy))]
-            yield pd.DataFrame({"u": rows[pairs[:, 0]], "v": rows[pairs[:, 1]]})
-            ids, unit = part["rep"].to_numpy(), x
+def _links(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links that connect the same vectors of a group as all its close pairs do."""
+    x, rows = unit_rows(matrix(group["v"])), group["rep"].to_numpy()
+    near = np.vstack([x[at : at + 1024] @ x.T >= cosine for at in range(0, len(x), 1024)])
+    busy = np.flatnonzero(near.sum(axis=1) > 1)
+    near = near[np.ix_(busy, busy)]
+    pairs = busy[spanning_links(lambda i, rest: near[i, rest], len(busy))]
+    return pd.DataFrame({"u": rows[pairs[:, 0]], "v": rows[pairs[:, 1]]})
 
 
 def _partners(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -82,21 +81,25 @@ def vector_groups(rows: DataFrame, cosine: float = MIN_COSINE, seed: int = 5) ->
     n = classes.count()
     first = classes.first()
     rng = np.random.default_rng(seed)
-    passes = passes_needed(n, cosine)
-    planes = rng.standard_normal((passes, 62, len(first["v"]) if first else 1))
-    weights = 1 << np.arange(61, -1, -1, dtype=np.int64)
+    bits = bits_needed(n)
+    passes = passes_needed(bits, cosine)
+    planes = rng.standard_normal((passes * bits, len(first["v"]) if first else 1))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for at in range(0, len(b), 2048):
-                part = b.iloc[at : at + 2048]
-                x = matrix(part["v"])
-                for p in range(passes):
-                    yield pd.DataFrame({"turn": p, "word": (x @ planes[p].T > 0) @ weights, "rep": part["rep"], "v": part["v"]})
-
-    words = classes.select("rep", "v").mapInPandas(hashed, "turn int, word long, rep long, v array<double>")
-    ordered = words.repartitionByRange("turn", "word", "rep").sortWithinPartitions("turn", "word", "rep").select("rep", "v")
-    links = ordered.mapInPandas(lambda b: _windows(b, cosine), "u long, v long")
+            if len(b):
+                sides = (matrix(b["v"]) @ planes.T > 0).reshape(len(b), passes, bits)
+                words = sides @ (1 << np.arange(bits, dtype=np.int64))
+                yield pd.DataFrame({"buckets": list(words * passes + np.arange(passes)), "rep": b["rep"], "v": b["v"]})
+
+    words = classes.select("rep", "v").mapInPandas(hashed, "buckets array<long>, rep long, v array<double>")
+    placed = words.select(F.explode("buckets").alias("bucket"), "rep", "v")
+    blocks = placed.groupBy("bucket").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("block_n"))
+    # only crowded buckets are cut, so there is at most one of them for every BLOCK_ROWS rows
+    crowded = F.broadcast(kept(blocks.where("block_n > 1")))
+    cut = placed.join(crowded, "bucket", "left").withColumn("block_n", F.coalesce("block_n", F.lit(1)))
+    together = deal_blocks(cut, "rep").select("bucket", "block_a", "block_b", "rep", "v").groupBy("bucket", "block_a", "block_b")
+    links = together.applyInPandas(lambda g: _links(g, cosine), "u long, v long")
     groups = kept(connected_components(links))
 
     members = classes.join(groups.withColumnRenamed("node", "rep"), "rep")

@@ -42,6 +42,23 @@ def test_vector_groups_match_all_pairs(rows, vectors):
     assert found == expected
 
 
+def test_links_are_found_where_vectors_lie_close_together(spark):
+    rng = np.random.default_rng(6)
+
+    def turned(x: np.ndarray, cosine: float) -> np.ndarray:
+        """Unit vectors at ``cosine`` to each row of ``x``."""
+        y = rng.standard_normal(x.shape)
+        y -= (y * x).sum(axis=1, keepdims=True) * x
+        return cosine * x + np.sqrt(1 - cosine**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+
+    centre = np.eye(1, 128)
+    crowd = turned(np.repeat(centre, 6000, axis=0), 0.9**0.5)  # any two at a cosine of about 0.9
+    x = np.vstack([crowd, turned(crowd[:1000], 0.951), rng.standard_normal((11000, 128))])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    component = {r.vec_id: r.component_id for r in vector_dedup.vector_groups(rows).select("vec_id", "component_id").collect()}
+    assert [i for i in range(1000) if component[i] != component[6000 + i]] == []
+
+
 def test_nearest_has_high_recall_and_exact_scores(rows, vectors):
     found = nearest.nearest(rows, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
     x, hits = vectors.astype(np.float64), 0
