@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -137,12 +138,22 @@ def nearest(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, sure: float
     ``rows`` holds ``vec_id`` and ``embedding``; ``is_query`` picks the queries among them, and every
     other row is a candidate. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
     product in double precision. Queries with fewer candidates get them all. Vectors that cannot be
-    compared (see :func:`usable_vectors`) take no part; an empty table gives an empty result.
+    compared (see :func:`usable_vectors`) take no part, and the others meet those of their own length;
+    an empty table gives an empty result.
+    """
+    vectors = kept(usable_vectors(rows))
+    asked = rows.where(is_query).select(F.col("vec_id").cast("long").alias("vec_id")).distinct().withColumn("ask", F.lit(True))
+    lengths = [r["n"] for r in vectors.select(F.size("v").alias("n")).distinct().orderBy("n").collect()]
+    parts = [_nearest_of_length(vectors.where(F.size("v") == n), asked, k, sure) for n in lengths or [0]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _nearest_of_length(vectors: DataFrame, asked: DataFrame, k: int, sure: float) -> DataFrame:
+    """The result of :func:`nearest` for vectors that all have the same length.
 
     Each query first searches the leaf it falls into. Its k-th best there tells which other leaves the
     stopping test lets it skip. Candidates and queries travel in packed blocks of bounded size.
     """
-    vectors = kept(usable_vectors(rows))
     square = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     n, longest, size = vectors.agg(F.count("*"), F.sqrt(F.max(square)), F.max(F.size("v"))).first()
     proj = Projection(size or 1, longest or 0.0)
@@ -157,7 +168,6 @@ def nearest(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, sure: float
             home = tree.leaf(np.where(b["ask"].to_numpy()[:, None], proj.queries(x), proj.candidates(x)))
             yield pd.DataFrame({"leaf": tree.leaf(proj.candidates(x)), "home": home, "vec_id": b["vec_id"], "ask": b["ask"], "v": b["v"]})
 
-    asked = rows.where(is_query).select(F.col("vec_id").cast("long").alias("vec_id")).distinct().withColumn("ask", F.lit(True))
     marked = vectors.join(asked, "vec_id", "left").withColumn("ask", F.coalesce("ask", F.lit(False)))
     placed = kept(marked.mapInPandas(place, "leaf long, home long, vec_id long, ask boolean, v array<double>"))
     candidates = kept(_blocks(placed.select("leaf", "vec_id", "v"), BLOCK_ROWS))

@@ -74,31 +74,30 @@ def vector_groups(rows: DataFrame, cosine: float = MIN_COSINE, seed: int = 5) ->
     ``component_id`` (smallest ``vec_id`` reachable, itself included) and ``kept`` (whether it is that
     one). Exact copies are compared once. Passes find the components; links are then counted over all
     pairs within each component, in blocks, so dense groups lose none. Vectors that cannot be compared
-    (see :func:`usable_vectors`) link with nothing. An empty table gives an empty result.
+    (see :func:`usable_vectors`) link with nothing, and others only with vectors of their own length. An empty table gives an empty result.
     """
     vectors = kept(usable_vectors(rows))
     classes = kept(vectors.groupBy("v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
-    n = classes.count()
-    first = classes.first()
+    n, longest = classes.agg(F.count("*"), F.max(F.size("v"))).first()
     rng = np.random.default_rng(seed)
     bits = bits_needed(n)
     passes = passes_needed(bits, cosine)
-    planes = rng.standard_normal((passes * bits, len(first["v"]) if first else 1))
+    planes = rng.standard_normal((passes * bits, longest or 1))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if len(b):
-                sides = (matrix(b["v"]) @ planes.T > 0).reshape(len(b), passes, bits)
+            for length, part in b.groupby(b["v"].map(len)):
+                sides = (matrix(part["v"]) @ planes[:, :length].T > 0).reshape(len(part), passes, bits)
                 words = sides @ (1 << np.arange(bits, dtype=np.int64))
-                yield pd.DataFrame({"buckets": list(words * passes + np.arange(passes)), "rep": b["rep"], "v": b["v"]})
+                yield pd.DataFrame({"buckets": list(words * passes + np.arange(passes)), "rep": part["rep"].to_numpy(), "v": part["v"].to_numpy()})
 
     words = classes.select("rep", "v").mapInPandas(hashed, "buckets array<long>, rep long, v array<double>")
-    placed = words.select(F.explode("buckets").alias("bucket"), "rep", "v")
-    blocks = placed.groupBy("bucket").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("block_n"))
+    placed = words.select(F.size("v").alias("length"), F.explode("buckets").alias("bucket"), "rep", "v")
+    blocks = placed.groupBy("length", "bucket").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("block_n"))
     # only crowded buckets are cut, so there is at most one of them for every BLOCK_ROWS rows
     crowded = F.broadcast(kept(blocks.where("block_n > 1")))
-    cut = placed.join(crowded, "bucket", "left").withColumn("block_n", F.coalesce("block_n", F.lit(1)))
-    together = deal_blocks(cut, "rep").select("bucket", "block_a", "block_b", "rep", "v").groupBy("bucket", "block_a", "block_b")
+    cut = placed.join(crowded, ["length", "bucket"], "left").withColumn("block_n", F.coalesce("block_n", F.lit(1)))
+    together = deal_blocks(cut, "rep").select("length", "bucket", "block_a", "block_b", "rep", "v").groupBy("length", "bucket", "block_a", "block_b")
     links = together.applyInPandas(lambda g: _links(g, cosine), "u long, v long")
     groups = kept(connected_components(links))
 

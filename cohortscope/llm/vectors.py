@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id`` and ``v`` (array of doubles) of the vectors that can be compared.
 
-    Null and zero vectors and those with a null or non-finite component are left out, and so are
-    vectors of another length than most (the longer one of a tie).
+    Null and zero vectors and those with a null or non-finite component are left out. The others may
+    differ in length; only vectors of the same length compare.
     """
     v = F.col("embedding").cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    some = rows.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v")).where(finite & F.exists("v", lambda x: x != 0))
-    usual = some.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return some.where(F.size("v") == (usual["n"] if usual else 0))
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v")).where(finite & F.exists("v", lambda x: x != 0))
 
 
 def matrix(column: pd.Series) -> np.ndarray:

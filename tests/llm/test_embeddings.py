@@ -83,6 +83,15 @@ def test_few_and_no_vectors(spark, rows):
     assert vector_dedup.vector_groups(none).count() == 0
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    data = [(0, [1.0, 2.0, 3.0]), (1, [3.0, 1.0, 1.0]), (2, [1.0, 2.0, 3.0]), (3, [2.0, 1.0]), (4, [4.0, 2.0]), (5, [1.0])]
+    rows = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.vector_groups(rows).collect()}
+    assert groups == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+    found = nearest.nearest(rows, F.col("vec_id").isin(0, 3, 5)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(0, 1, 2, 14.0), (0, 2, 1, 8.0), (3, 1, 4, 10.0)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
