@@ -26,10 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of SimHash near-duplicates: the one with the smallest id."""
-    groups = simhash.simhash_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of SimHash near-duplicates: the one with the smallest id, or one of them if that repeats."""
+    # written once, as the numbers must be the same each time the rows are read
+    numbered = f"{shared_dir(spark, 'cohortscope', 'pipeline', uuid.uuid4().hex)}/numbered"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    groups = simhash.simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    named = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortscope.llm import lattice, mixing, packing, repeats, simhash, token_counts, token_files, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, component string"
@@ -211,6 +212,14 @@ def test_length_alone_makes_no_text_toxic(spark):
     assert model.score(long) == pytest.approx(model.score(plain(1)))
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two = ("one two three four five six seven eight nine ten", "red green blue grey pink black white brown gold teal")
+    rows = [(7, one), (7, one), (3, two), (9, two), (7, "something else that no other row says, under an id that repeats")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([(7, one), (3, two), rows[4]])
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "z", 200.0)], "top string, leaf string, supply double")
     found = mixing.leaf_budgets(leaves, ["top", "leaf"], {}, 100 / 310, 1).collect()
