@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.llm import lattice, mixing, nearest, packing, repeats, simhash, token_counts, token_files, tokens, toxicity, vector_dedup
+from cohortscope.llm import alignment, lattice, mixing, nearest, packing, quality_rules, repeats, simhash, token_counts, token_files, tokens, toxicity, vector_dedup
 from cohortscope.session import shared_dir
 
 #: Target weights of the mix. Sources not named share their language's budget evenly.
@@ -91,3 +91,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that earlier documents have."""
     found = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual each correspondence is."""
+    paths = (tokens.tokenizer_path(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(table(spark, data_dir, "documents"), *paths)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like prose, by a table of thresholds."""
+    return quality_rules.judge_quality(table(spark, data_dir, "documents"))
