@@ -13,11 +13,12 @@ shuffled to be counted over the corpus, and they return to their chunk with the
 from __future__ import annotations
 
 import io
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,11 @@ from cohortscope.llm.components import kept
 
 #: A chunk ends after the document in which it reaches this many words, distinct words or characters in distinct words.
 CHUNK_WORDS, CHUNK_DISTINCT, CHUNK_CHARS = 2_000_000, 250_000, 16_000_000
+#: New words that are encoded and aligned together.
+BATCH_WORDS = 20_000
 SPACE = "▁"
+#: How byte-level vocabularies split text before merging.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -48,16 +53,19 @@ def byte_of_character() -> dict[str, int]:
 
 @cache
 def byte_level(path: str):
-    """A byte-level tokenizer's encoder and the bytes of each of its ids."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    """A byte-level tokenizer file's encoder, which takes special tokens for plain text, and the bytes of each of its ids.
 
-    tokenizer, byte = Tokenizer.from_file(path), byte_of_character()
-    tokenizer.encode_special_tokens = True
-    table = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        table[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], table
+    Ids rise in the order of the merges, so they serve as ranks for the faster of two encoders of such vocabularies.
+    """
+    from tiktoken import Encoding
+
+    spec, byte = json.loads(Path(path).read_text(encoding="utf-8")), byte_of_character()
+    special = {t["content"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    table = [b""] * (1 + max(spec["model"]["vocab"].values()))
+    for token, i in ranks.items():
+        table[i] = token
+    return Encoding(path, pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, table
 
 
 @cache
@@ -102,6 +110,7 @@ class Chunk:
         (self.encode_a, self.bytes_a), (self.encode_b, self.bytes_b) = byte_level(tokenizer_a), word_pieces(tokenizer_b)
         self.size_a, self.size_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
         self.words: dict[str, int] = {}
+        self.new: list[str] = []
         self.groups: list[str] = []
         self.figures = [np.zeros((0, 5), dtype=np.int64)]  # per word: usable, A tokens, B tokens, groups, links
         self.pairs = [np.zeros(0, dtype=np.int64)]
@@ -111,16 +120,15 @@ class Chunk:
     def full(self) -> bool:
         return self.held >= CHUNK_WORDS or len(self.words) >= CHUNK_DISTINCT or self.chars >= CHUNK_CHARS
 
-    def learn(self, new: list[str]) -> None:
-        """Encode and align words that the chunk has not seen."""
-        texts = [" " + w for w in new]
-        ids_a, ids_b = self.encode_a(texts), self.encode_b(new)
-        whole = np.zeros(len(new), dtype=bool)
+    def learn(self) -> None:
+        """Encode and align the words that came since the last call."""
+        new, self.new = self.new, []
+        texts = [(" " + w).encode() for w in new]
+        ids_a, ids_b = [self.encode_a(" " + w) for w in new], self.encode_b(new)
+        whole = np.ones(len(new), dtype=bool)
         for i, (text, a, b) in enumerate(zip(texts, ids_a, ids_b, strict=True)):
-            data = text.encode()
-            whole[i] = b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
-            if not whole[i]:
-                ids_a[i], ids_b[i] = [], []
+            if not (b"".join([self.bytes_a[t] for t in a]) == text == b"".join([self.bytes_b[t] for t in b])):
+                whole[i], ids_a[i], ids_b[i] = False, [], []
         n_a, n_b = (np.array([len(x) for x in ids], dtype=np.int64) for ids in (ids_a, ids_b))
         flat_a, flat_b = (np.array([i for x in ids for i in x], dtype=np.int64) for ids in (ids_a, ids_b))
         group_a, group_b, link_a, link_b = align(np.cumsum(self.size_a[flat_a]), np.cumsum(self.size_b[flat_b]))
@@ -137,23 +145,24 @@ class Chunk:
         marks = [marks[i] for i in order.tolist()]
         cuts = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
         self.groups += ["".join(marks[i:j]) for i, j in zip(cuts, cuts[1:])]
-        for w in new:
-            self.words[w] = len(self.words)
-        self.chars += sum(map(len, new))
 
     def add(self, doc_id: int | None, text: str | None) -> None:
         parts = words_of(text) if text else []
         if new := [w for w in dict.fromkeys(parts) if w not in self.words]:
-            self.learn(new)
-        self.docs.append((doc_id, parts))
+            self.words.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
+            self.chars += sum(map(len, new))
+            self.new += new
+            if len(self.new) >= BATCH_WORDS:
+                self.learn()
+        self.docs.append((doc_id, np.fromiter(map(self.words.__getitem__, parts), dtype=np.int64, count=len(parts))))
         self.held += len(parts)
 
     def packed(self) -> bytes:
         """Everything the second pass needs, as one block of arrays."""
+        self.learn()
         figures = np.concatenate(self.figures)
         rows, digests, listed = [], [], []
-        for doc_id, parts in self.docs:
-            own = np.fromiter(map(self.words.__getitem__, parts), dtype=np.int64, count=len(parts))
+        for doc_id, own in self.docs:
             totals = figures[own].sum(axis=0)
             if not len(own) or totals[0] < len(own):
                 own, totals = own[:0], np.zeros(5, dtype=np.int64)

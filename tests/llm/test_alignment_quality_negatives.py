@@ -9,6 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortscope.llm import negatives
 from cohortscope.llm.alignment import align_tokenizers, byte_level, word_pieces
@@ -35,7 +36,13 @@ TEXTS = [
 
 def _aligned(rows: list[tuple]) -> list[tuple]:
     """Whole texts encoded at once, tokens compared one by one."""
-    (encode_a, bytes_a), (encode_b, bytes_b) = byte_level(tokenizer_path(A)), word_pieces(tokenizer_path(B))
+    plain = Tokenizer.from_file(tokenizer_path(A))
+    plain.encode_special_tokens = True
+    bytes_a, (encode_b, bytes_b) = byte_level(tokenizer_path(A))[1], word_pieces(tokenizer_path(B))
+
+    def encode_a(texts: list[str]) -> list[list[int]]:
+        return [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
     found, counts = [], Counter()
     for doc_id, text in rows:
         cut = []
