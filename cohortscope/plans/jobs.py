@@ -5,16 +5,25 @@ result DataFrame. Some write a small table first that several parts of the resul
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.functions import repair_alias as _repair
 from cohortscope.operators import attribution as _at
+from cohortscope.operators import audience as _au
+from cohortscope.operators import history as _hi
+from cohortscope.operators import households as _hh
+from cohortscope.operators import journeys as _jo
+from cohortscope.operators import matching as _ma
 from cohortscope.operators import outreach as _or
 from cohortscope.operators import profiling as _pf
 from cohortscope.operators import quality as _q
+from cohortscope.operators import ranges as _ra
 from cohortscope.operators import regression as _reg
 from cohortscope.operators import rule_sets as _rs
 from cohortscope.operators import signals as _sg
+from cohortscope.operators import survival as _su
 from cohortscope.plans import build as _build
 from cohortscope.plans.models import Models
 from cohortscope.session import shared_dir
@@ -213,6 +222,76 @@ def skewed_consumer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _at.skewed_consumer_report(m.stg_events, m.stg_applicants, m.mortgage_cohorts)
 
 
+# states over time
+
+
+def time_to_switch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each lender's emailed mortgages not yet switched, by days since the first email."""
+    return _su.time_to_switch_curve(_models(spark, data_dir).mortgage_cohorts, _read_state_changes(spark, data_dir))
+
+
+def mortgage_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mortgage's states as periods of validity."""
+    return _hi.mortgage_state_history(_models(spark, data_dir).stg_mortgages, _read_state_changes(spark, data_dir))
+
+
+def emails_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails about mortgages that had already switched or been redeemed."""
+    return _hi.emails_after_close(_models(spark, data_dir).stg_events, mortgage_state_history(spark, data_dir))
+
+
+def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each mortgage id occurs in the four extracts, and whether its recorded states agree."""
+    s = _models(spark, data_dir).sources
+    return _hi.reconcile_extracts(s.mortgages, s.applicants, s.events, _read_state_changes(spark, data_dir))
+
+
+# people
+
+
+def matched_email_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits and switching of emailed mortgages, of never-emailed ones, and of those weighted to look alike."""
+    m = _models(spark, data_dir)
+    return _ma.matched_email_effect(m.signal_base, m.stg_applicants)
+
+
+def review_to_intent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who goes on from a first review to an intent, how fast, and whether they switched."""
+    m = _models(spark, data_dir)
+    return _jo.review_to_intent(m.sources.events, m.stg_applicants, m.stg_mortgages)
+
+
+def frequent_stage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of funnel stages that at least one in a hundred people go through."""
+    return _jo.frequent_stage_paths(_models(spark, data_dir).sources.events)
+
+
+def households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The household of every linked consumer, joined through shared mortgages."""
+    return _hh.households(_models(spark, data_dir).stg_applicants)
+
+
+def outreach_experiment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open mortgages never emailed, split at random into an email and a control group by household."""
+    m = _models(spark, data_dir)
+    return _hh.outreach_experiment_groups(m.stg_mortgages, m.first_email, m.stg_applicants)
+
+
+def active_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different people active per day, week and four weeks, read from stored daily summaries."""
+    path = _out(spark, f"daily_audience-{uuid.uuid4().hex[:12]}")
+    summaries = _au.daily_summaries(_models(spark, data_dir).stg_events)
+    summaries.write.parquet(path)
+    return _au.active_consumers(spark.read.schema(summaries.schema).parquet(path))
+
+
+def headline_figure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client summary's switch rates and odds ratio with 95% ranges."""
+    m = _models(spark, data_dir)
+    counts = _ra.metric_counts(m.signal_frame, m.adhoc_cohort)
+    return _ra.headline_figure_ranges(client_headline_figures(spark, data_dir), counts, m.sources.mortgages.count())
+
+
 # profiling
 
 
