@@ -6,13 +6,15 @@ folder, so a stopped job resumes where it left off without losing or repeating r
 ``run_until_caught_up`` drains what has arrived and stops (``availableNow``), which is how a
 scheduled job runs; the same queries run continuously with a processing-time trigger.
 
-Aggregating jobs keep state for every key with no watermark: late rows of any lateness still
-count in the month they happened, or still lower a mortgage's first email date. Their state is
-one row per key (month and alias, or mortgage), so it grows with the number of keys, not rows.
+Aggregating jobs add each batch's reduced rows to a table and reduce them per key when it is read. There is
+no watermark: late rows of any lateness still count in the month they happened, or still lower a
+mortgage's first email date.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortscope.functions import month_start, repair_alias
 from cohortscope.operators.cohorts import first_email
 from cohortscope.operators.staging import STAGED_EVENTS_SCHEMA, stg_events
+from cohortscope.session import shared_dir
 from cohortscope.sources import EVENTS_SCHEMA
-from cohortscope.streaming.tables import merge_keyed, read_keyed_table
+from cohortscope.streaming.tables import put_batch, read_batches
 
 STAGED_COLUMNS = (
     "event_id",
@@ -119,69 +122,44 @@ def stream_event_validation(
     return spark.read.schema(quarantine_schema).parquet(quarantine_dir).select(*RAW_COLUMNS, "reason")
 
 
+def run_on_events(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, on_batch: Callable[[DataFrame, int], None], files_per_batch: int | None
+) -> None:
+    """Hand each batch of newly landed events to ``on_batch``, from where the last run stopped."""
+    shared_dir(spark)
+    events = read_event_stream(spark, landing_dir, files_per_batch)
+    run_until_caught_up(events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
 def stream_first_email(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int | None = 1,
-    buckets: int = 64,
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """Keep each mortgage's first email date current in a keyed table; return the table.
+    """Keep each mortgage's first email date current as event files land; return it with the cohort month.
 
-    A streaming min per mortgage id (no watermark) emits the new minimum of every mortgage a batch
-    touches; those rows replace the stored ones by key.
+    Each batch adds the first email of every mortgage it mentions, and a mortgage's earliest one counts.
     """
-    staged = stg_events(read_event_stream(spark, landing_dir, files_per_batch))
-    firsts = first_email(staged)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, table_dir, ["mortgage_id"], buckets=buckets)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        put_batch(first_email(stg_events(batch)).select("mortgage_id", "first_email_date"), table_dir, batch_id)
 
-    query = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return read_keyed_table(spark, table_dir, "mortgage_id long, first_email_date date, cohort_month date")
+    run_on_events(spark, landing_dir, checkpoint_dir, add, files_per_batch)
+    firsts = read_batches(spark, table_dir, "mortgage_id long, first_email_date date").groupBy("mortgage_id").agg(F.min("first_email_date").alias("first_email_date"))
+    return firsts.withColumn("cohort_month", month_start(F.col("first_email_date")))
 
 
 def stream_monthly_event_volume(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int | None = 1,
-    buckets: int = 16,
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """Maintain event counts per (event month, repaired alias) in a keyed table; return the table.
+    """Keep event counts per month and repaired alias current as event files land; return them.
 
-    Rows count in the month they happened, however late they arrive. Each batch emits the full
-    running count of every (month, alias) it touched, which replaces the stored count.
+    Rows count in the month they happened, however late they arrive. Each batch adds its own counts.
     """
-    events = read_event_stream(spark, landing_dir, files_per_batch)
-    counts = (
-        events.select(
-            month_start(F.col("event_created_date")).alias("event_month"),
-            repair_alias(F.col("event_alias")).alias("event_alias"),
-        )
-        .filter(F.col("event_month").isNotNull() & F.col("event_alias").isNotNull())
-        .groupBy("event_month", "event_alias")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, table_dir, ["event_month", "event_alias"], buckets=buckets)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        months = batch.select(month_start(F.col("event_created_date")).alias("event_month"), repair_alias(F.col("event_alias")).alias("event_alias"))
+        known = months.filter(F.col("event_month").isNotNull() & F.col("event_alias").isNotNull())
+        put_batch(known.groupBy("event_month", "event_alias").agg(F.count(F.lit(1)).alias("event_count")), table_dir, batch_id)
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return read_keyed_table(spark, table_dir, "event_month date, event_alias string, event_count long")
+    run_on_events(spark, landing_dir, checkpoint_dir, add, files_per_batch)
+    counts = read_batches(spark, table_dir, "event_month date, event_alias string, event_count long")
+    return counts.groupBy("event_month", "event_alias").agg(F.sum("event_count").alias("event_count"))

@@ -1,19 +1,17 @@
 """Incremental maintenance of the mortgage detail mart as events arrive.
 
-Mortgages and applicant links are read whole; the event log streams in. Two keyed state tables
-hold everything the mart needs from the events seen so far, in reduced form:
+Mortgages and applicant links are read whole; the event log streams in. Two tables hold all that the
+mart needs from the events seen so far, reduced batch by batch:
 
-* ``first_email``: the earliest email per mortgage id (merged with ``min``);
-* ``activity``: one row per (consumer, month) with funnel flags and the first intent date
-  (merged with ``max`` / ``min``).
+* ``first_email``: the earliest email per mortgage id;
+* ``activity``: one row per (consumer, month) with funnel flags and the first intent date.
 
-For each micro-batch the job merges the batch's reductions into the state, finds the mortgages
-whose detail row can have changed (those emailed in the batch, and those linked to a consumer
-active in the batch), recomputes just their rows from the state, and merges them into the detail
-table by mortgage id. Every merge is idempotent, so a replayed batch changes nothing further.
+Each micro-batch adds its own reductions, finds the mortgages whose detail row can have changed (those
+emailed in the batch, and those linked to a consumer active in it), and adds their new rows to the
+``detail`` table, where a mortgage's latest row counts.
 
-Each start of the job first refreshes the mortgages whose own row or applicant links differ from those
-used last time, so a new link or a changed state shows even if no event follows.
+Each start of the job first does the same for mortgages that differ from last time, in their own row or in
+their links, and takes out those that are gone. So a changed date, state or link shows even if no event follows.
 """
 
 from __future__ import annotations
@@ -26,9 +24,10 @@ from cohortscope.operators import cohorts as C
 from cohortscope.operators.engagement import SPINE_COLUMNS, mart_mortgage_detail
 from cohortscope.operators.facts import mortgage_facts
 from cohortscope.operators.staging import stg_applicants, stg_events, stg_mortgages
-from cohortscope.sources import RAW_SCHEMAS, Sources
-from cohortscope.streaming.events import read_event_stream, run_until_caught_up
-from cohortscope.streaming.tables import BUCKET_COL, bucket_ids, merge_keyed, read_keyed, read_keyed_table
+from cohortscope.session import shared_dir
+from cohortscope.sources import Sources
+from cohortscope.streaming.events import run_on_events
+from cohortscope.streaming.tables import BATCH, next_batch, put_batch, read_batches
 
 DETAIL_SCHEMA = (
     "mortgage_id bigint, lender string, cohort_month date, mortgage_state string, expiry_date date, "
@@ -37,142 +36,87 @@ DETAIL_SCHEMA = (
     "reached_subtopic_read int, reached_start_review int, reached_intent int, funnel_stage_label string, "
     "funnel_stage_reached int, days_to_intent int, days_to_close int, intent_before_close int"
 )
-
-ACTIVITY_COMBINE = {
-    **{f"has_{s}": "max" for s in config.STAGES},
-    "has_any_ci": "max",
-    "has_intent_ci": "max",
-    "first_intent_date": "min",
-}
-
-
-def refresh_details(
-    affected: DataFrame, mortgages: DataFrame, applicants: DataFrame, state_dir: str, detail_dir: str, buckets: int
-) -> None:
-    """Recompute the detail rows of the mortgages in ``affected`` from the state tables."""
-    spark = affected.sparkSession
-    affected_links = applicants.join(affected, "mortgage_id", "left_semi")
-    first_state = read_keyed(spark, f"{state_dir}/first_email", bucket_ids(affected, ["mortgage_id"], buckets))
-    activity_state = read_keyed(
-        spark, f"{state_dir}/activity", bucket_ids(C.links(affected_links).select("consumer_id"), ["consumer_id"], buckets)
-    )
-    if activity_state is None:
-        # no event of their consumers yet: every affected cohort mortgage gets zero flags
-        no_events = stg_events(spark.createDataFrame([], RAW_SCHEMAS["consumer_events"]))
-        activity_state = C.consumer_month_activity(no_events).withColumn(BUCKET_COL, F.lit(0))
-    if first_state is not None:
-        first_emails = first_state.select(
-            "mortgage_id", "first_email_date", F.trunc("first_email_date", "month").alias("cohort_month")
+FIRST_EMAIL_SCHEMA = "mortgage_id long, first_email_date date"
+ACTIVITY_FLAGS = (*(f"has_{s}" for s in config.STAGES), "has_any_ci", "has_intent_ci")
+ACTIVITY_SCHEMA = f"consumer_id long, event_month date, {', '.join(f'{f} byte' for f in ACTIVITY_FLAGS)}, first_intent_date date"
+SOURCES_SCHEMA = "mortgage_id long, seen string"
+
+
+class DetailTable:
+    """The detail mart of one work folder, over the mortgages and links as they are now."""
+
+    def __init__(self, sources: Sources, work_dir: str):
+        self.spark = sources.mortgages.sparkSession
+        self.mortgages, self.applicants = stg_mortgages(sources.mortgages), stg_applicants(sources.applicants)
+        self.first_emails, self.activity, self.sources, self.detail = (f"{work_dir}/{t}" for t in ("first_email", "activity", "sources", "detail"))
+
+    def refresh(self, affected: DataFrame) -> None:
+        """Add the present rows of the mortgages in ``affected``, or that they are gone."""
+        mortgages, applicants = (df.join(affected, "mortgage_id", "left_semi") for df in (self.mortgages, self.applicants))
+        emails = read_batches(self.spark, self.first_emails, FIRST_EMAIL_SCHEMA).join(affected, "mortgage_id", "left_semi")
+        firsts = emails.groupBy("mortgage_id").agg(F.min("first_email_date").alias("first_email_date"))
+        firsts = firsts.withColumn("cohort_month", F.trunc("first_email_date", "month"))
+        active = read_batches(self.spark, self.activity, ACTIVITY_SCHEMA).join(C.links(applicants).select("consumer_id"), "consumer_id", "left_semi")
+        months = active.groupBy("consumer_id", "event_month").agg(
+            *[F.max(f).alias(f) for f in ACTIVITY_FLAGS], F.min("first_intent_date").alias("first_intent_date")
         )
-        cohort = C.cohort_only(
-            C.mortgage_cohorts(mortgages.join(affected, "mortgage_id", "left_semi"), first_emails)
+        cohort = C.cohort_only(C.mortgage_cohorts(mortgages, firsts))
+        rows = mart_mortgage_detail(mortgage_facts(cohort, applicants, months))
+        kept = affected.join(rows, "mortgage_id", "left").select(self.spark.createDataFrame([], DETAIL_SCHEMA).columns)
+        put_batch(kept, self.detail, next_batch(self.spark, self.detail, DETAIL_SCHEMA))
+
+    def refresh_changed_sources(self) -> None:
+        """Refresh mortgages whose row or links are not those of the last start, and remember the present ones."""
+        linked = C.links(self.applicants).groupBy("mortgage_id").agg(F.sum(F.xxhash64("consumer_id").cast("decimal(38,0)")).alias("links"))
+        # as JSON with its nulls, a value that moves to another column makes a difference
+        whole = F.to_json(F.struct("links", *self.mortgages.columns), {"ignoreNullFields": "false"})
+        known = self.mortgages.join(linked, "mortgage_id", "left").select("mortgage_id", F.md5(whole).alias("seen"))
+        start = next_batch(self.spark, self.sources, SOURCES_SCHEMA)
+        before = read_batches(self.spark, self.sources, SOURCES_SCHEMA).where(F.col(BATCH) == start - 1).drop(BATCH)
+        changed = known.exceptAll(before).union(before.exceptAll(known)).select("mortgage_id").distinct().checkpoint()
+        self.refresh(changed)
+        put_batch(known, self.sources, start)
+
+    def apply_events(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch of raw events to the reduced tables and refresh the mortgages it affects."""
+        staged = stg_events(batch)
+        put_batch(C.first_email(staged).select("mortgage_id", "first_email_date"), self.first_emails, batch_id)
+        put_batch(C.consumer_month_activity(staged), self.activity, batch_id)
+        emailed, active = (
+            read_batches(self.spark, path, schema).where(F.col(BATCH) == batch_id)
+            for path, schema in ((self.first_emails, FIRST_EMAIL_SCHEMA), (self.activity, ACTIVITY_SCHEMA))
         )
-        rows = mart_mortgage_detail(mortgage_facts(cohort, affected_links, activity_state.drop(BUCKET_COL)))
-        merge_keyed(rows, detail_dir, ["mortgage_id"], buckets=buckets)
-
-
-def refresh_changed_sources(
-    mortgages: DataFrame, applicants: DataFrame, state_dir: str, detail_dir: str, buckets: int
-) -> None:
-    """Refresh mortgages whose row or links changed since the last call, and remember the present ones."""
-    linked = C.links(applicants).groupBy("mortgage_id").agg(F.sum(F.xxhash64("consumer_id").cast("decimal(38,0)")).alias("links"))
-    known = mortgages.join(linked, "mortgage_id", "left").select(
-        "mortgage_id", F.xxhash64("links", *[c for c in mortgages.columns if c != "mortgage_id"]).alias("seen")
-    )
-    before = read_keyed_table(mortgages.sparkSession, f"{state_dir}/sources", "mortgage_id long, seen long")
-    changed = known.join(before, ["mortgage_id", "seen"], "left_anti").checkpoint()
-    refresh_details(changed.select("mortgage_id"), mortgages, applicants, state_dir, detail_dir, buckets)
-    merge_keyed(changed, f"{state_dir}/sources", ["mortgage_id"], buckets=buckets)
-
-
-def apply_event_batch(
-    batch: DataFrame,
-    mortgages: DataFrame,
-    applicants: DataFrame,
-    state_dir: str,
-    detail_dir: str,
-    buckets: int = 64,
-) -> None:
-    """Fold one batch of raw events into the state tables and refresh the affected detail rows.
-
-    First emails are bucketed by mortgage and activity by consumer, so the batch reads back only
-    the state buckets of the mortgages it affects and of those mortgages' consumers.
-    """
-    spark = batch.sparkSession
-    staged = stg_events(batch)
-    # The batch's reductions are read twice (state merge, affected mortgages); they are small and
-    # recomputable from the batch's files, so they are cached rather than written.
-    batch_first = C.first_email(staged).select("mortgage_id", "first_email_date").persist()
-    batch_activity = C.consumer_month_activity(staged).persist()
-
-    fe_path, act_path = f"{state_dir}/first_email", f"{state_dir}/activity"
-    merge_keyed(batch_first, fe_path, ["mortgage_id"], combine={"first_email_date": "min"}, buckets=buckets)
-    merge_keyed(
-        batch_activity,
-        act_path,
-        ["consumer_id", "event_month"],
-        combine=ACTIVITY_COMBINE,
-        buckets=buckets,
-        bucket_by=["consumer_id"],
-    )
-
-    links = C.links(applicants)
-    affected = (
-        batch_first.select("mortgage_id")
-        .unionByName(links.join(batch_activity.select("consumer_id").distinct(), "consumer_id", "left_semi").select("mortgage_id"))
-        .distinct()
-        .checkpoint()
-    )
-    refresh_details(affected, mortgages, applicants, state_dir, detail_dir, buckets)
-    batch_first.unpersist()
-    batch_activity.unpersist()
+        linked = C.links(self.applicants).join(active.select("consumer_id"), "consumer_id", "left_semi")
+        self.refresh(emailed.select("mortgage_id").union(linked.select("mortgage_id")).distinct().checkpoint())
+
+    def read(self) -> DataFrame:
+        """The latest row of each mortgage that is in the cohort."""
+        rows = read_batches(self.spark, self.detail, DETAIL_SCHEMA)
+        columns = [c for c in rows.columns if c not in ("mortgage_id", BATCH)]
+        latest = rows.groupBy("mortgage_id").agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+        return latest.select("mortgage_id", "row.*").where(F.col("first_email_date").isNotNull())
 
 
 def incremental_mortgage_detail(
-    spark: SparkSession,
-    sources: Sources,
-    landing_dir: str,
-    work_dir: str,
-    files_per_batch: int | None = 1,
-    buckets: int = 64,
+    spark: SparkSession, sources: Sources, landing_dir: str, work_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """Keep the detail mart under ``work_dir/detail`` current as event files land; return it.
+    """Keep the detail mart under ``work_dir`` current as event files land; return it.
 
     ``sources`` supplies the whole mortgages and applicants tables; its event table is not read.
-    State lives in ``work_dir/state`` and stream progress in ``work_dir/checkpoint``.
     """
-    mortgages = stg_mortgages(sources.mortgages)
-    applicants = stg_applicants(sources.applicants)
-    state_dir, detail_dir = f"{work_dir}/state", f"{work_dir}/detail"
-
-    refresh_changed_sources(mortgages, applicants, state_dir, detail_dir, buckets)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_event_batch(batch, mortgages, applicants, state_dir, detail_dir, buckets)
-
-    query = (
-        read_event_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return read_keyed_table(spark, detail_dir, DETAIL_SCHEMA)
+    shared_dir(spark)
+    table = DetailTable(sources, work_dir)
+    table.refresh_changed_sources()
+    run_on_events(spark, landing_dir, f"{work_dir}/checkpoint", table.apply_events, files_per_batch)
+    return table.read()
 
 
 def stream_engagement_spine(
-    spark: SparkSession,
-    sources: Sources,
-    landing_dir: str,
-    work_dir: str,
-    files_per_batch: int | None = 1,
-    buckets: int = 64,
+    spark: SparkSession, sources: Sources, landing_dir: str, work_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Keep the month 1-3 engagement flags of every cohort mortgage current as event files land; return them.
 
     The flags are columns of the incrementally kept detail mart, so late emails and events, repeated
     rows and new links have the same effect on both.
     """
-    detail = incremental_mortgage_detail(spark, sources, landing_dir, work_dir, files_per_batch, buckets)
-    return detail.select(*SPINE_COLUMNS)
+    return incremental_mortgage_detail(spark, sources, landing_dir, work_dir, files_per_batch).select(*SPINE_COLUMNS)

@@ -1,105 +1,36 @@
-"""Keyed tables updated in place by streaming micro-batches.
+"""Tables that streams add to, batch by batch.
 
-A keyed table is split by a hash bucket of its key. Merging a batch reads only the buckets it
-touches, writes their new rows to a folder of their own (``data/version=N``), and then appends one small
-file to ``buckets`` that makes version N the current one of these buckets. Files in use are never
-overwritten: a job that stops before that last step leaves the table as it was, and readers see
-either the old or the new buckets. Replaced versions stay until the table's owner removes them.
-
-Merges are idempotent: replaying a batch after a failure yields the same table, because a
-replaced key takes the same new row and a combined key (min or max) absorbs the same values
-again. Together with the stream's checkpoint this gives exactly-once results.
+Each micro-batch writes its rows, reduced to what readers need, into a partition of its own in a plain
+Parquet table, and readers reduce the rows of all batches per key. A batch that runs again after a stop
+replaces its own partition, so nothing is lost or counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.session import shared_dir
-
-BUCKET_COL = "key_bucket"
-
-
-def current_versions(spark: SparkSession, path: str) -> dict[int, int]:
-    """The current version of each bucket that has rows; at most one entry per bucket."""
-    try:
-        merges = spark.read.schema(f"{BUCKET_COL} int, version long").parquet(f"{path}/buckets")
-    except AnalysisException:
-        return {}
-    return {r[0]: r[1] for r in merges.groupBy(BUCKET_COL).agg(F.max("version")).collect()}
-
-
-def read_keyed(spark: SparkSession, path: str, ids: Sequence[int] | None = None) -> DataFrame | None:
-    """The current rows of a keyed table or of its buckets ``ids``; None if there are none."""
-    versions = current_versions(spark, path)
-    folders = [f"{path}/data/version={v}/{BUCKET_COL}={b}" for b, v in sorted(versions.items()) if ids is None or b in ids]
-    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("version") if folders else None
-
+BATCH = "batch"
 
-def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a keyed table's columns (without the bucket column); empty before its first row."""
-    df = read_keyed(spark, path)
-    empty = spark.createDataFrame([], schema)
-    return empty if df is None else df.select(*empty.columns)
 
+def put_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write the rows of one batch, in place of what an earlier attempt at it wrote."""
+    tagged = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
-def bucket_of(columns: Sequence[str], buckets: int) -> Column:
-    """The bucket of a row: a hash of ``columns`` modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
-
-
-def bucket_ids(df: DataFrame, columns: Sequence[str], buckets: int) -> list[int]:
-    """Distinct buckets of ``df``'s rows. At most ``buckets`` small integers reach the driver."""
-    return sorted(r[0] for r in df.select(bucket_of(columns, buckets).alias("b")).distinct().collect())
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches, each with its ``batch``; empty before the first one."""
+    try:
+        return spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, {BATCH} long")
 
-def merge_keyed(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    combine: dict[str, str] | None = None,
-    buckets: int = 64,
-    bucket_by: Sequence[str] | None = None,
-) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
 
-    Without ``combine``, each key in ``updates`` (one row per key) replaces the stored row. With
-    ``combine`` (column -> 'min' or 'max'), stored and new rows of a key are reduced together.
-    ``buckets`` and ``bucket_by`` (a subset of the keys; all keys by default) fix the table's
-    partitioning and must stay the same for a table's lifetime. Only the buckets that ``updates``
-    touches are read and rewritten.
-    """
-    spark = updates.sparkSession
-    shared_dir(spark)  # makes sure a checkpoint folder is set
-    by = list(bucket_by or keys)
-    # Materialise the updates once: they are read for the touched buckets and again for the
-    # merge, and for a stateful stream's batch a second evaluation would redo the state update.
-    keyed = updates.withColumn(BUCKET_COL, bucket_of(by, buckets)).checkpoint()
-    touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        return
-    current = read_keyed(spark, path, touched)
-    if current is not None:
-        in_touched = current.select(*keyed.columns)
-        if combine:
-            merged = in_touched.unionByName(keyed)
-        else:
-            merged = in_touched.join(keyed.select(*keys), list(keys), "left_anti").unionByName(keyed)
-    else:
-        merged = keyed
-    # All rows of a bucket in one task, so each rewritten bucket is one file rather than one per
-    # task; the combining aggregate reuses that partitioning (the bucket is one of its keys).
-    merged = merged.repartition(BUCKET_COL)
-    if combine:
-        aggs = [getattr(F, how)(c).alias(c) for c, how in combine.items()]
-        merged = merged.groupBy(*keys, BUCKET_COL).agg(*aggs).select(*keyed.columns)
-    version = max(current_versions(spark, path).values(), default=0) + 1
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET_COL).parquet(
-        f"{path}/data/version={version}"
-    )
-    switched = spark.createDataFrame([(b, version) for b in touched], f"{BUCKET_COL} int, version long")
-    switched.coalesce(1).write.mode("append").parquet(f"{path}/buckets")
+def next_batch(spark: SparkSession, path: str, schema: str) -> int:
+    """A number above those of all batches in a table."""
+    last = read_batches(spark, path, schema).agg(F.max(BATCH)).first()[0]
+    return 0 if last is None else last + 1

@@ -17,7 +17,7 @@ from cohortscope.sources import EVENTS_SCHEMA, Sources
 from cohortscope.streaming import events as streams
 from cohortscope.streaming.alerts import stream_intent_alerts
 from cohortscope.streaming.incremental import incremental_mortgage_detail, stream_engagement_spine
-from cohortscope.streaming.tables import merge_keyed, read_keyed_table
+from cohortscope.streaming.tables import put_batch, read_batches
 from tests.fixtures import EVENTS, edge_sources
 
 # an email for mortgage 1 dated before its current first email, arriving last
@@ -52,7 +52,7 @@ def test_stream_stg_events_equals_batch_and_resumes(spark, tmp_path):
 def test_stream_first_email_takes_late_earlier_email(spark, tmp_path):
     landing = tmp_path / "landing"
     _land(spark, landing, _batches())
-    out = streams.stream_first_email(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "cp"), buckets=4)
+    out = streams.stream_first_email(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "cp"))
     got = {r["mortgage_id"]: r["first_email_date"] for r in out.collect()}
     assert got[1] == dt.date(2025, 1, 20)
     expected = first_email(stg_events(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)))
@@ -62,7 +62,7 @@ def test_stream_first_email_takes_late_earlier_email(spark, tmp_path):
 def test_stream_monthly_volume_equals_nonzero_batch_counts(spark, tmp_path):
     landing = tmp_path / "landing"
     _land(spark, landing, _batches())
-    out = streams.stream_monthly_event_volume(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "cp"), buckets=4)
+    out = streams.stream_monthly_event_volume(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "cp"))
     batch = monthly_event_volume(alias_counts(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA))).filter("event_count > 0")
     assert _rows(out) == _rows(batch)
 
@@ -83,7 +83,7 @@ def test_incremental_detail_equals_batch_mart(spark, tmp_path):
     landing = tmp_path / "landing"
     _land(spark, landing, _batches())
     base = edge_sources(spark)
-    out = incremental_mortgage_detail(spark, base, str(landing), str(tmp_path / "work"), buckets=4)
+    out = incremental_mortgage_detail(spark, base, str(landing), str(tmp_path / "work"))
     full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)))
     assert _rows(out) == _rows(full.mart_mortgage_detail.select(*out.columns))
     assert out.groupBy("mortgage_id").count().filter("count > 1").count() == 0
@@ -93,7 +93,7 @@ def test_incremental_detail_without_consumer_activity(spark, tmp_path):
     # a made-up email whose consumer is missing: the mortgage joins the cohort with zero flags
     landing = tmp_path / "landing"
     _land(spark, landing, [[(1, None, 4, dt.datetime(2025, 1, 15), "email_sent")]])
-    out = incremental_mortgage_detail(spark, edge_sources(spark), str(landing), str(tmp_path / "work"), buckets=4)
+    out = incremental_mortgage_detail(spark, edge_sources(spark), str(landing), str(tmp_path / "work"))
     rows = out.collect()
     assert [(r["mortgage_id"], r["funnel_stage_reached"], r["engaged_m1_to_m3"]) for r in rows] == [(4, 0, 0)]
 
@@ -103,9 +103,9 @@ def test_stateful_streams_resume_without_double_counting(spark, tmp_path):
     batches = _batches()
     _land(spark, landing, batches[:2])
     table, cp = str(tmp_path / "t"), str(tmp_path / "cp")
-    streams.stream_monthly_event_volume(spark, str(landing), table, cp, buckets=4)
+    streams.stream_monthly_event_volume(spark, str(landing), table, cp)
     _land(spark, landing, batches[2:])
-    out = streams.stream_monthly_event_volume(spark, str(landing), table, cp, buckets=4)
+    out = streams.stream_monthly_event_volume(spark, str(landing), table, cp)
     batch = monthly_event_volume(alias_counts(spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA))).filter("event_count > 0")
     assert _rows(out) == _rows(batch)
 
@@ -115,9 +115,9 @@ def test_incremental_detail_resumes(spark, tmp_path):
     batches = _batches()
     base = edge_sources(spark)
     _land(spark, landing, batches[:1])
-    incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
+    incremental_mortgage_detail(spark, base, str(landing), work)
     _land(spark, landing, batches[1:])
-    out = incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
+    out = incremental_mortgage_detail(spark, base, str(landing), work)
     full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)))
     assert _rows(out) == _rows(full.mart_mortgage_detail.select(*out.columns))
 
@@ -126,28 +126,34 @@ def test_incremental_detail_follows_new_links_and_states(spark, tmp_path):
     landing, work = tmp_path / "landing", str(tmp_path / "work")
     base, events = edge_sources(spark), spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)
     _land(spark, landing, _batches())
-    incremental_mortgage_detail(spark, base, str(landing), work, buckets=4)
+    incremental_mortgage_detail(spark, base, str(landing), work)
     # made up for the test: every mortgage closes and every consumer joins mortgage 1, without a new event
     closed = base.mortgages.withColumn("mortgage_state", F.lit("redeemed"))
     joint = base.applicants.withColumns({"applicant_id": F.col("applicant_id") + 1000, "applicant_mortgage_id": F.lit(1).cast("long")})
     later = Sources(closed, base.applicants.union(joint), events)
-    out = incremental_mortgage_detail(spark, later, str(landing), work, buckets=4)
+    out = incremental_mortgage_detail(spark, later, str(landing), work)
     assert _rows(out) == _rows(Models(later).mart_mortgage_detail.select(*out.columns))
 
 
-def test_interrupted_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    path = str(tmp_path / "keyed")
-    merge_keyed(spark.createDataFrame([(1, 10), (2, 20)], "k long, v long"), path, ["k"], buckets=2)
-    # made up for the test: a stop after some new rows were written and before they became current
-    half = spark.createDataFrame([(1, 99, b) for b in (0, 1)], "k long, v long, key_bucket int")
-    half.write.partitionBy("key_bucket").parquet(f"{path}/data/version=2")
-    assert sorted(map(tuple, read_keyed_table(spark, path, "k long, v long").collect())) == [(1, 10), (2, 20)]
-    merge_keyed(spark.createDataFrame([(1, 11)], "k long, v long"), path, ["k"], buckets=2)
-    assert sorted(map(tuple, read_keyed_table(spark, path, "k long, v long").collect())) == [(1, 11), (2, 20)]
+def test_batch_that_runs_again_replaces_itself(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "k long, v long"
+    assert read_batches(spark, path, schema).collect() == []
+    for batch, row in ((0, (1, 10)), (1, (1, 20)), (1, (1, 21))):
+        put_batch(spark.createDataFrame([row], schema), path, batch)
+    assert _rows(read_batches(spark, path, schema)) == [(1, 10, 0), (1, 21, 1)]
 
 
-def test_keyed_table_without_rows_is_empty(spark, tmp_path):
-    assert read_keyed_table(spark, str(tmp_path / "none"), "k long").collect() == []
+def test_incremental_detail_follows_moved_dates_and_deleted_mortgages(spark, tmp_path):
+    landing, work, base = tmp_path / "landing", str(tmp_path / "work"), edge_sources(spark)
+    events = spark.createDataFrame(ALL_EVENTS, EVENTS_SCHEMA)
+    _land(spark, landing, [ALL_EVENTS])
+    # made up for the test: an open mortgage's expiry date turns out to be its close date, and mortgage 3 is deleted
+    dated = F.when(F.col("mortgage_id") == 2, F.col("mortgage_expiry_date")).otherwise(F.col("mortgage_closed_date"))
+    kept = F.when(F.col("mortgage_id") != 2, F.col("mortgage_expiry_date"))
+    later = base.mortgages.withColumns({"mortgage_closed_date": dated, "mortgage_expiry_date": kept}).where("mortgage_id <> 3")
+    for mortgages in (base.mortgages, later, base.mortgages):
+        out = incremental_mortgage_detail(spark, Sources(mortgages, base.applicants, events), str(landing), work)
+        assert _rows(out) == _rows(Models(Sources(mortgages, base.applicants, events)).mart_mortgage_detail.select(*out.columns))
 
 
 def test_engagement_spine_follows_late_email_and_resumes(spark, tmp_path):
@@ -156,7 +162,7 @@ def test_engagement_spine_follows_late_email_and_resumes(spark, tmp_path):
     for batch in (ALL_EVENTS[:9], ALL_EVENTS[9:]):
         _land(spark, landing, [batch])
         seen += batch
-        out = stream_engagement_spine(spark, base, str(landing), work, buckets=4)
+        out = stream_engagement_spine(spark, base, str(landing), work)
         full = Models(Sources(base.mortgages, base.applicants, spark.createDataFrame(seen, EVENTS_SCHEMA)))
         assert _rows(out) == _rows(full.engagement_spine.select(*out.columns))
 
