@@ -16,8 +16,10 @@ from cohortscope.plans.models import Models
 from cohortscope.sources import EVENTS_SCHEMA, Sources
 from cohortscope.streaming import events as streams
 from cohortscope.streaming.alerts import stream_intent_alerts
+from cohortscope.streaming.reminders import stream_unanswered_emails
 from cohortscope.streaming.incremental import incremental_mortgage_detail, stream_engagement_spine
 from cohortscope.streaming.tables import put_batch, read_batches
+from cohortscope.streaming.visits import stream_visits
 from tests.fixtures import EVENTS, edge_sources
 
 # an email for mortgage 1 dated before its current first email, arriving last
@@ -178,3 +180,33 @@ def test_intent_alerts_once_per_event_and_open_mortgage(spark, tmp_path):
         (10, 4, 12, dt.date(2025, 4, 1), "B", dt.date(2027, 1, 1)),
         (20, 2, 10, dt.date(2025, 5, 5), "A", dt.date(2026, 6, 12)),
     ]
+
+
+def _at(day: int, hour: int = 0, minute: int = 0, second: int = 0) -> dt.datetime:
+    return dt.datetime(2025, 5, day, hour, minute, second)
+
+
+def test_unanswered_emails_follow_late_clicks_and_emails(spark, tmp_path):
+    # made up for the test: consumer 1 clicks exactly a week later, consumer 2 a second too late, consumer 3 at once
+    emails = [(1, 1, 5, _at(1), "email-sent"), (2, 2, None, _at(1), "email_sent"), (3, 3, 5, _at(1), "email_sent"), (4, 4, 5, _at(9), "email_sent")]
+    clicks = [(5, 2, None, _at(8, 0, 0, 1), "email_clicked"), (6, 3, None, _at(1), "email_clicked"), (7, 9, None, _at(15), "logged_in")]
+    late = [(8, 1, None, _at(8), "email-clicked"), (1, 1, 5, _at(1), "email-sent"), (9, 2, 5, _at(3), "email_sent")]
+    second, third, first = (2, 2, None, _at(1)), (3, 3, 5, _at(1)), (1, 1, 5, _at(1))
+    seen = []
+    for batches, expected in (([emails, clicks], [first, second, third]), ([late], [second, third])):
+        _land(spark, tmp_path / "landing", batches)
+        seen = _rows(stream_unanswered_emails(spark, str(tmp_path / "landing"), str(tmp_path / "work")))
+        assert seen == sorted(expected, key=repr)
+
+
+def test_visits_grow_and_join_with_late_events(spark, tmp_path):
+    # made up for the test: 29 minutes go on with a visit, 30 end it, and a visit can pass midnight
+    first = [(1, 1, None, _at(1, 10), "logged_in"), (2, 1, None, _at(1, 10, 29), "intent"), (3, 1, None, _at(1, 10, 59), "intent"), (4, 2, None, _at(1, 23, 50), "intent")]
+    late = [(5, 1, None, _at(1, 10, 40), "email-clicked"), (1, 1, None, _at(1, 10), "logged_in"), (6, 2, None, _at(2, 0, 10), "intent"), (4, 2, None, _at(2, 0, 15), "intent"), (7, 2, None, _at(2, 0, 20), "page_view")]
+    steps = (
+        (first, [(1, _at(1, 10), _at(1, 10, 29), 2), (1, _at(1, 10, 59), _at(1, 10, 59), 1), (2, _at(1, 23, 50), _at(1, 23, 50), 1)]),
+        (late, [(1, _at(1, 10), _at(1, 10, 59), 4), (2, _at(1, 23, 50), _at(2, 0, 15), 2)]),  # event 4 came again at another time
+    )
+    for rows, expected in steps:
+        _land(spark, tmp_path / "landing", [rows])
+        assert _rows(stream_visits(spark, str(tmp_path / "landing"), str(tmp_path / "work"))) == expected
