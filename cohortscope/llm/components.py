@@ -15,6 +15,11 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def renewed(df: DataFrame) -> DataFrame:
+    """``df`` with columns that Spark tells apart from those it was made of, as grouping it with its own source needs."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def _size(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.col("v").cast("decimal(38,0)")), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 

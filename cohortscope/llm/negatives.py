@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.llm.components import kept
+from cohortscope.llm.components import kept, renewed
 
 POSITIVES, NEGATIVES = 5, 10
 #: A negative scores between these percentages of the positive's score.
@@ -83,8 +83,7 @@ def _meet(rows: DataFrame, anchors: DataFrame, search: Callable, schema: str) ->
     parts, sides = (-(-df.count() // BLOCK_ROWS) or 1 for df in (rows, anchors))
     every = {n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (parts, sides)}
     left = rows.withColumns({"part": (F.col("row") % parts).cast("int"), "side": every[sides]})
-    renewed = anchors.select(*[F.col(c).alias(c) for c in anchors.columns])  # Spark tells both sides apart by their columns
-    right = renewed.withColumns({"part": every[parts], "side": F.pmod(F.xxhash64("row"), F.lit(sides)).cast("int")})
+    right = renewed(anchors).withColumns({"part": every[parts], "side": F.pmod(F.xxhash64("row"), F.lit(sides)).cast("int")})
 
     def compare(candidates: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -5,6 +5,10 @@ each document is cut into short overlapping sections named by an anchor: the sma
 strings within a passage. Equal passages have equal anchors, wherever they are. Anchors that occur in a
 single document rule out most of the corpus. The other sections meet by anchor, and an index over them
 tells which passages an earlier document has.
+
+Documents are dealt into chunks of a few megabytes. A chunk sends its anchors as packed blocks and gets back one
+bit for each. Of equal sections within a chunk only the earliest travels on, so a passage that very many
+documents share arrives at most once from each chunk.
 """
 
 from __future__ import annotations
@@ -13,18 +17,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.components import kept
+from cohortscope.llm.components import kept, renewed
 
 #: A passage of this many bytes that an earlier document has is removed.
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 16
 #: Bytes of text that one index covers; only a single anchor with more distinct sections exceeds it.
 INDEX_BYTES = 400_000
+#: Bytes of text in a chunk, and of text whose anchors are compared in one task.
+CHUNK_BYTES, COMPARED_BYTES = 4_000_000, 64_000_000
 NO_SOURCE = np.iinfo(np.int64).max
 
+ROW = "place long, mark long"  # a document's place in the order of ids, and a hash of its text
+SENT = f"anchor long, section binary, {ROW}, first long, last long"
+SPANS = f"{ROW}, first long, last long"
+
 
 def _lowest(x: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbours."""
@@ -128,46 +139,77 @@ class RunLengthIndex:
             own, place = own[more], (self.leads[run] + place - self.starts[run])[more]
 
 
-def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows sorted by anchor, those whose anchor another row has."""
-    held = pd.DataFrame({"anchor": [], "doc_id": []}, dtype=np.int64)
-    seen = None
-    for b in batches:
-        rows = pd.concat([held, b])
-        a = rows["anchor"].to_numpy()
-        if not len(a):
-            continue
-        same = np.append(a[1:] == a[:-1], False)
-        shared = same | np.append(a[0] == seen, same[:-1])
-        yield rows[shared][:-1] if shared[-1] else rows[shared]
-        held, seen = rows.iloc[-1:], a[-2] if len(a) > 1 else seen
-    if len(held) and held["anchor"].iloc[0] == seen:
-        yield held
+def _packed(anchors: np.ndarray) -> bytes:
+    """Sorted numbers with their bytes turned so that equal leading ones lie together, which compresses well."""
+    return np.ascontiguousarray(anchors.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _rows(table: pa.Table, *columns: str) -> list[tuple]:
+    """Some columns of a table as rows. A side without rows in a group comes without columns."""
+    return list(zip(*(table[c].to_pylist() for c in columns), strict=True)) if len(table) else []
+
+
+def _texts(chunk: pa.Table, copies: pa.Table) -> Iterator[tuple[int, int, bytes]]:
+    """Place, mark and text of a chunk's documents, in the order of their ids and without whole copies of earlier ones."""
+    known = set(_rows(copies, "place", "mark"))
+    yield from sorted((r for r in _rows(chunk, "place", "mark", "text") if r[:2] not in known), key=lambda r: r[:2])
+
+
+def _anchors(found: list[tuple], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's different anchors, in the order of the tasks that compare them, and how many go to each."""
+    every = np.concatenate([np.zeros(0, dtype=np.int64), *[np.unique(f[2]) for f in found]])
+    return every[np.lexsort((every, every % parts))], np.bincount(every % parts, minlength=parts)
+
+
+def _met(rows: list[tuple[int, int, bytes]], found: list[tuple], shared: np.ndarray) -> pa.Table:
+    """Sections with shared anchors, of equal ones the earliest, and the spans that these already cover in later documents."""
+    out: list[tuple] = []
+    earliest: dict[tuple[int, bytes], int] = {}
+    for (place, mark, text), (first, last, keys) in zip(rows, found, strict=True):
+        at = np.minimum(np.searchsorted(shared, keys), max(len(shared) - 1, 0))
+        chosen = shared[at] == keys if len(shared) else np.zeros(len(keys), dtype=bool)
+        covered = None
+        for k, a, z in zip(keys[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True):
+            section = text[a:z]
+            if earliest.setdefault((k, section), place) == place:
+                out.append((k, section, place, mark, a, z))
+            elif covered and a <= covered[5]:
+                covered[5] = z
+            else:
+                covered = [-1 - (mark & 0xFFFFFFFF), None, place, mark, a, z]  # any task may pass it on
+                out.append(covered)
+    columns = list(zip(*out, strict=True)) if out else [[]] * 6
+    types = (pa.int64(), pa.binary(), *[pa.int64()] * 4)
+    names = [c.split()[0] for c in SENT.split(", ")]
+    return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)})
 
 
 def _earlier(batches: Iterator[pd.DataFrame], passage: int) -> Iterator[pd.DataFrame]:
-    """Marks ``doc_id``, ``first``, ``last`` from sections sorted by anchor, content and document."""
+    """Spans that earlier documents have, from sections sorted by anchor, content and place."""
     texts: list[bytes] = []
-    where: list[tuple[int, int]] = []
+    where: list[tuple[int, int, int]] = []
     size, fresh, last = 0, 0, None  # fresh: where the current anchor's texts begin
 
     def index() -> pd.DataFrame:
-        sources = np.array([d for d, _ in where], dtype=np.int64)
-        starts = np.array([s for _, s in where], dtype=np.int64)
+        places, rows, starts = (np.array(x, dtype=np.int64) for x in zip(*where, strict=True))
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         marks = []
-        for own, back, source in RunLengthIndex(texts, sources, passage).stream():
-            hit = source < sources[own]
+        for own, back, source in RunLengthIndex(texts, places, passage).stream():
+            hit = source < places[own]
             own, back = own[hit], back[hit]
             first = starts[own] + lengths[own] - back
-            marks.append(pd.DataFrame({"doc_id": sources[own], "first": first, "last": first + passage}))
+            marks.append(pd.DataFrame({"place": places[own], "mark": rows[own], "first": first, "last": first + passage}))
         return _joined(pd.concat(marks))
 
     for b in batches:
         whole = []
-        for anchor, text, doc, start in zip(b["anchor"], b["section"], b["doc_id"], b["start"], strict=True):
-            if last is not None and anchor == last[0] and text == last[1] and doc > last[2]:
-                whole.append((doc, start, start + len(text)))
+        for anchor, text, place, row, start, end in b.itertuples(index=False, name=None):
+            if text is None or (last is not None and anchor == last[0] and text == last[1] and place > last[2]):
+                whole.append((place, row, start, end))
                 continue
             if last is None or anchor != last[0]:
                 if len(texts) == fresh + 1:  # all sections of this anchor are equal: nothing else to compare
@@ -178,85 +220,109 @@ def _earlier(batches: Iterator[pd.DataFrame], passage: int) -> Iterator[pd.DataF
                     texts, where, size = [], [], 0
                 fresh = len(texts)
             texts.append(text)
-            where.append((doc, start))
+            where.append((place, row, start))
             size += len(text)
-            last = (anchor, text, doc)
-        yield pd.DataFrame(whole, columns=["doc_id", "first", "last"])
+            last = (anchor, text, place)
+        yield pd.DataFrame(whole, columns=["place", "mark", "first", "last"])
     if len(texts) > 1:
         yield index()
 
 
 def _joined(marks: pd.DataFrame) -> pd.DataFrame:
-    """Marks of each document with overlapping and touching ones made one."""
-    marks = marks.sort_values(["doc_id", "first"])
-    doc, first, last = (marks[c].to_numpy() for c in ("doc_id", "first", "last"))
-    if not len(doc):
+    """Spans of each document with overlapping and touching ones made one."""
+    marks = marks.sort_values(["place", "mark", "first"])
+    if not len(marks):
         return marks
-    # within a document, marks have one length or are few, so a running maximum per document is short work
-    reach = marks.groupby("doc_id")["last"].cummax().to_numpy()
-    new = np.append(True, (doc[1:] != doc[:-1]) | (first[1:] > reach[:-1]))
-    at = np.flatnonzero(new)
-    return pd.DataFrame({"doc_id": doc[at], "first": first[at], "last": np.maximum.reduceat(last, at)})
+    place, row, first, last = (marks[c].to_numpy() for c in ("place", "mark", "first", "last"))
+    other = np.append(True, (place[1:] != place[:-1]) | (row[1:] != row[:-1]))
+    reach = marks.groupby(np.cumsum(other))["last"].cummax().to_numpy()
+    at = np.flatnonzero(other | np.append(True, first[1:] > reach[:-1]))
+    return pd.DataFrame({"place": place[at], "mark": row[at], "first": first[at], "last": np.maximum.reduceat(last, at)})
+
 
+def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """What is left of a text without some spans, and how many separate runs they make."""
+    left, end, runs = [], 0, 0
+    for first, last in sorted(spans):
+        if first > end or not runs:
+            left.append(text[end:first])
+            runs += 1
+        end = max(end, last)
+    return b"".join([*left, text[end:]]), runs
 
-def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, others: list[str] | None = None) -> DataFrame:
     """Cut every passage of ``passage`` bytes or more that also starts in a document with a smaller ``doc_id``.
 
     Texts are compared as UTF-8 bytes, as they come in, so what one document loses does not protect
-    another. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``left``,
-    the remaining bytes. Null texts are empty, and those shorter than a passage stay as they are;
-    repeats within one document stay. Rows with equal ``doc_id`` count as one document. An empty table
-    gives an empty result. Very long texts are handled whole.
+    another. Returns per row its ``doc_id``, the columns named in ``others``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs) and ``left``, the remaining bytes.
+
+    Null texts are empty, and those shorter than a passage stay as they are; repeats within one document stay.
+    Rows with equal ``doc_id`` don't take passages from each other, and rows without an id come after all
+    others. Columns not named in ``others`` are ignored. An empty table gives an empty result. Very long texts are handled whole.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    others = others or []
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, parts = (int(n_bytes // size) + 1 for size in (CHUNK_BYTES, COMPARED_BYTES))
+    kept_columns = [F.col(c).alias(f"other_{i}") for i, c in enumerate(others)]
+    read = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_SOURCE)).alias("place"), F.xxhash64(text).alias("mark"),
+        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *kept_columns,
+    )
+
+    def chunk_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("chunk", F.pmod(F.xxhash64("place", "mark"), F.lit(chunks)).cast("int"))
 
     # exact copies of a whole text need no index: all but the first are covered
-    named = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
-    firsts = kept(named.groupBy("digest").agg(F.min("doc_id").alias("original")))
-    copies = kept(named.where(F.col("n_bytes") >= passage).join(firsts, "digest").where("doc_id > original").select("doc_id", "n_bytes"))
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            found = [np.unique(sections(t, passage)[2]) for t in b["text"]]
-            if found:
-                yield pd.DataFrame({"anchor": np.concatenate(found), "doc_id": np.repeat(b["doc_id"].to_numpy(), [len(f) for f in found])})
-
-    marked = texts.mapInPandas(mark, "anchor long, doc_id long")
-    shared = marked.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_shared, "anchor long, doc_id long")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "doc_id", "left_anti")
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out: list[tuple] = []
-            for doc, text, own in zip(b["doc_id"], b["text"], b["anchors"], strict=True):
-                if own is None:
-                    continue
-                first, last, keys = sections(text, passage)
-                chosen = np.isin(keys, own)
-                first, last = first[chosen].tolist(), last[chosen].tolist()
-                out += [(k, text[a:z], doc, a) for k, a, z in zip(keys[chosen].tolist(), first, last, strict=True)]
-            yield pd.DataFrame(out, columns=["anchor", "section", "doc_id", "start"])
-
-    # both joins with the texts are left joins of one plan, so Spark shuffles the texts once and reuses them
-    near = texts.join(by_doc, "doc_id", "left").mapInPandas(meet, "anchor long, section binary, doc_id long, start long")
-    met = near.repartition("anchor").sortWithinPartitions("anchor", "section", "doc_id")
-    marks = met.mapInPandas(lambda b: _earlier(b, passage), "doc_id long, first long, last long")
-    marks = marks.union(copies.select("doc_id", F.lit(0).cast("long"), "n_bytes"))
-    spans = marks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for doc, text, spans_ in zip(b["doc_id"], b["text"], b["spans"], strict=True):
-                left, end, runs = [], 0, 0
-                for s in spans_ if spans_ is not None else []:
-                    first, last = s["first"], min(s["last"], len(text))
-                    if first > end or not runs:
-                        left.append(text[end:first])
-                        runs += 1
-                    end = max(end, last)
-                left = b"".join([*left, text[end:]])
-                out.append((doc, len(text), len(text) - len(left), runs, left))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "left"])
-
-    return texts.join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, left binary")
+    named = read.select("place", "mark", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("last"))
+    firsts = kept(named.groupBy("digest").agg(F.min("place").alias("original")))
+    copied = named.where(F.col("last") >= passage).join(firsts, "digest").where("place > original")
+    copies = chunk_of(kept(copied.select("place", "mark", F.lit(0).cast("long").alias("first"), "last").distinct()))
+    # every use of the texts has the same columns and partitioning, so Spark shuffles them once
+    texts = chunk_of(read).groupBy("chunk")
+
+    def mark(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        anchors, counts = _anchors([sections(t, passage) for _, _, t in _texts(chunk, known)], parts)
+        used = np.flatnonzero(counts)
+        blocks = np.split(anchors, np.cumsum(counts[used])[:-1]) if len(used) else []
+        name = chunk["chunk"][0].as_py() if len(chunk) else 0
+        return pa.table({"chunk": pa.array([name] * len(used), pa.int32()), "part": pa.array(used, pa.int32()), "block": pa.array(map(_packed, blocks), pa.binary())})
+
+    def compare(blocks: pa.Table) -> pa.Table:
+        own = [_unpacked(b) for b in blocks["block"].to_pylist()]
+        every, counts = np.unique(np.concatenate(own), return_counts=True)
+        shared = every[counts > 1]
+        bits = [np.packbits(np.isin(b, shared)).tobytes() for b in own]
+        return pa.table({"chunk": blocks["chunk"], "part": blocks["part"], "block": pa.array(bits, pa.binary())})
+
+    def meet(chunk: pa.Table, notes: pa.Table) -> pa.Table:
+        rows = list(_texts(chunk, notes.filter(notes["part"].is_null()) if len(notes) else notes))
+        found = [sections(t, passage) for _, _, t in rows]
+        anchors, counts = _anchors(found, parts)
+        answers = dict(_rows(notes, "part", "block"))
+        bits = [np.unpackbits(np.frombuffer(answers[p], dtype=np.uint8), count=counts[p]) for p in np.flatnonzero(counts).tolist()]
+        shared = np.unique(anchors[np.concatenate(bits) > 0]) if bits else anchors
+        return _met(rows, found, shared)
+
+    def cut(chunk: pa.Table, marks: pa.Table) -> pa.Table:
+        spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for place, row, first, last in _rows(marks, "place", "mark", "first", "last"):
+            spans.setdefault((place, row), []).append((first, last))
+        whole = _rows(chunk, "place", "mark", "text")
+        done = [_without(t, spans[r]) if (r := (place, row)) in spans else (t, 0) for place, row, t in whole]
+        sizes = np.array([(len(t), len(t) - len(left), runs) for (_, _, t), (left, runs) in zip(whole, done, strict=True)], dtype=np.int64).reshape(-1, 3).T
+        out = {c: chunk[c] for c in ("doc_id", *(f"other_{i}" for i in range(len(others))))}
+        out |= {c: pa.array(v) for c, v in zip(("n_bytes", "n_removed", "n_spans"), sizes, strict=True)}
+        return pa.table(out | {"left": pa.array([left for left, _ in done], pa.binary())})
+
+    blocks = texts.cogroup(renewed(copies).groupBy("chunk")).applyInArrow(mark, "chunk int, part int, block binary")
+    answers = blocks.groupBy("part").applyInArrow(compare, "chunk int, part int, block binary")
+    notes = answers.unionByName(copies.select("chunk", "place", "mark"), allowMissingColumns=True)
+    sent = texts.cogroup(renewed(notes).groupBy("chunk")).applyInArrow(meet, SENT)
+    sorted_by_anchor = sent.repartition("anchor").sortWithinPartitions("anchor", "section", "place")
+    marks = chunk_of(sorted_by_anchor.mapInPandas(lambda b: _earlier(b, passage), SPANS)).unionByName(copies)
+    carried = "".join(f"other_{i} {docs.schema[c].dataType.simpleString()}, " for i, c in enumerate(others))
+    result = texts.cogroup(renewed(marks).groupBy("chunk")).applyInArrow(cut, f"doc_id long, {carried}n_bytes long, n_removed long, n_spans long, left binary")
+    return result.withColumnsRenamed({f"other_{i}": c for i, c in enumerate(others)})

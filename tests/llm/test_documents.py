@@ -17,6 +17,9 @@ from cohortscope.llm import lattice, mixing, packing, repeats, simhash, token_co
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, component string"
 
+#: An id that a double cannot hold.
+LARGE = 2**60 + 1
+
 
 def _texts(n: int = 60, seed: int = 1) -> list[str | None]:
     """Made-up sentences, copies with small changes, a shared passage, and odd cases."""
@@ -105,6 +108,17 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert found == expected
 
 
+def test_repeated_passages_with_equal_null_and_large_ids(spark):
+    """Passages go to the row that comes first by id; rows under one id keep theirs. Texts are made up."""
+    shared, other = "this passage of well over fifty bytes stands in several of the texts", "and this second one is also longer than fifty bytes in all"
+    rows = [(7, shared), (7, f"{shared} here"), (7, f"x {other}"), (None, f"{other} {shared}"), (None, other), (LARGE, f"a {shared}"), (9, f"b {other} b"), (5, None), (5, shared[:49])]
+    docs_ = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, place int").repartition(3)
+    found = {r.place: (r.doc_id, bytes(r.left).decode(), r.n_spans) for r in repeats.remove_repeats(docs_, others=["place"]).collect()}
+    left = [shared, f"{shared} here", f"x {other}", "", "", "a ", "b b", "", shared[:49]]  # a space before both copies goes, too
+    spans = [0, 0, 0, 1, 1, 1, 1, 0, 0]
+    assert found == {n: (d, kept, k) for n, ((d, _), kept, k) in enumerate(zip(rows, left, spans, strict=True))}
+
+
 def test_packing_is_gapless_and_loses_no_id(docs, texts):
     path = tokens.tokenizer_path("word_bpe_49k.json")
     pieces = packing.pack(docs, path).orderBy("doc_id", "start").collect()
