@@ -39,12 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones have; bytes of a character cut in half go too."""
-    found = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("left").alias("_left")).dropDuplicates(["doc_id"])
-    cut = docs.join(found, "doc_id", "left")
-    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(_readable(F.col("_left")))
-    cut = cut.withColumn("text", text)
+    found = repeats.remove_repeats(docs.withColumn("_null", F.col("text").isNull()), others=[c for c in docs.columns if c not in ("doc_id", "text")] + ["_null"])
+    cut = found.withColumn("text", F.when(~F.col("_null"), F.when(F.col("n_removed") > 0, _readable(F.col("left"))).otherwise(F.col("left").cast("string"))))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+        shorter = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 
 
