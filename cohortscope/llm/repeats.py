@@ -292,9 +292,9 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, others: list[s
 
     def compare(blocks: pa.Table) -> pa.Table:
         own = [_unpacked(b) for b in blocks["block"].to_pylist()]
-        every, counts = np.unique(np.concatenate(own), return_counts=True)
-        shared = every[counts > 1]
-        bits = [np.packbits(np.isin(b, shared)).tobytes() for b in own]
+        _, which, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        shared = np.split(counts[which] > 1, np.cumsum([len(b) for b in own])[:-1])
+        bits = [np.packbits(s).tobytes() for s in shared]
         return pa.table({"chunk": blocks["chunk"], "part": blocks["part"], "block": pa.array(bits, pa.binary())})
 
     def meet(chunk: pa.Table, notes: pa.Table) -> pa.Table:
