@@ -139,9 +139,9 @@ def nearest(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, sure: float
     other row is a candidate. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
     product in double precision. Queries with fewer candidates get them all. Vectors that cannot be
     compared (see :func:`usable_vectors`) take no part, and the others meet those of their own length;
-    an empty table gives an empty result.
+    rows without an id take no part, other columns are ignored, and an empty table gives an empty result.
     """
-    vectors = kept(usable_vectors(rows))
+    vectors = kept(usable_vectors(rows).where("vec_id IS NOT NULL"))
     asked = rows.where(is_query).select(F.col("vec_id").cast("long").alias("vec_id")).distinct().withColumn("ask", F.lit(True))
     lengths = [r["n"] for r in vectors.select(F.size("v").alias("n")).distinct().orderBy("n").collect()]
     parts = [_nearest_of_length(vectors.where(F.size("v") == n), asked, k, sure) for n in lengths or [0]]

@@ -20,7 +20,7 @@ ROUND_TOKENS = 4_000_000
 #: Cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n, for the dense layers and for attention.
 LINEAR, QUADRATIC = 1.0, 1.0 / 2048
 
-SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+SCHEMA = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def assign(lengths: list[int], sizes: list[int]) -> list[tuple[int, int, int, int, int]]:
@@ -91,5 +91,6 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS
         if held:
             yield round_of([sequence_tokens] * (held // sequence_tokens) + _powers(held % sequence_tokens))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, SCHEMA)
+    # ids travel as text, as pandas would round large ones next to a null
+    texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(run, SCHEMA).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -114,5 +114,7 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT) ->
             yield pd.DataFrame({"doc_id": b["doc_id"], "n_bytes": b["n_bytes"], "n_tokens": n, "over_limit": [x > limit for x in n]})
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return rows.mapInPandas(run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    # ids travel as text, as pandas would round large ones next to a null
+    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
+    counted = rows.mapInPandas(run, "doc_id string, n_bytes long, n_tokens long, over_limit boolean")
+    return counted.withColumn("doc_id", F.col("doc_id").cast("long"))

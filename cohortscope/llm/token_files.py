@@ -30,6 +30,10 @@ def _at(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
 
 
+#: Stands for a missing id in the files.
+NO_ID = -(2**63)
+
+
 def _write(fs: pafs.FileSystem, path: str, data: Iterator[bytes]) -> None:
     """A file appears under its name only when it is whole, whichever attempt of a task writes it."""
     with fs.open_output_stream(own := f"{path}.{uuid.uuid4().hex}") as out:
@@ -43,7 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     ``folder`` is a path or URI that all executors share. Null and empty texts hold the end id alone;
     rows with equal ``doc_id`` stay, next to each other, in the order of their texts; an empty table
-    writes no part. Returns the table of parts: ``part``, ``n_docs``, ``n_ids``, ``width`` in bytes,
+    writes no part. Rows without an id come first. Returns the table of parts: ``part``, ``n_docs``, ``n_ids``, ``width`` in bytes,
     and ``base``, the ids in all parts before it.
     """
     width = 2 if max(vocabulary, end_id + 1) <= WIDE_VOCABULARY else 4
@@ -57,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             for b in batches:
                 for doc, text in zip(b["doc_id"], b["text"], strict=True):
                     packed = np.frombuffer(encode(tokenizer, text) + end, dtype="<u4")
-                    ids.append(doc)
+                    ids.append(NO_ID if doc is None else int(doc))
                     offsets.append(offsets[-1] + len(packed))
                     yield packed.astype(f"<u{width}").tobytes()
 
@@ -72,6 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     fs.create_dir(top, recursive=True)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = ordered.withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas would round large ids next to a null
     table = f"{folder}/parts"
     ordered.mapInPandas(run, "part int, n_docs long, n_ids long, width int").write.parquet(table)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per part
@@ -99,7 +104,9 @@ def read_token_files(spark: SparkSession, folder: str, parts: DataFrame) -> Data
             for at in range(0, len(docs), 10_000):
                 o = np.asarray(offsets[at : at + 10_001])
                 sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(o[:-1], o[1:], strict=True)]
-                yield pd.DataFrame({"doc_id": docs[at : at + 10_000], "start": p.base + o[:-1], "n_tokens": np.diff(o), "ids_crc32": sums})
+                own = docs[at : at + 10_000]
+                named = pd.arrays.IntegerArray(np.array(own), np.asarray(own == NO_ID))
+                yield pd.DataFrame({"doc_id": named, "start": p.base + o[:-1], "n_tokens": np.diff(o), "ids_crc32": sums})
 
     spread = parts.repartition(spark.sparkContext.defaultParallelism * 4, "part")
     return spread.mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -275,3 +275,25 @@ def test_vocabulary_letters_cover_all_bytes():
     letters = token_counts._byte_letters()
     assert sorted(letters.values()) == list(range(256)) and letters.keys() <= vocab.keys()
     assert os.path.isabs(tokens.tokenizer_path("x", "/somewhere"))
+
+
+def test_ids_stay_exact_next_to_a_null(spark, tmp_path):
+    """Null, very large and repeated ids in one batch; texts are made up."""
+    rows = [(LARGE, "some words here"), (None, "other words"), (LARGE, "some words here"), (LARGE + 1, None), (3, "")]
+    odd = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    ids = sorted((r[0] for r in rows), key=repr)
+
+    def path(name: str) -> str:
+        return tokens.tokenizer_path(name)
+
+    parts = token_files.write_token_files(odd, str(tmp_path / "files"), path("byte_bpe_50k.json"))
+    results = {
+        "simhash": simhash.simhash_groups(odd),
+        "packing": packing.pack(odd, path("word_bpe_49k.json")).where("start = 0"),
+        "counts": token_counts.token_counts(odd, path("byte_bpe_50k.json")),
+        "scores": lattice.score_texts(odd, F.lit(True), path("piece_bpe_32k.model")),
+        "files": token_files.read_token_files(spark, str(tmp_path / "files"), parts),
+        "repeats": repeats.remove_repeats(odd),
+    }
+    for name, found in results.items():
+        assert sorted((r["doc_id"] for r in found.collect()), key=repr) == ids, name
