@@ -39,8 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones have; bytes of a character cut in half go too."""
-    found = repeats.remove_repeats(docs.withColumn("_null", F.col("text").isNull()), others=[c for c in docs.columns if c not in ("doc_id", "text")] + ["_null"])
-    cut = found.withColumn("text", F.when(~F.col("_null"), F.when(F.col("n_removed") > 0, _readable(F.col("left"))).otherwise(F.col("left").cast("string"))))
+    no_text = max(docs.columns, key=len) + "_null"  # longer than any other name, so it clashes with none
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = repeats.remove_repeats(docs.withColumn(no_text, F.col("text").isNull()), others=[*others, no_text])
+    cut = found.withColumn("text", F.when(~F.col(no_text), F.when(F.col("n_removed") > 0, _readable(F.col("left"))).otherwise(F.col("left").cast("string"))))
     if "n_chars" in docs.columns:
         shorter = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType))
