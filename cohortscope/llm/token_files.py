@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortscope.llm.tokens import encode
+from cohortscope.llm.tokens import encode, highest_id
 
 END_ID = 0
 WIDE_VOCABULARY = 1 << 16
@@ -42,7 +42,7 @@ def _write(fs: pafs.FileSystem, path: str, data: Iterator[bytes]) -> None:
     fs.move(own, path)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, vocabulary: int = 50_257) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Encode every whole text, add ``end_id``, and write the ids to ``folder`` in ascending ``doc_id`` order.
 
     ``folder`` is a path or URI that all executors share. Null and empty texts hold the end id alone;
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     writes no part. Rows without an id come first. Returns the table of parts: ``part``, ``n_docs``, ``n_ids``, ``width`` in bytes,
     and ``base``, the ids in all parts before it.
     """
-    width = 2 if max(vocabulary, end_id + 1) <= WIDE_VOCABULARY else 4
+    width = 2 if max(highest_id(tokenizer), end_id) < WIDE_VOCABULARY else 4
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

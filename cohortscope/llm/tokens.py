@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
+from functools import reduce
+from operator import add
 
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -31,46 +35,110 @@ def spaced_words(text: str) -> list[str]:
     return out
 
 
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+LETTERS = re.compile(f" ?[{LATIN}]+")
+#: Cuts a word where every pre-tokenizer does: between Latin letters, marks and a single line break.
+PIECES = re.compile(f" ?[{LATIN}]+| ?[.,;:!?]+|\n(?!\n)")
+
+
+def _turned(word: str) -> str:
+    """A word's key in the memory from its text, or the reverse: nearly all words follow a space, so that one is left out."""
+    return word[1:] if word[:1] == " " else " " + word
+
+
 class WordMemo:
-    """Looks values of words up, computing those of new ones in batches; at most ``room`` words are held."""
+    """Looks values of words up, computing those of new ones in batches; a word's value is the sum over its pieces.
+
+    Words are held in two generations of about ``room`` bytes each. When the recent one is full, words
+    that did not come up in it are forgotten, so frequent words stay and long ones cannot pile up.
+    """
 
-    def __init__(self, compute, room: int = 1_000_000):
-        self.compute, self.room, self.first, self.later = compute, room, {}, {}
+    #: Bytes that an entry takes besides its characters.
+    ENTRY = 200
+
+    def __init__(self, compute, room: int = 200_000_000):
+        self.compute, self.room, self.held = compute, room, 0
+        self.recent, self.earlier = {}, {}
 
     def values(self, text: str) -> list:
         """The value of each part of :func:`spaced_words`."""
-        parts = spaced_words(text)
-        head, rest = parts[0], parts[1:]
-        for memo in (self.first, self.later):
-            if len(memo) > self.room:
-                memo.clear()
-        if head not in self.first:
-            self._learn(self.first, [head], "")
-        if new := set(rest).difference(self.later):
-            self._learn(self.later, list(new), " ")
-        return [self.first[head], *map(self.later.__getitem__, rest)]
+        words = spaced_words(text)
+        words[0] = " " + words[0]
+        found = list(map(self.recent.get, words))
+        if None in found:
+            self._learn({w for w, v in zip(words, found, strict=True) if v is None})
+            found = [self.recent[w] if v is None else v for w, v in zip(words, found, strict=True)]
+        if self.held > self.room:
+            self.recent, self.earlier, self.held = {}, self.recent, 0
+        return found
+
+    def _learn(self, missing: set[str]) -> None:
+        cut, new, before = {}, {}, len(self.recent)
+        for word in missing:
+            if word in self.earlier:
+                self.recent[word] = self.earlier[word]
+                continue
+            text = _turned(word)
+            pieces = [] if word.isalpha() else PIECES.findall(text)
+            if len(pieces) > 1 and sum(map(len, pieces)) == len(text):
+                cut[word] = pieces = list(map(_turned, pieces))
+                new.update((p, None) for p in pieces if p not in self.recent)
+            else:
+                new[word] = None
+        self.recent.update(zip(new, self.compute(list(map(_turned, new))), strict=True))
+        for word, pieces in cut.items():
+            self.recent[word] = reduce(add, map(self.recent.__getitem__, pieces))
+        self.held += self.ENTRY * (len(self.recent) - before) + 8 * sum(map(len, missing))
+
+
+class WordEncoder:
+    """Ids of words as little-endian unsigned 32-bit integers.
+
+    Runs of plain Latin letters are always a pre-token of their own, so they skip the tokenizer's
+    normalizer and pattern search, which take much of its time. Everything else goes through all of it.
+    """
 
-    def _learn(self, memo: dict, words: list[str], before: str) -> None:
-        memo.update(zip(words, self.compute([before + w for w in words]), strict=True))
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.whole = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as f:
+            rules = json.load(f) | {"normalizer": None, "post_processor": None, "decoder": None, "added_tokens": []}
+        self.letters = Tokenizer.from_str(json.dumps(rules))
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.lower = self.whole.normalizer is not None and self.whole.normalizer.normalize_str("A") == "a"
+        self.spaced = self.whole.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [w for w in words if LETTERS.fullmatch(w)]
+        texts = [w.lower() for w in plain] if self.lower else plain
+        ids = dict(zip(plain, self._ids(self.letters, texts if self.spaced else [t.lstrip(" ") for t in texts]), strict=True))
+        others = [w for w in words if w not in ids]
+        ids.update(zip(others, self._ids(self.whole, others), strict=True))
+        return [ids[w] for w in words]
+
+    @staticmethod
+    def _ids(tokenizer, words: list[str]) -> list[bytes]:
+        found = (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
 
 _ENCODERS: dict[str, WordMemo] = {}
 
 
 def encoder(path: str) -> WordMemo:
-    """This process's encoder for a tokenizer file; values are little-endian unsigned 32-bit ids as bytes."""
+    """This process's encoder for a tokenizer file."""
     if path not in _ENCODERS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        import numpy as np
-        from tokenizers import Tokenizer
+        _ENCODERS[path] = WordMemo(WordEncoder(path))
+    return _ENCODERS[path]
 
-        tokenizer = Tokenizer.from_file(path)
 
-        def compute(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+def highest_id(path: str) -> int:
+    """The largest id that a tokenizer file gives."""
+    from tokenizers import Tokenizer
 
-        _ENCODERS[path] = WordMemo(compute)
-    return _ENCODERS[path]
+    return max(Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values())
 
 
 def encode(path: str, text: str | None) -> bytes:
