@@ -22,8 +22,10 @@ from cohortscope.llm.components import kept
 from cohortscope.llm.vectors import matrix, usable_vectors
 
 NEIGHBOURS = 20
-DIRECTIONS = 8
-SURE = 0.99
+DIRECTIONS = 32
+SURE = 0.9
+#: Candidates of a block that a query verifies before the first stopping test.
+FIRST_VERIFIED = 128
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
 #: Vectors read to place the kd-tree's cuts; they decide balance, not results.
@@ -93,24 +95,33 @@ class Projection:
 
 
 def _search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, bounds: np.ndarray, proj: Projection, k: int, limit: float) -> pd.DataFrame:
-    """The best candidates of one block for each query, none worse than the query's bound."""
-    found, places, targets = [], proj.queries(q), proj.candidates(x)
-    for i, own in enumerate(query_ids):
-        far = ((targets - places[i]) ** 2).sum(axis=1)
-        order = np.argsort(far, kind="stable")
-        order = order[ids[order] != own]
-        length, bound = proj.square + q[i] @ q[i], bounds[i]
-        best, scores, at, step = np.zeros(0, dtype=np.int64), np.zeros(0), 0, 128
-        while at < len(order) and far[order[at]] <= limit * (length - 2 * bound):
-            part = order[at : at + step]
-            best, scores = np.append(best, part), np.append(scores, (x[part] * q[i]).sum(axis=1))
-            rank = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[rank], scores[rank]
-            if len(best) == k:
-                bound = max(bound, scores[-1])
-            at, step = at + step, step * 2
-        good = scores >= bounds[i]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[best[good]], "score": scores[good]}))
+    """The best candidates of one block for each query, none worse than the query's bound.
+
+    The candidates that are nearest in the projection are verified first. The k-th best of them tells how
+    far the stopping test lets each query go on; candidates within that reach are verified together.
+    """
+    places, targets = proj.queries(q), proj.candidates(x)
+    far = (places**2).sum(axis=1)[:, None] + (targets**2).sum(axis=1) - 2 * places @ targets.T
+    far[query_ids[:, None] == ids] = np.inf
+    length = proj.square + (q * q).sum(axis=1)
+    first = min(len(ids), FIRST_VERIFIED)
+    near = np.argpartition(far, first - 1, axis=1)[:, :first]
+    early = np.einsum("qd,qnd->qn", q, x[near])
+    early[np.isinf(np.take_along_axis(far, near, axis=1))] = -np.inf
+    bound = np.maximum(bounds, np.partition(early, first - k, axis=1)[:, first - k]) if first >= k else bounds
+    scores = np.where(far <= (limit * (length - 2 * bound))[:, None], q @ x.T, -np.inf)
+    np.put_along_axis(scores, near, early, axis=1)
+    least = np.maximum(bounds, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]) if len(ids) >= k else bounds
+    found = []
+    for at in range(0, len(q), 32):  # few at a time, as very many candidates can tie
+        part = scores[at : at + 32]
+        # matrix products round differently, so scores at the border are settled by exact sums
+        own, c = np.nonzero((part >= (least - 1e-12 * length)[at : at + 32, None]) & (part > -np.inf))
+        exact = (x[c] * q[at + own]).sum(axis=1)
+        order = np.lexsort((ids[c], -exact, own))
+        own, c, exact = own[order], c[order], exact[order]
+        good = (np.arange(len(own)) - np.searchsorted(own, own) < k) & (exact >= bounds[at + own])
+        found.append(pd.DataFrame({"query_id": query_ids[at + own[good]], "vec_id": ids[c[good]], "score": exact[good]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 

@@ -75,6 +75,11 @@ def test_nearest_has_high_recall_and_exact_scores(rows, vectors):
     assert hits >= 0.9 * 20 * len(by_query)
 
 
+def test_nearest_finds_neighbours_in_other_leaves(rows, vectors, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 64)
+    test_nearest_has_high_recall_and_exact_scores(rows, vectors)
+
+
 def test_few_and_no_vectors(spark, rows):
     some = nearest.nearest(rows.where("vec_id < 5"), F.col("vec_id") == 0).collect()
     assert [r.rank for r in some] == [1, 2, 3, 4]
