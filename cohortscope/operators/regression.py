@@ -35,22 +35,18 @@ def weighted_cells(rows: DataFrame, features: tuple[str, ...], label: str) -> Da
     return rows.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def fit_penalised_logistic(
-    rows: DataFrame, features: tuple[str, ...] = SWITCH_FEATURES, label: str = "is_switched"
-) -> DataFrame:
-    """Fit the L2-penalised logistic regression and return (feature, coef, odds_ratio).
+def fit_weights(rows: DataFrame, features: tuple[str, ...], label: str) -> tuple[list[float], float] | None:
+    """The weight of each feature and the intercept, or nothing when the label takes fewer than two values.
 
-    Returns no rows when the label takes a single value (no unique finite minimiser exists
-    for the intercept).
+    With a single value the intercept has no finite minimiser.
     """
-    spark = rows.sparkSession
-    # at most 2^k cells for k binary features (64 here): one partition keeps each optimizer
+    # at most 2^k cells for each label with k binary features: one partition keeps each optimizer
     # iteration to a single task
     cells = weighted_cells(rows, features, label).coalesce(1).cache()
     try:
         summary = cells.agg(F.sum("weight").alias("n"), F.count_distinct(label).alias("labels")).first()
         if summary is None or not summary["n"] or summary["labels"] < 2:
-            return spark.createDataFrame([], COEFFICIENT_SCHEMA)
+            return None
         assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
             cells.withColumn("label", F.col(label).cast("double"))
         )
@@ -66,12 +62,21 @@ def fit_penalised_logistic(
             maxIter=1000,
             tol=1e-10,
         ).fit(assembled)
-        coefs = model.coefficients.toArray().tolist()
+        return model.coefficients.toArray().tolist(), float(model.intercept)
     finally:
         cells.unpersist()
-    return spark.createDataFrame(
-        [(f, float(c), float(math.exp(c))) for f, c in zip(features, coefs)], COEFFICIENT_SCHEMA
-    )
+
+
+def fit_penalised_logistic(
+    rows: DataFrame, features: tuple[str, ...] = SWITCH_FEATURES, label: str = "is_switched"
+) -> DataFrame:
+    """Fit the L2-penalised logistic regression and return (feature, coef, odds_ratio).
+
+    Returns no rows when the label takes a single value.
+    """
+    fitted = fit_weights(rows, features, label)
+    found = [(f, float(c), float(math.exp(c))) for f, c in zip(features, fitted[0], strict=True)] if fitted else []
+    return rows.sparkSession.createDataFrame(found, COEFFICIENT_SCHEMA)
 
 
 def switch_logistic_regression(base: DataFrame) -> DataFrame:

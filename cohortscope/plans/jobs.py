@@ -17,6 +17,7 @@ from cohortscope.operators import households as _hh
 from cohortscope.operators import journeys as _jo
 from cohortscope.operators import matching as _ma
 from cohortscope.operators import outreach as _or
+from cohortscope.operators import priorities as _pr
 from cohortscope.operators import profiling as _pf
 from cohortscope.operators import quality as _q
 from cohortscope.operators import ranges as _ra
@@ -423,6 +424,11 @@ def switch_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reg.switch_logistic_regression(_models(spark, data_dir).signal_base)
 
 
+def outreach_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lender's open emailed mortgages, the likeliest to switch first."""
+    return _pr.outreach_priorities(_models(spark, data_dir).signal_frame)
+
+
 def rule_set_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortgages whose cohort, engagement or intent depends on which of the three rule sets is used."""
     m = _models(spark, data_dir)
