@@ -92,9 +92,13 @@ def check_columns(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """Read the three raw sources of a data folder. Nothing is evaluated yet."""
+    """Read the three raw sources of a data folder. Nothing is evaluated yet.
+
+    Joins with the mortgages are sort-merge joins. Spark judges a side by its share of the compressed file,
+    which is a byte or two for a mortgage id, and would send millions of ids through its driver to every task.
+    """
     return Sources(
-        mortgages=read_table(spark, data_dir, "mortgages"),
+        mortgages=read_table(spark, data_dir, "mortgages").hint("merge"),
         applicants=read_table(spark, data_dir, "applicants"),
         events=read_table(spark, data_dir, "consumer_events"),
     )
