@@ -9,6 +9,7 @@ from cohortscope.plans.models import Models
 
 JOBS = [
     "attributed_events",
+    "check_not_null",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = []
