@@ -10,6 +10,7 @@ from cohortscope.plans.models import Models
 JOBS = [
     "attributed_events",
     "check_not_null",
+    "check_relationships",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = []
