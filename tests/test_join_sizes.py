@@ -11,6 +11,7 @@ JOBS = [
     "attributed_events",
     "check_not_null",
     "check_relationships",
+    "check_single_cohort",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = []
