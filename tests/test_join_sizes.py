@@ -12,6 +12,7 @@ JOBS = [
     "check_not_null",
     "check_relationships",
     "check_single_cohort",
+    "check_unique",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = []
