@@ -47,10 +47,15 @@ def first_email(events: DataFrame, anchor: str = config.ANCHOR_ALIAS, lowercase:
 
 
 def mortgage_cohorts(mortgages: DataFrame, first_emails: DataFrame) -> DataFrame:
-    """Every staged mortgage with its first email date and cohort month (null if never emailed)."""
-    return mortgages.select(
+    """Every staged mortgage with its first email date and cohort month (null if never emailed).
+
+    Later joins with it sort and merge: where only its ids are used, Spark drops the join with the emails and
+    would take the ids for a table small enough to send to every task.
+    """
+    cohorts = mortgages.select(
         "mortgage_id", "lender", "mortgage_type", "mortgage_state", "expiry_date", "closed_date"
     ).join(first_emails, "mortgage_id", "left")
+    return cohorts.hint("merge")
 
 
 def cohort_only(cohorts: DataFrame) -> DataFrame:

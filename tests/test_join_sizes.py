@@ -15,7 +15,9 @@ JOBS = [
     "check_unique",
 ]
 #: What jobs that run in several steps compute first.
-FRAMES = []
+FRAMES = [
+    "signal_frame",
+]
 
 
 def broadcast_sides(plan: str) -> list[str]:
