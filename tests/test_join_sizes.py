@@ -13,6 +13,7 @@ JOBS = [
     "check_relationships",
     "check_single_cohort",
     "check_unique",
+    "cohort_rate_matrix",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
