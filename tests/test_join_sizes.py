@@ -18,6 +18,7 @@ JOBS = [
 #: What jobs that run in several steps compute first.
 FRAMES = [
     "signal_frame",
+    "signal_base",
 ]
 
 
