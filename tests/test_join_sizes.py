@@ -14,6 +14,7 @@ JOBS = [
     "check_single_cohort",
     "check_unique",
     "cohort_rate_matrix",
+    "dq_orphan_impact",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
