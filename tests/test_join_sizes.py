@@ -15,6 +15,7 @@ JOBS = [
     "check_unique",
     "cohort_rate_matrix",
     "dq_orphan_impact",
+    "engagement_funnel",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
