@@ -16,6 +16,7 @@ JOBS = [
     "cohort_rate_matrix",
     "dq_orphan_impact",
     "engagement_funnel",
+    "engagement_spine",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
