@@ -17,6 +17,7 @@ JOBS = [
     "dq_orphan_impact",
     "engagement_funnel",
     "engagement_spine",
+    "engagement_timing_flags",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
