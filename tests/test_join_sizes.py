@@ -18,6 +18,7 @@ JOBS = [
     "engagement_funnel",
     "engagement_spine",
     "engagement_timing_flags",
+    "expiry_timing_outcomes",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
