@@ -19,6 +19,7 @@ JOBS = [
     "engagement_spine",
     "engagement_timing_flags",
     "expiry_timing_outcomes",
+    "funnel_conversion",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
