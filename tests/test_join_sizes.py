@@ -25,6 +25,7 @@ JOBS = [
 FRAMES = [
     "signal_frame",
     "signal_base",
+    "adhoc_cohort",
 ]
 
 
