@@ -20,6 +20,7 @@ JOBS = [
     "engagement_timing_flags",
     "expiry_timing_outcomes",
     "funnel_conversion",
+    "intent_odds_ratio",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
