@@ -21,6 +21,7 @@ JOBS = [
     "expiry_timing_outcomes",
     "funnel_conversion",
     "intent_odds_ratio",
+    "intent_switch_rate",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
