@@ -22,6 +22,7 @@ JOBS = [
     "funnel_conversion",
     "intent_odds_ratio",
     "intent_switch_rate",
+    "last_email_attribution",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
