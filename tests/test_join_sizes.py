@@ -25,6 +25,7 @@ JOBS = [
     "last_email_attribution",
     "mart_cohort_engagement",
     "mart_cohort_summary",
+    "outcome_by_funnel_stage",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
