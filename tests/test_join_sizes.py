@@ -26,6 +26,7 @@ JOBS = [
     "mart_cohort_engagement",
     "mart_cohort_summary",
     "outcome_by_funnel_stage",
+    "signal_base",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
