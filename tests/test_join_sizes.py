@@ -33,6 +33,7 @@ FRAMES = [
     "signal_frame",
     "signal_base",
     "adhoc_cohort",
+    "all_facts",
 ]
 
 
