@@ -27,6 +27,7 @@ JOBS = [
     "mart_cohort_summary",
     "outcome_by_funnel_stage",
     "signal_base",
+    "skewed_consumer_report",
 ]
 #: What jobs that run in several steps compute first.
 FRAMES = [
