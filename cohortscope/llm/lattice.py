@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.components import kept
 
-#: Pieces of up to this many bytes take part: one fits a 64-bit number. Longer units are whole words.
-PIECE_BYTES = 8
 ROUNDS = 3
 DISCOUNT = 0.75
 #: Words that make up at least one in this many tokens are sent to every task, so never more than this many.
@@ -46,7 +44,7 @@ def vocabulary_pieces(path: str) -> list[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     usual = (i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
     pieces = [model.id_to_piece(i).replace("▁", " ").encode() for i in usual]
-    fit = [p for p in pieces if 0 < len(p) <= PIECE_BYTES and p == p.lower() and SPACE not in p[1:] and b"\0" not in p]
+    fit = [p for p in pieces if p and p == p.lower() and SPACE not in p[1:]]
     return list(dict.fromkeys([*fit, *(bytes([b]) for b in range(256))]))
 
 
@@ -55,34 +53,46 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray):
         self.log_p = log_p
+        # Beginnings of pieces by length. One is known by the place of itself without its last byte, and that byte.
         self.codes, self.ids = [], []
-        for n in range(1, PIECE_BYTES + 1):
-            own = sorted((int.from_bytes(p, "little"), i) for i, p in enumerate(pieces) if len(p) == n)
-            self.codes.append(np.array([c for c, _ in own] or [0], dtype=np.uint64))
-            self.ids.append(np.array([i for _, i in own] or [len(pieces)], dtype=np.int64))
+        of, places = {p: i for i, p in enumerate(pieces)}, {b"": 0}
+        for n in range(1, max(map(len, pieces), default=0) + 1):
+            begun = sorted({p[:n] for p in pieces if len(p) >= n})
+            self.codes.append(np.array([places[p[:-1]] << 8 | p[-1] for p in begun], dtype=np.int64))
+            self.ids.append(np.array([of.get(p, len(pieces)) for p in begun], dtype=np.int64))
+            places = {p: i for i, p in enumerate(begun)}
         self.scores = np.append(log_p, -np.inf)  # the last entry stands for "no such piece"
 
     def _arcs(self, block: np.ndarray) -> np.ndarray:
         """Piece ids by word, end position and length; ``len(log_p)`` where there is none."""
         words, n = block.shape
-        arcs = np.full((words, n + 1, PIECE_BYTES), len(self.log_p), dtype=np.int64)
-        code = np.zeros((words, n), dtype=np.uint64)
-        for k in range(min(PIECE_BYTES, n)):
-            code = code[:, : n - k] | block[:, k:].astype(np.uint64) << np.uint64(8 * k)
-            at = np.minimum(np.searchsorted(self.codes[k], code), len(self.codes[k]) - 1)
-            arcs[:, k + 1 :, k] = np.where(self.codes[k][at] == code, self.ids[k][at], len(self.log_p))
+        word, start = (x.ravel() for x in np.indices((words, n)))
+        place, found = np.zeros(words * n, dtype=np.int64), []
+        for k, (codes, ids) in enumerate(zip(self.codes[:n], self.ids, strict=False)):
+            inside = start + k < n
+            word, start, place = word[inside], start[inside], place[inside]
+            code = place << 8 | block[word, start + k]
+            place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            begun = codes[place] == code
+            word, start, place = word[begun], start[begun], place[begun]
+            if not len(word):
+                break
+            found.append((word, start + k + 1, ids[place]))
+        arcs = np.full((words, n + 1, max(len(found), 1)), len(self.log_p), dtype=np.int64)
+        for k, (word, end, piece) in enumerate(found):
+            arcs[word, end, k] = piece
         return arcs
 
     def _sums(self, scores: np.ndarray) -> np.ndarray:
         """Log-probability of each prefix."""
-        words, ends, _ = scores.shape
-        alpha = np.full((words, ends + PIECE_BYTES), -np.inf)  # shifted, so that a piece may reach before the start
-        alpha[:, PIECE_BYTES - 1] = 0.0
+        words, ends, longest = scores.shape
+        alpha = np.full((words, ends + longest), -np.inf)  # shifted, so that a piece may reach before the start
+        alpha[:, longest - 1] = 0.0
         for end in range(1, ends):
-            paths = alpha[:, end - 1 : end + PIECE_BYTES - 1][:, ::-1] + scores[:, end]
+            paths = alpha[:, end - 1 : end + longest - 1][:, ::-1] + scores[:, end]
             top = np.maximum(paths.max(axis=1), -1e300)
-            alpha[:, end + PIECE_BYTES - 1] = top + np.log(np.exp(paths - top[:, None]).sum(axis=1))
-        return alpha[:, PIECE_BYTES - 1 : ends + PIECE_BYTES - 1]
+            alpha[:, end + longest - 1] = top + np.log(np.exp(paths - top[:, None]).sum(axis=1))
+        return alpha[:, longest - 1 : ends + longest - 1]
 
     def run(self, words: list[bytes], count: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probability of each word and, if asked for, the expected uses of each piece over all of them."""
@@ -91,7 +101,7 @@ class Lattice:
         order = np.argsort(lengths, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else []:
             n = int(lengths[own[0]])
-            step = max(1, 400_000 // n)
+            step = max(1, 3_200_000 // (n * max(8, min(n, len(self.codes)))))
             for at in range(0, len(own), step):
                 part = own[at : at + step]
                 block = np.frombuffer(b"".join(SPACE + words[i] for i in part), dtype=np.uint8).reshape(len(part), n)
@@ -102,10 +112,10 @@ class Lattice:
                 if count:
                     # pieces by start instead of end, read backwards, turn the same sums into suffix sums
                     turned = np.full_like(scores, -np.inf)
-                    for k in range(min(PIECE_BYTES, n)):
+                    for k in range(arcs.shape[2]):
                         turned[:, k + 1 :, k] = scores[:, k + 1 :, k][:, ::-1]
                     beta = self._sums(turned)[:, ::-1]
-                    for k in range(min(PIECE_BYTES, n)):
+                    for k in range(arcs.shape[2]):
                         share = np.exp(alpha[:, : n - k] + scores[:, k + 1 :, k] + beta[:, k + 1 :] - alpha[:, -1:])
                         uses += np.bincount(arcs[:, k + 1 :, k].ravel(), np.nan_to_num(share).ravel(), len(uses))
         return result, uses[:-1]

@@ -168,6 +168,25 @@ def test_lattice_sums_all_segmentations():
     assert np.isclose(uses[4], ways[2] / sum(ways))
 
 
+def test_lattice_uses_long_pieces():
+    long = b" internationalisation"
+    pieces, p = [long, b"internationalis", *(bytes([b]) for b in sorted(set(long)))], np.array([0.1, 0.2, *[0.7 / len(set(long))] * len(set(long))])
+    found, uses = lattice.Lattice(pieces, np.log(p)).run([long[1:]], count=True)
+    one = 0.7 / len(set(long))
+    ways = [0.1, one * 0.2 * one**5, one ** len(long)]
+    assert np.isclose(np.exp(found[0]), sum(ways)) and np.allclose(uses[:2], np.array(ways[:2]) / sum(ways))
+
+
+def test_vocabulary_keeps_long_pieces():
+    import sentencepiece
+
+    path = tokens.tokenizer_path("piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    whole = {model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.vocab_size()) if not model.is_control(i) and not model.is_unknown(i)}
+    long = {p for p in whole if len(p) > 8 and p == p.lower() and b" " not in p[1:]}
+    assert long and long <= set(lattice.vocabulary_pieces(path))
+
+
 def test_scores_follow_word_counts(docs, texts):
     training = F.col("doc_id") % 5 != 0
     found = {r.doc_id: r for r in lattice.score_texts(docs, training, tokens.tokenizer_path("piece_bpe_32k.model")).collect()}
