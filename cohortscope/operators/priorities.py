@@ -35,4 +35,5 @@ def outreach_priorities(base: DataFrame) -> DataFrame:
     # ranked over all lenders at once, as one of them may hold most rows
     ranked = global_rank(scored.withColumn("place", order), "place")
     first = ranked.groupBy(F.col("lender").alias("of")).agg(F.min("rank").alias("first"))
-    return ranked.join(first, F.col("lender").eqNullSafe(F.col("of"))).select(*scored.columns, (F.col("rank") - F.col("first") + 1).alias("priority"))
+    # a row per lender goes to every task, as a shuffle would bring all mortgages of a lender to one
+    return ranked.join(F.broadcast(first), F.col("lender").eqNullSafe(F.col("of"))).select(*scored.columns, (F.col("rank") - F.col("first") + 1).alias("priority"))

@@ -57,3 +57,13 @@ def test_no_priorities_without_both_outcomes(spark):
     rows = [r for r in _rows() if r[4] != "redeemed"]
     assert outreach_priorities(spark.createDataFrame(rows, SCHEMA)).count() == 0
     assert outreach_priorities(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_mortgages_of_a_lender_are_not_gathered(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = outreach_priorities(spark.createDataFrame(_rows(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
