@@ -32,6 +32,8 @@ DISCOUNT = 0.75
 #: Words that make up at least one in this many tokens are sent to every task, so never more than this many.
 FREQUENT = 1_000_000
 CONCENTRATION = 1000.0
+#: Texts whose words a task holds at once, and cells of the tables in which it adds up words' segmentations.
+TEXTS, LATTICE_CELLS = 500, 800_000
 #: Groups of training texts with word shares of their own; smaller groups share the last.
 MOST_GROUPS = 8
 SPACE, END = b" ", b""
@@ -101,7 +103,7 @@ class Lattice:
         order = np.argsort(lengths, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else []:
             n = int(lengths[own[0]])
-            step = max(1, 3_200_000 // (n * max(8, min(n, len(self.codes)))))
+            step = max(1, LATTICE_CELLS // (n * max(8, min(n, len(self.codes)))))
             for at in range(0, len(own), step):
                 part = own[at : at + step]
                 block = np.frombuffer(b"".join(SPACE + words[i] for i in part), dtype=np.uint8).reshape(len(part), n)
@@ -258,7 +260,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, group: Colum
 
     def run_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         (known, bases, learned, table), row = common.value, TaskContext.get().partitionId() << 40
-        for b in batches:
+        for b in (b.iloc[at : at + TEXTS] for b in batches for at in range(0, len(b), TEXTS)):
             rare, at, times, owner, sizes = [], [], [], [], []
             for i, text in enumerate(b["text"]):
                 words = _words(text)
