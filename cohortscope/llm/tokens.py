@@ -7,8 +7,11 @@ import os
 import re
 import struct
 from functools import reduce
+from itertools import pairwise
 from operator import add
 
+import numpy as np
+
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
 
@@ -95,9 +98,14 @@ class WordEncoder:
     """Ids of words as little-endian unsigned 32-bit integers.
 
     Runs of plain Latin letters are always a pre-token of their own, so they skip the tokenizer's
-    normalizer and pattern search, which take much of its time. Everything else goes through all of it.
+    normalizer and pattern search, which take much of its time. Those after a space are encoded many at
+    a time, as one text, and told apart by the tokens that only begin or only end a word. Everything
+    else goes through all of the tokenizer.
     """
 
+    #: Words encoded as one text.
+    TOGETHER = 200
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
@@ -105,33 +113,65 @@ class WordEncoder:
         self.whole = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             rules = json.load(f) | {"normalizer": None, "post_processor": None, "decoder": None, "added_tokens": []}
+        bare = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = Tokenizer.from_str(json.dumps(rules))
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = bare
         self.lower = self.whole.normalizer is not None and self.whole.normalizer.normalize_str("A") == "a"
         self.spaced = self.whole.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
 
+        space, suffix = bare.pre_tokenize_str(" ")[0][0], rules["model"].get("end_of_word_suffix")
+        vocabulary = self.letters.get_vocab()
+        self.edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.edge[[i for t, i in vocabulary.items() if (t.startswith(space) if self.spaced else suffix and t.endswith(suffix))]] = True
+        letters = {c for code in range(256) if re.match(f"[{LATIN}]", chr(code)) for c in bare.pre_tokenize_str(chr(code))[0][0]}
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in rules["model"]["merges"])
+        # words need no cut between them if no pair is merged across the space after a letter
+        apart = self.spaced and not suffix and not any(b[0] == space and a[-1] != space and letters.issuperset(a.lstrip(space)) for a, b in pairs)
+        cut = pre_tokenizers.Split(" ", "merged_with_next" if self.spaced else "removed")
+        self.joined = Tokenizer.from_str(json.dumps(rules))
+        self.joined.pre_tokenizer = bare if apart else pre_tokenizers.Sequence([cut, bare])
+
     def __call__(self, words: list[str]) -> list[bytes]:
         plain = [w for w in words if LETTERS.fullmatch(w)]
         texts = [w.lower() for w in plain] if self.lower else plain
-        ids = dict(zip(plain, self._ids(self.letters, texts if self.spaced else [t.lstrip(" ") for t in texts]), strict=True))
+        ids = dict(zip(plain, self._plain(texts if self.spaced else [t.lstrip(" ") for t in texts]), strict=True))
         others = [w for w in words if w not in ids]
         ids.update(zip(others, self._ids(self.whole, others), strict=True))
         return [ids[w] for w in words]
 
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of runs of letters, each with a space before it or not if the tokenizer keeps spaces."""
+        if self.spaced and not all(t[0] == " " for t in texts):
+            after = [t for t in texts if t[0] == " "]
+            first = [t for t in texts if t[0] != " "]
+            found = dict(zip(after, self._plain(after), strict=True)) | dict(zip(first, self._ids(self.letters, first), strict=True))
+            return [found[t] for t in texts]
+        between = "" if self.spaced else " "
+        lines = [between.join(texts[at : at + self.TOGETHER]) for at in range(0, len(texts), self.TOGETHER)]
+        ids = np.array([i for e in self.joined.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], dtype="<u4")
+        edges = np.flatnonzero(self.edge[ids]).tolist()
+        if len(edges) != len(texts):  # the vocabulary lacks some letters or does not mark where words meet
+            return self._ids(self.letters, texts)
+        cuts = [*edges, len(ids)] if self.spaced else [0, *(e + 1 for e in edges)]
+        packed = ids.tobytes()
+        return [packed[4 * a : 4 * b] for a, b in pairwise(cuts)]
+
     @staticmethod
     def _ids(tokenizer, words: list[str]) -> list[bytes]:
         found = (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
 
-_ENCODERS: dict[str, WordMemo] = {}
+#: Bytes of encoded words that a process keeps in each of two generations.
+ROOM = 200_000_000
+_ENCODERS: dict[tuple[str, int], WordMemo] = {}
 
 
-def encoder(path: str) -> WordMemo:
+def encoder(path: str, room: int = ROOM) -> WordMemo:
     """This process's encoder for a tokenizer file."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordMemo(WordEncoder(path))
-    return _ENCODERS[path]
+    if (path, room) not in _ENCODERS:
+        _ENCODERS[path, room] = WordMemo(WordEncoder(path), room)
+    return _ENCODERS[path, room]
 
 
 def highest_id(path: str) -> int:
@@ -141,6 +181,6 @@ def highest_id(path: str) -> int:
     return max(Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values())
 
 
-def encode(path: str, text: str | None) -> bytes:
+def encode(path: str, text: str | None, room: int = ROOM) -> bytes:
     """Ids of a whole text (null counts as empty), without added special tokens, as packed 32-bit integers."""
-    return b"".join(encoder(path).values(text)) if text else b""
+    return b"".join(encoder(path, room).values(text)) if text else b""

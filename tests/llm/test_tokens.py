@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from cohortscope.llm.tokens import WordMemo, encode, tokenizer_path
+from cohortscope.llm.tokens import WordEncoder, WordMemo, encode, tokenizer_path
 
 PARTS = [" ", "  ", "\n", ".", ",", "'", "s", "ll", "A", "É", "ß", "é", "1", "<|endoftext|>", "中", "\t", "!", "the", "д", "́"]
 
@@ -36,3 +36,16 @@ def test_memory_keeps_frequent_words_and_forgets_long_ones():
         assert sum(memo.values(text)) == len(text)
         assert sum(map(len, [*memo.recent, *memo.earlier])) < 40_000
     assert asked.count("often") == 1
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_are_encoded_many_at_a_time(name, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, rng = tokenizer_path(name), random.Random(2)
+    whole, encoder, texts = Tokenizer.from_file(path), WordEncoder(path), []
+    words = sorted({" " * rng.randint(0, 1) + "".join(rng.choices("aàÀâbeéthßnTÿ", k=rng.randint(1, 9))) for _ in range(3000)})
+    expected = [np.array(whole.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in words]
+    monkeypatch.setattr(WordEncoder, "_ids", staticmethod(lambda tokenizer, own: texts.extend(own) or [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(own, add_special_tokens=False)]))
+    assert encoder(words) == expected
+    assert not [t for t in texts if t.startswith(" ")]
