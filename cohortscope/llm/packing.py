@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.tokens import encode
+from cohortscope.llm.tokens import ROOM, encode
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -49,7 +49,7 @@ def _powers(n: int) -> list[int]:
     return [1 << b for b in range(n.bit_length() - 1, -1, -1) if n >> b & 1]
 
 
-def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID, room: int = ROOM) -> DataFrame:
     """Tokenize documents, end each with ``end_id``, and cut them into sequences of ``sequence_tokens``.
 
     Each task packs what it reads, in rounds of bounded size, so there is no shuffle; what a round
@@ -59,7 +59,8 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS
     32-bit), the document's ids in all, the sequence, the offset there, and the ids themselves.
 
     Null and empty texts are one end id; a repeated row is packed again; an empty table gives no
-    pieces. Very long documents span as many sequences as they need.
+    pieces. Very long documents span as many sequences as they need. ``room`` bounds the bytes of encoded
+    words that a process keeps; with less, more words are encoded again.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,7 +84,7 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS
         end = end_id.to_bytes(4, "little")
         for b in batches:
             for doc, text in zip(b["doc_id"], b["text"], strict=True):
-                ids = encode(tokenizer, text) + end
+                ids = encode(tokenizer, text, room) + end
                 waiting.append((doc, 0, ids, len(ids) // 4))
                 held += len(ids) // 4
                 if held >= ROUND_TOKENS:

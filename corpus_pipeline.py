@@ -17,6 +17,8 @@ from cohortscope.session import shared_dir
 
 #: Tokens of the final mix as a share of those that reach it; the rest comes off the sources above their weight.
 MIX_SIZE = 0.9
+#: Bytes of encoded words that a process keeps while packing; it may still hold memory of the stages before.
+WORD_ROOM = 60_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' tokens in training sequences, a row per piece."""
-    return packing.pack(docs, tokens.tokenizer_path("word_bpe_49k.json"))
+    return packing.pack(docs, tokens.tokenizer_path("word_bpe_49k.json"), room=WORD_ROOM)
 
 
 STAGES = [

@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from cohortscope.llm import tokens
 from cohortscope.llm.tokens import WordEncoder, WordMemo, encode, tokenizer_path
 
 PARTS = [" ", "  ", "\n", ".", ",", "'", "s", "ll", "A", "É", "ß", "é", "1", "<|endoftext|>", "中", "\t", "!", "the", "д", "́"]
@@ -49,3 +51,12 @@ def test_plain_words_are_encoded_many_at_a_time(name, monkeypatch):
     monkeypatch.setattr(WordEncoder, "_ids", staticmethod(lambda tokenizer, own: texts.extend(own) or [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(own, add_special_tokens=False)]))
     assert encoder(words) == expected
     assert not [t for t in texts if t.startswith(" ")]
+
+
+def test_encoded_words_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "_ENCODERS", {})
+    memo = tokens.encoder(tokenizer_path("byte_bpe_50k.json"), room=corpus_pipeline.WORD_ROOM)
+    monkeypatch.setattr(memo, "compute", lambda words: [b"1234"] * len(words))
+    for i in range(0, 800_000, 1000):
+        memo.values(" ".join(f"word{j}" for j in range(i, i + 1000)))
+    assert len(memo.recent) + len(memo.earlier) < 600_000
