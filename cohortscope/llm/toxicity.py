@@ -66,8 +66,12 @@ class SentenceModel:
         return [s for s in self._clean(text or "")[1] if s[0] >= least]
 
 
-def _fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> SentenceModel:
-    """Fit by full-batch Adam on the noisy-or likelihood."""
+def _fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.1, prior: float = 0.03) -> SentenceModel:
+    """Fit by full-batch Adam on the noisy-or likelihood.
+
+    ``prior`` pulls the weights towards zero, as strongly for many documents as for few. So a word that only
+    a small part of them has still gets its full weight once enough documents show it.
+    """
     seen, bad = Counter(), Counter()
     for text, y in zip(texts, toxic, strict=True):
         words = set(WORD.findall(text.lower()))
@@ -97,7 +101,7 @@ def _fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.
         pull = np.where(toxic == 1, -1 / np.expm1(-clean), 1.0)
         slope = np.where(odds >= START_BIAS, pull[owner] / (1 + np.exp(-odds)), 0.0)
         gradient = np.append(np.bincount(cols, slope[rows], len(words)), pull.sum() / (1 + np.exp(-theta[-1])))
-        gradient = gradient / max(len(texts), 1) + decay * np.append(theta[:-1], 0)
+        gradient = (gradient + prior * np.append(theta[:-1], 0)) / max(len(texts), 1)
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         theta -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return SentenceModel(dict(zip(words, theta[:-1].tolist(), strict=True)), float(theta[-1]))

@@ -230,6 +230,15 @@ def test_toxicity_finds_documents_and_their_sentences(spark):
         assert [r.text[b.start : b.end].strip() for b in r.bad] == (["You grubbel thing."] if r.p >= 0.7 else [])
 
 
+def test_a_rare_insult_among_many_documents_is_enough():
+    # made up for the test: "grub..." words stand for insults, each in six of 6,000 documents
+    insults = ["grub" + chr(97 + i // 10) + chr(97 + i % 10) for i in range(100)]
+    texts = [f"The bank wrote back. You {insults[i // 10 % 100] if i % 10 == 0 else 'waited'} there." for i in range(6000)]
+    model = toxicity._fit(texts, np.array([int(i % 10 == 0) for i in range(6000)]))
+    assert all(model.score(f"The bank wrote back. You {word} there.") >= toxicity.REJECT_FROM for word in insults)
+    assert model.score("The bank wrote back. You waited there.") < 0.1
+
+
 def test_length_alone_makes_no_text_toxic(spark):
     # made up for the test: "grubbel" stands for an insult, and some toxic documents have no telling word
     rng = random.Random(4)
