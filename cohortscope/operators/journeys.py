@@ -95,19 +95,23 @@ def frequent_stage_paths(events: DataFrame, frequent_pct: float = FREQUENT_PCT)
     shared_dir(events.sparkSession)
     bit = F.element_at(F.create_map(*[F.lit(x) for i, s in enumerate(config.STAGES) for x in (s, 1 << i)]), F.col("stage"))
     moments = steps(events).groupBy("consumer_id", "time").agg(F.bit_or(bit).alias("stages")).checkpoint()
-    sizes = moments.groupBy("consumer_id").agg(F.count(F.lit(1)).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("people"))
+    per_person = moments.groupBy("consumer_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = per_person.groupBy("n").agg(F.count(F.lit(1)).alias("people"))
     # one row per number of moments, however many people there are
     reach, total = F.sum("people").over(Window.orderBy(F.desc("n"))), F.sum("people").over(Window.partitionBy())
     enough = F.when(100 * F.col("reach") >= frequent_pct * F.col("total"), F.col("n"))
     people, longest = sizes.select("n", reach.alias("reach"), total.alias("total")).agg(F.max("total"), F.max(enough)).first()
     least = math.ceil(frequent_pct * (people or 0) / 100)
 
+    # only people with more moments than the longest path has steps can have some that no path needs
+    busy = per_person.filter(F.col("n") > F.lit(longest)).select("consumer_id")
     month = F.trunc(F.col("time").cast("date"), "month").cast("string").alias("month")
-    dealt = moments.select("consumer_id", month, "time", "stages").repartition("consumer_id", "month").sortWithinPartitions("consumer_id", "month", "time")
-    needed = dealt.mapInPandas(lambda b: needed_moments(b, longest), dealt.schema)
+    theirs = moments.join(busy, "consumer_id", "left_semi").select("consumer_id", month, "time", "stages")
+    dealt = theirs.repartition("consumer_id", "month").sortWithinPartitions("consumer_id", "month", "time")
+    needed = dealt.mapInPandas(lambda b: needed_moments(b, longest), dealt.schema).drop("month").unionByName(moments.join(busy, "consumer_id", "left_anti"))
     taken = F.array_compact(F.array(*[F.when(F.col("stages").bitwiseAND(1 << i) > 0, F.lit(s)) for i, s in enumerate(config.STAGES)]))
     ordered = F.sort_array(F.collect_list(F.struct("time", taken.alias("taken"))))
-    sequences = needed.groupBy("consumer_id").agg(F.transform(ordered, lambda x: x["taken"]).alias("sequence"))
+    sequences = needed.groupBy("consumer_id").agg(F.transform(ordered, lambda x: x["taken"]).alias("sequence")).checkpoint()
     # half a person below the least count, so that no rounding decides
     mined = PrefixSpan(minSupport=(least - 0.5) / (people or 1) if least else 1.0, maxPatternLength=max(longest or 1, 1))
     found = mined.findFrequentSequentialPatterns(sequences)

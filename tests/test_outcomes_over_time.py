@@ -142,6 +142,21 @@ def test_frequent_paths_equal_a_count_of_every_path(spark):
     assert max(v[0] for v in expected.values()) < 6
 
 
+def test_frequent_paths_thin_out_only_very_busy_people(spark, monkeypatch):
+    # made up for the test: 150 people with two steps each, and one with a step every day for a month
+    steps = [(c, d, s) for c in range(150) for d, s in ((1, "email_sent"), (2, "intent"))] + [(999, d, "logged_in") for d in range(1, 29)]
+    events = [(i, c, None, dt.datetime(2025, 1, d), s) for i, (c, d, s) in enumerate(steps)]
+
+    def only_busy(batches, longest):
+        for b in batches:
+            assert set(b["consumer_id"]) <= {999}
+            yield b
+
+    monkeypatch.setattr(journeys, "needed_moments", only_busy)
+    got = journeys.frequent_stage_paths(spark.createDataFrame(events, EVENTS_SCHEMA)).collect()
+    assert [(r["path"], r["consumers"]) for r in got] == [("email_sent > intent", 150)]
+
+
 def test_frequent_paths_without_events(spark):
     assert journeys.frequent_stage_paths(spark.createDataFrame([], EVENTS_SCHEMA)).collect() == []
 
