@@ -50,9 +50,9 @@ class DetailTable:
         self.mortgages, self.applicants = stg_mortgages(sources.mortgages), stg_applicants(sources.applicants)
         self.first_emails, self.activity, self.sources, self.detail = (f"{work_dir}/{t}" for t in ("first_email", "activity", "sources", "detail"))
 
-    def refresh(self, affected: DataFrame) -> None:
-        """Add the present rows of the mortgages in ``affected``, or that they are gone."""
-        mortgages, applicants = (df.join(affected, "mortgage_id", "left_semi") for df in (self.mortgages, self.applicants))
+    def rows(self, affected: DataFrame) -> DataFrame:
+        """The present rows of those mortgages in ``affected`` that are in the cohort."""
+        applicants = self.applicants.join(affected, "mortgage_id", "left_semi")
         emails = read_batches(self.spark, self.first_emails, FIRST_EMAIL_SCHEMA).join(affected, "mortgage_id", "left_semi")
         firsts = emails.groupBy("mortgage_id").agg(F.min("first_email_date").alias("first_email_date"))
         firsts = firsts.withColumn("cohort_month", F.trunc("first_email_date", "month"))
@@ -60,10 +60,12 @@ class DetailTable:
         months = active.groupBy("consumer_id", "event_month").agg(
             *[F.max(f).alias(f) for f in ACTIVITY_FLAGS], F.min("first_intent_date").alias("first_intent_date")
         )
-        cohort = C.cohort_only(C.mortgage_cohorts(mortgages, firsts))
-        rows = mart_mortgage_detail(mortgage_facts(cohort, applicants, months))
-        kept = affected.join(rows, "mortgage_id", "left").select(self.spark.createDataFrame([], DETAIL_SCHEMA).columns)
-        put_batch(kept, self.detail, next_batch(self.spark, self.detail, DETAIL_SCHEMA))
+        cohort = C.cohort_only(C.mortgage_cohorts(self.mortgages, firsts))
+        return mart_mortgage_detail(mortgage_facts(cohort, applicants, months))
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows to the detail table; one with nothing but its id says that the mortgage is gone."""
+        put_batch(rows.select(self.spark.createDataFrame([], DETAIL_SCHEMA).columns), self.detail, next_batch(self.spark, self.detail, DETAIL_SCHEMA))
 
     def refresh_changed_sources(self) -> None:
         """Refresh mortgages whose row or links are not those of the last start, and remember the present ones."""
@@ -72,13 +74,19 @@ class DetailTable:
         whole = F.to_json(F.struct("links", *self.mortgages.columns), {"ignoreNullFields": "false"})
         known = self.mortgages.join(linked, "mortgage_id", "left").select("mortgage_id", F.md5(whole).alias("seen"))
         start = next_batch(self.spark, self.sources, SOURCES_SCHEMA)
-        before = read_batches(self.spark, self.sources, SOURCES_SCHEMA).where(F.col(BATCH) == start - 1).drop(BATCH)
-        changed = known.exceptAll(before).union(before.exceptAll(known)).select("mortgage_id").distinct().checkpoint()
-        self.refresh(changed)
+        if start:  # at the first start no events were read yet, so there are no rows to refresh
+            before = read_batches(self.spark, self.sources, SOURCES_SCHEMA).where(F.col(BATCH) == start - 1).drop(BATCH)
+            both = known.withColumn("times", F.lit(1)).union(before.withColumn("times", F.lit(-1)))
+            differ = both.groupBy("mortgage_id", "seen").agg(F.sum("times").alias("times")).where("times <> 0")
+            changed = differ.select("mortgage_id").distinct().checkpoint()
+            self.add(changed.join(self.rows(changed), "mortgage_id", "left"))
         put_batch(known, self.sources, start)
 
     def apply_events(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch of raw events to the reduced tables and refresh the mortgages it affects."""
+        """Add a batch of raw events to the reduced tables and refresh the mortgages it affects.
+
+        Events bring mortgages into the cohort but take none out, so only rows of the cohort are added.
+        """
         staged = stg_events(batch)
         put_batch(C.first_email(staged).select("mortgage_id", "first_email_date"), self.first_emails, batch_id)
         put_batch(C.consumer_month_activity(staged), self.activity, batch_id)
@@ -87,7 +95,7 @@ class DetailTable:
             for path, schema in ((self.first_emails, FIRST_EMAIL_SCHEMA), (self.activity, ACTIVITY_SCHEMA))
         )
         linked = C.links(self.applicants).join(active.select("consumer_id"), "consumer_id", "left_semi")
-        self.refresh(emailed.select("mortgage_id").union(linked.select("mortgage_id")).distinct().checkpoint())
+        self.add(self.rows(emailed.select("mortgage_id").union(linked.select("mortgage_id")).distinct().checkpoint()))
 
     def read(self) -> DataFrame:
         """The latest row of each mortgage that is in the cohort."""

@@ -91,6 +91,13 @@ def test_incremental_detail_equals_batch_mart(spark, tmp_path):
     assert out.groupBy("mortgage_id").count().filter("count > 1").count() == 0
 
 
+def test_incremental_detail_adds_only_rows_of_the_cohort(spark, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    _land(spark, landing, _batches())
+    incremental_mortgage_detail(spark, edge_sources(spark), str(landing), work)
+    assert spark.read.parquet(f"{work}/detail").filter("first_email_date IS NULL").count() == 0
+
+
 def test_incremental_detail_without_consumer_activity(spark, tmp_path):
     # a made-up email whose consumer is missing: the mortgage joins the cohort with zero flags
     landing = tmp_path / "landing"
